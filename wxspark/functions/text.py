@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: An ``appid`` query parameter and its value, which runs to the next '&',
 #: white space, quote or parenthesis, or the end of the text.
@@ -39,7 +40,7 @@ def _plain(x: float) -> str | None:
     return text
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _shortest_decimal_udf(values: pd.Series) -> pd.Series:
     return values.map(_plain)
 

@@ -20,7 +20,8 @@ from wxspark.plans import jobs
 from wxspark.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from wxspark.session import scratch_path
 from wxspark.sinks.files import read_partitioned_history, write_partitioned_history
-from wxspark.sources.tables import read_history_window, read_table
+from wxspark.sources import tables as table_io
+from wxspark.sources.tables import read_table
 
 # ---------------------------------------------------------------- inputs
 
@@ -211,7 +212,7 @@ DEFAULT_WINDOW = (1706745600, 1709251200)
 def read_history_window(spark: SparkSession, folder: str, from_dt: int | None = None, to_dt: int | None = None) -> DataFrame:
     """Stored rows with ``from_dt <= dt < to_dt``, read with pushed-down bounds."""
     lo, hi = from_dt or DEFAULT_WINDOW[0], to_dt or DEFAULT_WINDOW[1]
-    return read_history_window(_history(spark, folder), lo, hi)
+    return table_io.read_history_window(_history(spark, folder), lo, hi)
 
 
 # ---------------------------------------------------------------- summaries
