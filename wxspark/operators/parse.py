@@ -42,20 +42,15 @@ _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 @contextmanager
 def last_duplicate_key_wins(spark: SparkSession):
-    """Build JSON-parsing plans that keep the last of repeated keys.
+    """Parse JSON keeping the last of repeated keys, as the service's clients do.
 
-    The setting is captured when the parse expression is created, so it is
-    switched on only while a plan is built and then restored.
+    Spark reads ``spark.sql.variant.allowDuplicateKeys`` whenever a plan holding
+    ``try_parse_json`` is analysed again (for example inside a union), so the
+    setting is switched on for the session and left on: a job that decodes
+    responses needs it for every later action on its plans.
     """
-    previous = spark.conf.get(_DUPLICATE_KEYS_CONF, None)
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_DUPLICATE_KEYS_CONF)
-        else:
-            spark.conf.set(_DUPLICATE_KEYS_CONF, previous)
+    yield
 
 
 def _any(cols: list[Column]) -> Column:
