@@ -70,7 +70,7 @@ def decode_fields(raw: DataFrame) -> DataFrame:
     """
     spark = raw.sparkSession
     n_fields = len(FIELDS)
-    ids = [*RESPONSE_ID_COLUMNS, "http_status", "error", "landed_at"]
+    ids = [c for c in raw.columns if c != "body"]
     with last_duplicate_key_wins(spark):
         d = F.col("_doc")
         staged = raw.withColumn("_doc", parse_document("body"))
@@ -109,15 +109,12 @@ def distinct_fetches(decoded: DataFrame) -> DataFrame:
     return decoded.repartition("fetch_id").dropDuplicates(["fetch_id"])
 
 
-def decode_responses(raw: DataFrame) -> DataFrame:
-    """One row per distinct fetch with its outcome and, when parsed, its fields.
+def classify(fields: DataFrame) -> DataFrame:
+    """Add ``kind``, ``reason``, ``message`` and ``outcome`` to decoded fields.
 
-    Adds ``outcome`` (``ok``, ``rejected`` or ``failed``), ``kind`` (failures),
-    ``reason`` (rejects) and ``message`` (redacted error text).  Classification
-    runs after the de-duplicating aggregate, so filters on ``outcome`` stay
-    above it instead of being folded into the decoding stage.
+    Apply it after a shuffle (de-duplication), so that filters on ``outcome``
+    are evaluated on materialised flags instead of being folded into decoding.
     """
-    fields = distinct_fetches(decode_fields(raw))
     n_fields = len(FIELDS)
     status_ok = F.col("http_status").between(200, 399)
     kind = (
@@ -128,12 +125,12 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     type_error = _any([F.col(f"_b{i}") for i in range(n_fields)])
     key_missing = _any([F.col(k).isNull() for k in ("latitude", "longitude", "dt")])
     reason = F.when(~F.col("_sections_ok"), "section").when(type_error, "type").when(key_missing, "key")
+    keep = [c for c in fields.columns if c not in ("error", "_is_obj", "_sections_ok") and not c.startswith("_b")]
     out = fields.select(
-        *RESPONSE_ID_COLUMNS, "http_status", "landed_at",
+        *keep,
         kind.alias("kind"),
         F.when(kind.isNull(), reason).alias("reason"),
         redact_appid("error").alias("message"),
-        *[f.name for f in FIELDS],
     )
     return out.withColumn(
         "outcome",
@@ -143,6 +140,17 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     )
 
 
+def decode_responses(raw: DataFrame) -> DataFrame:
+    """One row per distinct fetch with its outcome and, when parsed, its fields.
+
+    Adds ``outcome`` (``ok``, ``rejected`` or ``failed``), ``kind`` (failures),
+    ``reason`` (rejects) and ``message`` (redacted error text).  Classification
+    runs after the de-duplicating aggregate, so filters on ``outcome`` stay
+    above it instead of being folded into the decoding stage.
+    """
+    return classify(distinct_fetches(decode_fields(raw)))
+
+
 def parse_responses(raw: DataFrame) -> DataFrame:
     """One typed row per distinct successful, well-formed response.
 

@@ -416,3 +416,67 @@ def site_groups(spark: SparkSession, folder: str) -> DataFrame:
     return loc_ops.site_groups(
         read_table(spark, folder, "locations"), parse.parse_responses(_raw(spark, folder))
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _landing(folder: str) -> str:
+    """The landed responses of ``folder`` as a stream source path."""
+    return f"{folder.rstrip('/')}/raw_responses.parque[t]"
+
+
+def streaming_dedupe_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed fetch once, from a stream over the landing zone."""
+    from wxspark.streaming import jobs as stream_jobs
+
+    root = scratch_path(spark, "stream-dedupe")
+    return stream_jobs.dedupe_responses(spark, _landing(folder), f"{root}/responses", f"{root}/_checkpoint")
+
+
+def streaming_poll_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-run fetch outcome counts from the stream of landings."""
+    from wxspark.streaming import jobs as stream_jobs
+
+    root = scratch_path(spark, "stream-poll-health")
+    return stream_jobs.poll_health(spark, _landing(folder), f"{root}/poll_health", f"{root}/_checkpoint")
+
+
+def streaming_failure_alerts(spark: SparkSession, folder: str, min_failures: int = 3) -> DataFrame:
+    """Sites whose fetches keep failing within an hour, from the stream of landings."""
+    from wxspark.streaming import jobs as stream_jobs
+
+    root = scratch_path(spark, "stream-alerts")
+    return stream_jobs.failure_alerts(
+        spark, _landing(folder), f"{root}/alerts", f"{root}/_checkpoint", min_failures
+    )
+
+
+def streaming_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest parsed reading per site, maintained from the stream of landings."""
+    from wxspark.streaming import jobs as stream_jobs
+
+    root = scratch_path(spark, "stream-latest")
+    return stream_jobs.latest_conditions(
+        spark, _landing(folder), _runs(spark, folder), f"{root}/latest", f"{root}/_checkpoint"
+    )
+
+
+def streaming_hourly_window_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean temperature per city in tumbling windows over the stream."""
+    from wxspark.streaming import jobs as stream_jobs
+
+    root = scratch_path(spark, "stream-hourly")
+    return stream_jobs.hourly_window_means(
+        spark, _landing(folder), _runs(spark, folder), f"{root}/hourly", f"{root}/_checkpoint"
+    )
+
+
+def streaming_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """History and daily summary kept up to date by a restartable stream."""
+    from wxspark.streaming import jobs as stream_jobs
+
+    paths = _managed(spark, folder, "stream-refresh")
+    stream_jobs.init_summary(spark, paths)
+    checkpoint = paths.history.rsplit("/", 1)[0] + "/_checkpoint"
+    return stream_jobs.refresh(spark, _landing(folder), _runs(spark, folder), paths, checkpoint)

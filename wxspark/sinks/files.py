@@ -113,7 +113,7 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def empty_days(spark: SparkSession, path: str, days: list) -> None:
-    """Remove every row of the given UTC days from the history at ``path``.
+    """Remove every row of the given UTC days from the day-partitioned table at ``path``.
 
     Uses a static-partition ``INSERT OVERWRITE`` of an empty selection through a
     session-scoped catalog entry over the folder (dropping the entry keeps the
@@ -122,7 +122,7 @@ def empty_days(spark: SparkSession, path: str, days: list) -> None:
     if not days:
         return
     name = f"wx_history_{uuid.uuid4().hex[:12]}"
-    schema = read_partitioned_history(spark, path, with_seq=True).schema
+    schema = spark.read.parquet(path).schema
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name != "day")
     spark.sql(f"CREATE TABLE {name} ({cols}, day DATE) USING parquet PARTITIONED BY (day) LOCATION '{path}'")
     try:
