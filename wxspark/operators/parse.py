@@ -61,6 +61,21 @@ def _all(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols)
 
 
+def spread_for_decoding(raw: DataFrame) -> DataFrame:
+    """Spread a batch over all cores when its scan yields fewer partitions.
+
+    Decoding costs CPU per row, so a landing file with few row groups would
+    leave cores idle; on a cluster reading many files the scan already has
+    more splits than cores and nothing is shuffled.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def decode_fields(raw: DataFrame) -> DataFrame:
     """Per landed row: ids, status, the 31 typed fields and the check flags.
 
@@ -71,6 +86,7 @@ def decode_fields(raw: DataFrame) -> DataFrame:
     spark = raw.sparkSession
     n_fields = len(FIELDS)
     ids = [c for c in raw.columns if c != "body"]
+    raw = spread_for_decoding(raw)
     with last_duplicate_key_wins(spark):
         d = F.col("_doc")
         staged = raw.withColumn("_doc", parse_document("body"))
@@ -151,31 +167,46 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     return classify(distinct_fetches(decode_fields(raw)))
 
 
+def parsed(decoded: DataFrame) -> DataFrame:
+    """Parsed rows of decoded responses: ids and the 31 fields."""
+    return decoded.filter(F.col("outcome") == "ok").select(*RESPONSE_ID_COLUMNS, *[f.name for f in FIELDS])
+
+
+def failures(decoded: DataFrame) -> DataFrame:
+    """Failed fetches of decoded responses: ids, status, kind and redacted message."""
+    return decoded.filter(F.col("outcome") == "failed").select(
+        *RESPONSE_ID_COLUMNS, "http_status", "kind", "message"
+    )
+
+
+def quarantined(decoded: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rejected documents with their reason and unchanged body.
+
+    Bodies are fetched back from ``raw`` for the rejected ids only (a semi-join),
+    so decoding never carries bodies through its shuffle.
+    """
+    rejected = decoded.filter(F.col("outcome") == "rejected").select(*RESPONSE_ID_COLUMNS, "reason")
+    bodies = raw.select("fetch_id", "body").join(rejected.select("fetch_id"), "fetch_id", "left_semi")
+    return rejected.join(distinct_fetches(bodies), "fetch_id").select(*RESPONSE_ID_COLUMNS, "reason", "body")
+
+
 def parse_responses(raw: DataFrame) -> DataFrame:
     """One typed row per distinct successful, well-formed response.
 
     Columns: ``fetch_id, poll_id, site_id, requested_at`` and the 31 fields,
     values as received (no unit conversion).
     """
-    decoded = decode_responses(raw)
-    return decoded.filter(F.col("outcome") == "ok").select(*RESPONSE_ID_COLUMNS, *[f.name for f in FIELDS])
+    return parsed(decode_responses(raw))
 
 
 def quarantine_responses(raw: DataFrame) -> DataFrame:
     """Successful responses whose document fails a check, with the first failing check."""
-    rejected = decode_responses(raw).filter(F.col("outcome") == "rejected").select(
-        *RESPONSE_ID_COLUMNS, "reason"
-    )
-    bodies = raw.select("fetch_id", "body").join(rejected.select("fetch_id"), "fetch_id", "left_semi")
-    return rejected.join(distinct_fetches(bodies), "fetch_id").select(*RESPONSE_ID_COLUMNS, "reason", "body")
+    return quarantined(decode_responses(raw), raw)
 
 
 def fetch_failures(raw: DataFrame) -> DataFrame:
     """Every failed fetch with its cause and a secret-free message."""
-    decoded = decode_responses(raw)
-    return decoded.filter(F.col("outcome") == "failed").select(
-        *RESPONSE_ID_COLUMNS, "http_status", "kind", "message"
-    )
+    return failures(decode_responses(raw))
 
 
 def fetch_outcomes(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.operators.merge import incoming_rows
-from wxspark.operators.parse import decode_responses, fetch_failures, parse_responses, quarantine_responses
+from wxspark.operators.parse import decode_responses, failures, parse_responses, parsed, quarantined
+from wxspark.session import checkpoint_frame
 from wxspark.operators.summary import daily_summary
 from wxspark.sinks.files import (
     read_partitioned_history,
@@ -53,14 +54,25 @@ def init_history(history: DataFrame, paths: TablePaths) -> None:
     write_partitioned_history(history, paths.history)
 
 
-def report_rejects(spark: SparkSession, raw: DataFrame, paths: TablePaths) -> None:
+def report_rejects(spark: SparkSession, raw: DataFrame, paths: TablePaths, decoded: DataFrame | None = None) -> None:
     """Append this batch's failed fetches and quarantined documents to their tables.
 
     Rejected rows are written apart from the history and never merged.  Both
     reports are keyed by ``fetch_id``; readers de-duplicate replays by key.
     """
-    fetch_failures(raw).write.mode("append").parquet(paths.failures)
-    quarantine_responses(raw).write.mode("append").parquet(paths.quarantine)
+    decoded = decoded if decoded is not None else decode_responses(raw)
+    failures(decoded).write.mode("append").parquet(paths.failures)
+    quarantined(decoded, raw).write.mode("append").parquet(paths.quarantine)
+
+
+def decode_batch(raw: DataFrame) -> DataFrame:
+    """Decode a batch of landed responses once, into a reliable checkpoint.
+
+    Failures, rejects and the merge all read the checkpointed, narrow decoded
+    rows instead of parsing every body three times; the checkpoint also lets a
+    lost executor's work be recovered without re-reading the landing zone.
+    """
+    return checkpoint_frame(decode_responses(raw))
 
 
 def ingest(spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, paths: TablePaths) -> None:
@@ -70,8 +82,9 @@ def ingest(spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, paths: Tab
     conversion and the keyed merge run as Spark stages, and only the UTC days
     holding incoming keys are rewritten.
     """
-    report_rejects(spark, raw, paths)
-    incoming = incoming_rows(parse_responses(raw), poll_runs)
+    decoded = decode_batch(raw)
+    report_rejects(spark, raw, paths, decoded)
+    incoming = incoming_rows(parsed(decoded), poll_runs)
     upsert_history(spark, paths.history, incoming)
 
 

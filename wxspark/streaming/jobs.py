@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from wxspark.functions.time import epoch_to_timestamp, ntz_to_instant, utc_day
 from wxspark.functions.units import to_kelvin, to_metres_per_second
 from wxspark.operators.merge import incoming_rows
-from wxspark.operators.parse import decode_responses
+from wxspark.operators.parse import parsed
 from wxspark.operators.summary import daily_summary
-from wxspark.plans.jobs import TablePaths, report_rejects
+from wxspark.plans.jobs import TablePaths, decode_batch, report_rejects
 from wxspark.session import checkpoint_frame
 from wxspark.sinks.files import empty_days, read_partitioned_history, upsert_history
 from wxspark.streaming.landing import (
@@ -193,8 +193,9 @@ def refresh_batch(batch: DataFrame, poll_runs: DataFrame, paths: TablePaths) ->
     """
     spark = batch.sparkSession
     raw = batch.drop(LANDED_TS)
-    report_rejects(spark, raw, paths)
-    incoming = checkpoint_frame(incoming_rows(_parsed(raw), poll_runs))
+    decoded = decode_batch(raw)
+    report_rejects(spark, raw, paths, decoded)
+    incoming = checkpoint_frame(incoming_rows(parsed(decoded), poll_runs))
     upsert_history(spark, paths.history, incoming)
     days = [r["day"] for r in incoming.select(utc_day("dt").alias("day")).distinct().collect()]
     if not days:
@@ -216,13 +217,6 @@ def refresh_batch(batch: DataFrame, poll_runs: DataFrame, paths: TablePaths) ->
     empty_days(spark, paths.summary, [d for d in days if d not in with_rows])
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    from wxspark.operators.parse import RESPONSE_ID_COLUMNS
-    from wxspark.functions.json_fields import FIELD_NAMES
-
-    return decode_responses(raw).filter(F.col("outcome") == "ok").select(*RESPONSE_ID_COLUMNS, *FIELD_NAMES)
-
-
 def init_summary(spark: SparkSession, paths: TablePaths) -> None:
     """Write the day-partitioned summary of the current history."""
     history = read_partitioned_history(spark, paths.history).drop("day")
