@@ -480,3 +480,43 @@ def streaming_refresh(spark: SparkSession, folder: str) -> DataFrame:
     stream_jobs.init_summary(spark, paths)
     checkpoint = paths.history.rsplit("/", 1)[0] + "/_checkpoint"
     return stream_jobs.refresh(spark, _landing(folder), _runs(spark, folder), paths, checkpoint)
+
+
+# ---------------------------------------------------------------- databases
+
+#: JDBC driver of the embedded database used when the environment names none.
+EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def _database(spark: SparkSession, name: str):
+    """The database named by the environment, else an embedded one in the shared folder.
+
+    The embedded database lives inside this Spark process (no server, no port).
+    """
+    from wxspark.sinks.jdbc import Connection
+
+    conn = Connection.from_env()
+    if conn is None:
+        conn = Connection(url=f"jdbc:derby:{scratch_path(spark, name)}/db;create=true", driver=EMBEDDED_DRIVER)
+    return conn
+
+
+def publish_summary_database(spark: SparkSession, folder: str, table: str = "daily_summary") -> DataFrame:
+    """Publish the daily city summary to a database table, replacing it atomically."""
+    from wxspark.sinks import jdbc
+
+    conn = _database(spark, "publish")
+    jdbc.replace_table(spark, _summary(spark, folder), conn, table)
+    back = jdbc.read_table(spark, conn, table)
+    return back.select(*[F.col(c).alias(c.lower()) for c in back.columns])
+
+
+def upsert_history_database(spark: SparkSession, folder: str, table: str = "weather_data") -> DataFrame:
+    """Merge landed responses into a database-held history with one staged MERGE."""
+    from wxspark.sinks import jdbc
+
+    conn = _database(spark, "upsert")
+    jdbc.write_history(spark, _history(spark, folder), conn, table)
+    resolved = merge.resolve_key_conflicts(_incoming(spark, folder))
+    jdbc.upsert_history(spark, resolved, conn, table)
+    return jdbc.read_history(spark, conn, table)
