@@ -520,3 +520,20 @@ def upsert_history_database(spark: SparkSession, folder: str, table: str = "weat
     resolved = merge.resolve_key_conflicts(_incoming(spark, folder))
     jdbc.upsert_history(spark, resolved, conn, table)
     return jdbc.read_history(spark, conn, table)
+
+
+# ---------------------------------------------------------------- spatial
+
+
+def nearest_places(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each stored place's ``k`` nearest other places by great-circle distance."""
+    from wxspark.operators import spatial
+
+    return spatial.nearest_places(_history(spark, folder), k)
+
+
+def spatial_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows far warmer or colder than places within 250 km in the same hour."""
+    from wxspark.operators import spatial
+
+    return spatial.spatial_outliers(_history(spark, folder))
