@@ -537,3 +537,27 @@ def spatial_outliers(spark: SparkSession, folder: str) -> DataFrame:
     from wxspark.operators import spatial
 
     return spatial.spatial_outliers(_history(spark, folder))
+
+
+# ---------------------------------------------------------------- models
+
+
+def climate_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Places clustered into climate types from monthly temperature, humidity and wind."""
+    from wxspark.models import climate
+
+    return climate.climate_clusters(_history(spark, folder), k)
+
+
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each place's predicted next-day mean temperature from a model trained on the history."""
+    from wxspark.models import climate
+
+    return climate.temperature_forecast(_history(spark, folder))
+
+
+def missing_measure_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows with missing wind direction and visibility filled by learned models."""
+    from wxspark.models import climate
+
+    return climate.impute_missing_measures(_history(spark, folder))
