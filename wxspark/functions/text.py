@@ -26,23 +26,23 @@ def collapse_spaces(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(_col(text), r"\s+", " "))
 
 
-def _plain(x: float) -> str | None:
-    if x is None or x != x:
-        return None
-    if x == 0:
-        return "0"
-    from decimal import Decimal
-
-    # repr() is the shortest text that reads back as the same double.
-    text = format(Decimal(repr(float(x))), "f")
-    if "." in text:
-        text = text.rstrip("0").rstrip(".")
-    return text
-
-
 @F.pandas_udf(T.StringType())
 def _shortest_decimal_udf(values: pd.Series) -> pd.Series:
-    return values.map(_plain)
+    # Defined self-contained so Python workers need nothing but pandas.
+    from decimal import Decimal
+
+    def plain(x):
+        if x is None or x != x:
+            return None
+        if x == 0:
+            return "0"
+        # repr() is the shortest text that reads back as the same double.
+        text = format(Decimal(repr(float(x))), "f")
+        if "." in text:
+            text = text.rstrip("0").rstrip(".")
+        return text
+
+    return values.map(plain)
 
 
 def shortest_decimal(value: Column | str) -> Column:

@@ -561,3 +561,21 @@ def missing_measure_imputation(spark: SparkSession, folder: str) -> DataFrame:
     from wxspark.models import climate
 
     return climate.impute_missing_measures(_history(spark, folder))
+
+
+# ---------------------------------------------------------------- fetching
+
+
+def fetch_current_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Request current conditions for every usable location and land each response once.
+
+    The run gets the next poll id after those in ``poll_runs`` and requests
+    the ``metric`` units; requests go to the configured service host.
+    """
+    from wxspark.sources.http import fetch_responses
+
+    locations = loc_ops.validate_locations(read_table(spark, folder, "locations")).filter(F.col("status") == "ok")
+    urls = loc_ops.request_urls(read_table(spark, folder, "locations").join(locations.select("site_id"), "site_id", "left_semi"))
+    next_poll = (_runs(spark, folder).agg(F.max("poll_id")).first()[0] or 0) + 1
+    landing = scratch_path(spark, "landing") + "/raw_responses"
+    return fetch_responses(spark, urls, next_poll, landing, timeout=5.0)
