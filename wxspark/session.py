@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -44,7 +45,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to reliable storage and cut its lineage.
 
-    Used by iterative jobs, whose plans would otherwise grow every round.
+    Used by iterative jobs, whose plans would otherwise grow every round, and
+    to decode a batch once for several outputs.  The rows are persisted while
+    the checkpoint is written, so the plan runs once rather than twice (once
+    for the action, once more for the checkpoint files).
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -4,7 +4,7 @@ The history is stored partitioned by UTC ``day`` (the date of ``dt``).  ``dt`` i
 part of the key, so a key never changes day and an upsert rewrites only the
 days its batch touches: the touched days are found with a semi-join (dynamic
 partition pruning skips the other days' files), merged, staged under the
-table's folder, and swapped in with a dynamic partition overwrite.  Staging
+table's folder, and swapped in with a dynamic partition overwrite.  Checkpointing the merged days
 first means the overwrite never reads the files it replaces, and a failed run
 can simply be repeated, because replaying a batch changes nothing.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wxspark.functions.time import utc_day
 from wxspark.operators.merge import SEQ_COLUMNS, as_managed, merge_history
 from wxspark.schemas import HISTORY_COLUMNS
+from wxspark.session import checkpoint_frame
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -33,7 +34,7 @@ def write_partitioned_history(history: DataFrame, path: str) -> None:
     (
         as_managed(history)
         .withColumn("day", utc_day("dt"))
-        .repartition("day")
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .partitionBy("day")
         .parquet(path)
@@ -51,16 +52,16 @@ def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: DataFram
     """Replace the partitions of ``days`` in the history at ``path`` with ``rows``.
 
     ``rows`` must hold managed history rows of exactly those days.  They are
-    staged first, then moved in by a dynamic partition overwrite, which leaves
-    every other day untouched.
+    first materialised in a reliable checkpoint (so the overwrite never reads
+    the files it replaces), then moved in by a dynamic partition overwrite,
+    which leaves every other day untouched.  The ``rebalance`` hint lets AQE
+    write each day as one file, or split a very large day into several.
     """
-    staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    rows.withColumn("day", utc_day("dt")).write.mode("overwrite").partitionBy("day").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = checkpoint_frame(rows.withColumn("day", utc_day("dt")))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+        staged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     finally:
         if previous is None:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
