@@ -267,21 +267,23 @@ def city_day_coverage(history: DataFrame) -> DataFrame:
 
 
 def latest_conditions(history: DataFrame) -> DataFrame:
-    """The most recent stored row of every place, whatever its NULLs."""
-    last = F.max_by(F.struct("city_name", "dt", "temp", "humidity", "wind_speed"), "dt")
-    return (
-        history.groupBy("latitude", "longitude")
-        .agg(last.alias("_r"))
-        .select(
-            "latitude",
-            "longitude",
-            F.col("_r.city_name").alias("city_name"),
-            F.col("_r.dt").alias("dt"),
-            epoch_to_timestamp(F.col("_r.dt")).alias("observed_at"),
-            kelvin_to_celsius(F.col("_r.temp")).alias("temp_celsius"),
-            F.col("_r.humidity").alias("humidity"),
-            ms_to_kmh(F.col("_r.wind_speed")).alias("wind_speed_kmph"),
-        )
+    """The most recent stored row of every place, whatever its NULLs.
+
+    The latest ``dt`` per place is a hash aggregate; since ``(place, dt)`` is
+    the key, joining it back picks exactly one row.  The per-place result is
+    small, so AQE broadcasts it instead of shuffling the history.
+    """
+    last = history.groupBy("latitude", "longitude").agg(F.max("dt").alias("dt"))
+    rows = history.select("latitude", "longitude", "city_name", "dt", "temp", "humidity", "wind_speed")
+    return rows.join(last, ["latitude", "longitude", "dt"], "left_semi").select(
+        "latitude",
+        "longitude",
+        "city_name",
+        "dt",
+        epoch_to_timestamp("dt").alias("observed_at"),
+        kelvin_to_celsius("temp").alias("temp_celsius"),
+        "humidity",
+        ms_to_kmh("wind_speed").alias("wind_speed_kmph"),
     )
 
 
