@@ -106,7 +106,12 @@ def test_resolved_conflicts_keep_first_name_and_last_values(spark):
 
     from wxspark.schemas import HISTORY_SCHEMA
 
-    schema = HISTORY_SCHEMA.add("requested_at", "timestamp_ntz").add("fetch_id", "long")
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        list(HISTORY_SCHEMA.fields)
+        + [T.StructField("requested_at", T.TimestampNTZType()), T.StructField("fetch_id", T.LongType())]
+    )
     rows = []
     for i, (name, temp) in enumerate([("A", 1.0), ("B", None), ("C", 3.0)]):
         r = {c: None for c in HISTORY_COLUMNS}
