@@ -17,9 +17,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
-
-def lat_band_degrees(radius_km: float) -> float:
-    """Degrees of latitude that always cover ``radius_km`` along a meridian."""
-    import math
-
-    return math.degrees(radius_km / EARTH_RADIUS_KM)

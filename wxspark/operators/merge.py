@@ -28,9 +28,6 @@ from wxspark.schemas import HISTORY_COLUMNS, HISTORY_KEY, TEMPERATURE_COLUMNS, U
 #: Bookkeeping columns a managed history keeps next to the 20 stored columns.
 SEQ_COLUMNS = ["name_seq", "value_seq"]
 
-_SEQ_TYPE = "struct<rank:int,requested_at:timestamp_ntz,fetch_id:bigint>"
-
-
 def merge_order(rank: int, requested_at: Column | None = None, fetch_id: Column | None = None) -> Column:
     """The merge order of a row: stored rows (rank 0) sort before incoming ones."""
     return F.struct(

@@ -135,7 +135,3 @@ def rebuild_history_days(
     rebuild_days(spark, paths.history, incoming, days)
     return read_partitioned_history(spark, paths.history).drop("day")
 
-
-def decode(raw: DataFrame) -> DataFrame:
-    """Decoded responses (outcome, reason, fields), for ad-hoc inspection."""
-    return decode_responses(raw)
