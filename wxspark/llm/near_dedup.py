@@ -13,8 +13,9 @@ The steps:
    documents gives n pairs.  Counting equal low bits and correcting for chance
    collisions estimates the similarity; pairs that may reach the threshold are
    confirmed on the full sets.
-4. Links still missing can only join different groups of one bucket.  Every such pair
-   is compared the same way, whatever the bucket's size.
+4. Links still missing can only join different groups of one bucket.  Documents of such
+   buckets are matched once more by their rarest shingles, which similar sets must share
+   in part, and the matches are estimated and confirmed the same way.
 
 A pair at the threshold shares no bucket with a chance of 5 in a million, and is
 misjudged by the estimate with one of 3 in ten million.
@@ -26,7 +27,7 @@ rows without a ``doc_id`` are linked with nothing and kept.  Other columns are i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,10 @@ HASHES = BANDS * BAND_ROWS
 #: Equal two-bit values that a pair at the threshold has at least, five deviations below the mean.
 _AT_THRESHOLD = 0.25 + 0.75 * SIMILARITY / 100
 LEAST_EQUAL = int(HASHES * _AT_THRESHOLD - 5 * (HASHES * _AT_THRESHOLD * (1 - _AT_THRESHOLD)) ** 0.5)
+#: Positions that document ids are hashed to when a scan looks for some of them; 16 MB as bits.
+PLACES = 1 << 27
+#: How many of the most common shingles are told apart from rare ones; any number gives the same links.
+COMMON_SHINGLES = 1 << 16
 CODES = ["code0", "code1", "code2", "code3"]
 
 NOT_BLANK = ~byte_class((0x09, 0x0D), (0x20, 0x20))
@@ -107,18 +112,67 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(sets)
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Full sets of the rows whose ``place`` is marked in the shared bitmap."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = shared.value
+        for batch in batches:
+            place = batch.column("place").to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(marked[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
+            at = 0
+            for sets in _distinct_sets(batch.column("text")):
+                yield _list_batch(batch.column("doc_id").slice(at, len(sets)), sets, "shingles")
+                at += len(sets)
+
+    return make
+
+
+def _list_batch(ids: pa.Array, hashes: list[np.ndarray], name: str) -> pa.RecordBatch:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in hashes])]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(hashes).view(np.int64)))
+    return pa.RecordBatch.from_arrays([ids, lists], ["doc_id", name])
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id``, ``shingles`` of the documents in ``ids``, and of a few others.
+
+    The ids reach the scan as a bitmap of fixed size, so texts are never shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    marks = ids.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    bitmap = np.zeros(PLACES // 8, np.uint8)
+    for part in marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
+        bits = np.frombuffer(part.bits, np.uint8)
+        bitmap[(part.part - 1) * len(bits) : part.part * len(bits)] = bits
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    texts = docs.filter("doc_id is not null").select("doc_id", "text", place.alias("place"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return checkpoint_frame(texts.mapInArrow(_full_sets(shared), f"doc_id {id_type}, shingles array<bigint>"))
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = 0
-        for sets in _distinct_sets(batch.column("text")):
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)),
-                pa.array(np.concatenate(sets).view(np.int64)),
-            )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(at, len(sets)), lists], ["doc_id", "shingles"]
-            )
-            at += len(sets)
+        names, counts = np.unique(batch.column("shingles").flatten().to_numpy(), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["shingle", "n"])
+
+
+def _rare_shingles(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The part of each set that a similar set cannot miss entirely, common shingles last."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, rank = shared.value
+        for batch in batches:
+            rare = []
+            for own in batch.column("shingles"):
+                own = own.values.to_numpy()
+                at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                order = np.lexsort((own, np.where(common[at] == own, rank[at], -1)))
+                rare.append(own[order[: len(own) - -(-SIMILARITY * len(own) // 100) + 1]])
+            if rare:
+                yield _list_batch(batch.column("doc_id"), rare, "rare")
+
+    return choose
 
 
 def _may_be_similar(left: str, right: str) -> Column:
@@ -134,11 +188,7 @@ def _may_be_similar(left: str, right: str) -> Column:
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets reach the similarity."""
     pairs = checkpoint_frame(pairs.select("a", "b").distinct())
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = texts.mapInArrow(_full_sets, f"doc_id {id_type}, shingles array<bigint>").dropDuplicates(["doc_id"])
-    sets = checkpoint_frame(sets)
+    sets = _sets_of(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b").join(
         sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a"
     )
@@ -147,37 +197,52 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return checkpoint_frame(both.filter(100 * shared >= SIMILARITY * union).select("a", "b"))
 
 
+def _untried_pairs(docs: DataFrame, crowded: DataFrame, codes: DataFrame) -> DataFrame:
+    """Pairs of ``crowded`` (``doc_id``, ``component``) from different components that may be similar.
+
+    Similar sets share one of their rarest shingles (a quarter of the set and one more), so
+    documents that only have a common passage in common never meet.
+    """
+    sets = _sets_of(docs, crowded).join(crowded, "doc_id", "left_semi")
+    counts = sets.mapInArrow(_count_shingles, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = counts.filter("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()
+    names = np.array([r.shingle for r in common] or [0], np.int64)
+    order = np.argsort(names)
+    shared = docs.sparkSession.sparkContext.broadcast((names[order], len(names) - order))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rare = sets.mapInArrow(_rare_shingles(shared), f"doc_id {id_type}, rare array<bigint>")
+    rows = checkpoint_frame(rare.join(crowded, "doc_id").select("doc_id", "component", F.explode("rare").alias("shingle")))
+    spread = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(spread.filter("low <> high").select("shingle"), "shingle")
+    other = rows.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("other"))
+    pairs = rows.withColumnRenamed("doc_id", "a").join(other, "shingle").filter("a < b and component <> other")
+    of = lambda end: codes.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in CODES))
+    return pairs.select("a", "b").distinct().join(of("a"), "a").join(of("b"), "b").filter(_may_be_similar("a_", "b_"))
+
+
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node``, ``component`` of the sets that are linked with another set."""
     codes = sets.select("doc_id", *CODES)
     banded = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("center"))
-    members = checkpoint_frame(
-        banded.join(shared.filter("n > 1").select("bucket", "center"), "bucket").join(codes, "doc_id")
-    )
+    members = banded.join(shared.filter("n > 1").select("bucket", "center"), "bucket").filter("doc_id <> center")
+    members = checkpoint_frame(members)
     centers = codes.select(F.col("doc_id").alias("center"), *(F.col(c).alias(f"center_{c}") for c in CODES))
-    starred = members.filter("doc_id <> center").dropDuplicates(["center", "doc_id"]).join(centers, "center")
+    starred = members.select("center", "doc_id").distinct().join(codes, "doc_id").join(centers, "center")
     first = _confirmed(
         docs,
-        starred.filter(_may_be_similar("", "center_")).select(
-            F.col("center").alias("a"), F.col("doc_id").alias("b")
-        ),
+        starred.filter(_may_be_similar("", "center_")).select(F.col("center").alias("a"), F.col("doc_id").alias("b")),
     )
     grouped = connected_components(first)
-    members = members.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
-    )
-    members = checkpoint_frame(members.filter("doc_id <> center").join(mixed.filter("parts > 1"), "bucket"))
-    other = members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", *CODES)))
-    rest = members.filter("component <> main").join(other, "bucket")
-    rest = rest.filter((F.col("component") != F.col("other_component")) & _may_be_similar("", "other_"))
-    second = _confirmed(
-        docs, rest.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+    members = members.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
+    spread = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    crowded = members.join(spread.filter("low <> high"), "bucket").select("doc_id", "component").distinct()
+    crowded = checkpoint_frame(crowded)
+    if crowded.isEmpty():
+        return grouped
+    second = _confirmed(docs, _untried_pairs(docs, crowded, codes))
     return grouped if second.isEmpty() else connected_components(first.union(second))
 
 
