@@ -3,6 +3,7 @@
 import random
 import re
 
+from wxspark.llm import near_dedup
 from wxspark.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
 
@@ -57,6 +58,22 @@ def test_groups_match_all_pairs(spark):
     assert got == all_pairs_components(rows)
 
 
+def test_large_buckets_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 2)
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 5)
+    rng = random.Random(9)
+    base = [f"w{rng.random()}" for _ in range(100)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 3, 4, 5])):
+            words[rng.randrange(100)] = f"w{rng.random()}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert got == all_pairs_components(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = invented_documents()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")

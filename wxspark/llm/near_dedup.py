@@ -13,9 +13,9 @@ The steps:
    documents gives n pairs.  Counting equal low bits and correcting for chance
    collisions estimates the similarity; pairs that may reach the threshold are
    confirmed on the full sets.
-4. Links still missing can only join different groups of one bucket.  Documents of such
-   buckets are matched once more by their rarest shingles, which similar sets must share
-   in part, and the matches are estimated and confirmed the same way.
+4. Links still missing can only join different groups of one bucket.  In small buckets all
+   such pairs are estimated and confirmed the same way.  Large ones, as a passage in
+   thousands of documents makes them, are compared exactly in blocks that return links only.
 
 A pair at the threshold shares no bucket with a chance of 5 in a million, and is
 misjudged by the estimate with one of 3 in ten million.
@@ -28,8 +28,10 @@ rows without a ``doc_id`` are linked with nothing and kept.  Other columns are i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,9 @@ _AT_THRESHOLD = 0.25 + 0.75 * SIMILARITY / 100
 LEAST_EQUAL = int(HASHES * _AT_THRESHOLD - 5 * (HASHES * _AT_THRESHOLD * (1 - _AT_THRESHOLD)) ** 0.5)
 #: Positions that document ids are hashed to when a scan looks for some of them; 16 MB as bits.
 PLACES = 1 << 27
-#: How many of the most common shingles are told apart from rare ones; any number gives the same links.
-COMMON_SHINGLES = 1 << 16
+#: Documents of a bucket up to this size are compared as pairs, those of larger ones block by block.
+LARGE_BUCKET = 64
+BLOCK_SETS = 256
 CODES = ["code0", "code1", "code2", "code3"]
 
 NOT_BLANK = ~byte_class((0x09, 0x0D), (0x20, 0x20))
@@ -151,28 +154,26 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return checkpoint_frame(texts.mapInArrow(_full_sets(shared), f"doc_id {id_type}, shingles array<bigint>"))
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names, counts = np.unique(batch.column("shingles").flatten().to_numpy(), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["shingle", "n"])
-
-
-def _rare_shingles(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The part of each set that a similar set cannot miss entirely, common shingles last."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, rank = shared.value
-        for batch in batches:
-            rare = []
-            for own in batch.column("shingles"):
-                own = own.values.to_numpy()
-                at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                order = np.lexsort((own, np.where(common[at] == own, rank[at], -1)))
-                rare.append(own[order[: len(own) - -(-SIMILARITY * len(own) // 100) + 1]])
-            if rare:
-                yield _list_batch(batch.column("doc_id"), rare, "rare")
-
-    return choose
+def _cross_links(block: pd.DataFrame) -> pd.DataFrame:
+    """One link for every two components of a block that similar sets connect, counted exactly."""
+    sizes = np.array([len(x) for x in block["shingles"]])
+    rows = np.repeat(np.arange(len(block)), sizes)
+    _, names, counts = np.unique(np.concatenate(list(block["shingles"])), return_inverse=True, return_counts=True)
+    repeated = counts > 1
+    rows, names = rows[repeated[names]], (np.cumsum(repeated) - 1)[names[repeated[names]]]
+    order = np.argsort(names, kind="stable")
+    rows, names = rows[order], names[order]
+    shared = np.zeros((len(block), len(block)), np.float32)
+    for low in range(0, int(repeated.sum()), 8192):
+        at = slice(*np.searchsorted(names, [low, low + 8192]))
+        holds = np.zeros((len(block), 8192), np.float32)
+        holds[rows[at], names[at] - low] = 1
+        shared += holds @ holds.T
+    similar = 100 * shared >= SIMILARITY * (sizes[:, None] + sizes - shared)
+    groups_of = pd.factorize(block["component"])[0]
+    one, two = np.nonzero(similar & (groups_of[:, None] < groups_of))
+    links = pd.DataFrame({"a": block["doc_id"].to_numpy()[one], "b": block["doc_id"].to_numpy()[two]})
+    return links[~pd.DataFrame({"a": groups_of[one], "b": groups_of[two]}).duplicated().to_numpy()]
 
 
 def _may_be_similar(left: str, right: str) -> Column:
@@ -197,27 +198,27 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return checkpoint_frame(both.filter(100 * shared >= SIMILARITY * union).select("a", "b"))
 
 
-def _untried_pairs(docs: DataFrame, crowded: DataFrame, codes: DataFrame) -> DataFrame:
-    """Pairs of ``crowded`` (``doc_id``, ``component``) from different components that may be similar.
+def _links_in_crowds(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between components in large buckets (``bucket``, ``first``, ``doc_id``, ``component``).
 
-    Similar sets share one of their rarest shingles (a quarter of the set and one more), so
-    documents that only have a common passage in common never meet.
+    Large buckets that overlap form a crowd.  Its documents are dealt into blocks of about
+    ``BLOCK_SETS`` sets, and every two blocks meet in one task, which returns links only.
     """
-    sets = _sets_of(docs, crowded).join(crowded, "doc_id", "left_semi")
-    counts = sets.mapInArrow(_count_shingles, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counts.filter("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect()
-    names = np.array([r.shingle for r in common] or [0], np.int64)
-    order = np.argsort(names)
-    shared = docs.sparkSession.sparkContext.broadcast((names[order], len(names) - order))
+    joined = members.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    crowds = connected_components(joined).select(F.col("node").alias("doc_id"), F.col("component").alias("crowd"))
+    rows = checkpoint_frame(members.select("doc_id", "component").distinct().join(crowds, "doc_id"))
+    blocks = rows.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("n_blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
+    dealt = rows.join(blocks, "crowd").withColumn("own", own)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)))
+    dealt = dealt.select(
+        "doc_id", "component", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rare = sets.mapInArrow(_rare_shingles(shared), f"doc_id {id_type}, rare array<bigint>")
-    rows = checkpoint_frame(rare.join(crowded, "doc_id").select("doc_id", "component", F.explode("rare").alias("shingle")))
-    spread = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = rows.join(spread.filter("low <> high").select("shingle"), "shingle")
-    other = rows.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = rows.withColumnRenamed("doc_id", "a").join(other, "shingle").filter("a < b and component <> other")
-    of = lambda end: codes.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in CODES))
-    return pairs.select("a", "b").distinct().join(of("a"), "a").join(of("b"), "b").filter(_may_be_similar("a_", "b_"))
+    return checkpoint_frame(
+        _sets_of(docs, rows).join(dealt, "doc_id").groupBy("crowd", "low", "high")
+        .applyInPandas(_cross_links, f"a {id_type}, b {id_type}")
+    )
 
 
 def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -237,13 +238,19 @@ def _links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     members = members.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    spread = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    crowded = members.join(spread.filter("low <> high"), "bucket").select("doc_id", "component").distinct()
-    crowded = checkpoint_frame(crowded)
-    if crowded.isEmpty():
-        return grouped
-    second = _confirmed(docs, _untried_pairs(docs, crowded, codes))
-    return grouped if second.isEmpty() else connected_components(first.union(second))
+    spread = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    )
+    members = checkpoint_frame(members.join(spread.filter("low <> high"), "bucket"))
+    crowd = members.filter(F.col("n") > LARGE_BUCKET)
+    links = [first] if crowd.isEmpty() else [first, _links_in_crowds(docs, crowd)]
+    few = members.filter(F.col("n") <= LARGE_BUCKET).select("bucket", "doc_id", "component").join(codes, "doc_id")
+    other = few.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", *CODES)))
+    apart = (F.col("doc_id") < F.col("other_doc_id")) & (F.col("component") != F.col("other_component"))
+    pairs = few.join(other, "bucket").filter(apart & _may_be_similar("", "other_"))
+    links.append(_confirmed(docs, pairs.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))))
+    return connected_components(reduce(DataFrame.union, links))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
