@@ -27,7 +27,7 @@ rows without a ``doc_id`` are linked with nothing and kept.  Other columns are i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.llm.components import connected_components
+from wxspark.llm.id_filter import rows_with_ids
 from wxspark.llm.words import byte_class, groups, mix, shingles, split_words, text_buffer
 from wxspark.session import checkpoint_frame
 
@@ -48,8 +49,6 @@ HASHES = BANDS * BAND_ROWS
 #: Equal two-bit values that a pair at the threshold has at least, five deviations below the mean.
 _AT_THRESHOLD = 0.25 + 0.75 * SIMILARITY / 100
 LEAST_EQUAL = int(HASHES * _AT_THRESHOLD - 5 * (HASHES * _AT_THRESHOLD * (1 - _AT_THRESHOLD)) ** 0.5)
-#: Positions that document ids are hashed to when a scan looks for some of them; 16 MB as bits.
-PLACES = 1 << 27
 #: Documents of a bucket up to this size are compared as pairs, those of larger ones block by block.
 LARGE_BUCKET = 64
 BLOCK_SETS = 256
@@ -115,43 +114,21 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(sets)
 
 
-def _full_sets(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Full sets of the rows whose ``place`` is marked in the shared bitmap."""
-
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = shared.value
-        for batch in batches:
-            place = batch.column("place").to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(marked[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
-            at = 0
-            for sets in _distinct_sets(batch.column("text")):
-                yield _list_batch(batch.column("doc_id").slice(at, len(sets)), sets, "shingles")
-                at += len(sets)
-
-    return make
-
-
-def _list_batch(ids: pa.Array, hashes: list[np.ndarray], name: str) -> pa.RecordBatch:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in hashes])]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(hashes).view(np.int64)))
-    return pa.RecordBatch.from_arrays([ids, lists], ["doc_id", name])
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for sets in _distinct_sets(batch.column("text")):
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(sets)), lists], ["doc_id", "shingles"])
+            at += len(sets)
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id``, ``shingles`` of the documents in ``ids``, and of a few others.
-
-    The ids reach the scan as a bitmap of fixed size, so texts are never shuffled.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
-    marks = ids.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-    bitmap = np.zeros(PLACES // 8, np.uint8)
-    for part in marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
-        bits = np.frombuffer(part.bits, np.uint8)
-        bitmap[(part.part - 1) * len(bits) : part.part * len(bits)] = bits
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    texts = docs.filter("doc_id is not null").select("doc_id", "text", place.alias("place"))
+    """``doc_id``, ``shingles`` of the documents in ``ids``, and of a few others."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return checkpoint_frame(texts.mapInArrow(_full_sets(shared), f"doc_id {id_type}, shingles array<bigint>"))
+    texts = rows_with_ids(docs.select("doc_id", "text"), ids)
+    return checkpoint_frame(texts.mapInArrow(_full_sets, f"doc_id {id_type}, shingles array<bigint>"))
 
 
 def _cross_links(block: pd.DataFrame) -> pd.DataFrame:

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxspark.llm import bpe, decontamination, near_dedup, toxicity
+from wxspark.llm import archive, bpe, decontamination, language_model, near_dedup, neighbours, token_shards, toxicity
 from wxspark.llm.line_dedup import LineIndex
+from wxspark.session import scratch_path
 from wxspark.sources.tables import read_table
 
 
@@ -75,3 +76,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
     predicted = F.when(F.col("score") >= toxicity.THRESHOLD, 1).otherwise(0)
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the well-rated ones, and whether it passes."""
+    trusted = read_table(spark, folder, "labels").filter("quality = 1")
+    return language_model.score(read_table(spark, folder, "documents"), trusted)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What an archive of all pages holds of each, read back through its index."""
+    directory = archive.write_archive(read_table(spark, folder, "pages"), scratch_path(spark, "archive"))
+    return archive.read_archive(directory).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in the token shards."""
+    return token_shards.write_shards(read_table(spark, folder, "documents"), scratch_path(spark, "shards"))

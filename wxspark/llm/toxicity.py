@@ -183,7 +183,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, n_
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``."""
     chosen = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
     chosen = checkpoint_frame(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
-    texts = checkpoint_frame(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))
+    texts = checkpoint_frame(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     n, n_toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, n):
         share = min(max(n_toxic / max(n, 1), 1e-9), 1 - 1e-9)
