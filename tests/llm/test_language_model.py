@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
 
+from wxspark.llm import id_filter
 from wxspark.llm.language_model import discounts, score
 from wxspark.llm.queries import text_quality
 from wxspark.sources.tables import read_table
@@ -36,7 +37,8 @@ def grams(text):
     return [padded[i : i + 4] for i in range(len(padded) - 3)]
 
 
-def test_perplexity_matches_the_textbook(spark, tmp_path):
+def test_perplexity_matches_the_textbook(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_filter, "PLACES", 1 << 18)
     texts = ["the cat sat on the mat", "the dog ate the cat", "é à é", "the", "zzz qqq", None, "", "the cat " * 30]
     rows = [(i, t, None if i == 3 else "en", 1.0) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, perplexity double").write.parquet(str(tmp_path / "d"))

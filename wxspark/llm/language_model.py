@@ -152,14 +152,26 @@ def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     return result
 
 
+def _trusted_counts(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """N-gram counts of the ``trusted`` texts alone.
+
+    The scan lets a few other texts pass; they are found by their ids and counted out again, so
+    only their texts are shuffled.
+    """
+    others = checkpoint_frame(rows_with_ids(texts.select("doc_id"), trusted).join(trusted, "doc_id", "left_anti"))
+    few = rows_with_ids(texts, others).join(others.distinct(), "doc_id", "left_semi")
+    count = lambda rows: rows.mapInArrow(_count, "gram bigint, n bigint")
+    both = count(rows_with_ids(texts, trusted)).union(count(few).select("gram", -F.col("n")))
+    return both.groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 0")
+
+
 def score(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id``, ``lang``, ``n_bytes``, ``perplexity``, ``threshold`` and ``kept`` of every document.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted`` has the ``doc_id`` of texts to learn from.
     """
     docs, trusted = docs.select("doc_id", "text", "lang"), trusted.select("doc_id").distinct()
-    chosen = rows_with_ids(docs.select("doc_id", "text"), trusted).join(trusted, "doc_id", "left_semi")
-    counts = chosen.mapInArrow(_count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = _trusted_counts(docs.select("doc_id", "text"), trusted)
     grams = checkpoint_frame(docs.mapInArrow(_block_grams, "block bigint, gram bigint"))
     chances = probabilities(checkpoint_frame(counts), grams)
     tables = grams.join(chances, "gram").groupBy("block")
