@@ -28,8 +28,14 @@ def ntz_to_epoch_seconds(ts: Column | str) -> Column:
 
 
 def ntz_to_epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a ``TIMESTAMP_NTZ``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    """Microseconds from 1970-01-01 00:00:00 to a ``TIMESTAMP_NTZ``.
+
+    Taken from its date and clock fields: differences of timestamps pass through the
+    session time zone and are off by an hour across a clock change.
+    """
+    t = _col(ts)
+    minutes = F.unix_date(t.cast("date")).cast("bigint") * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def ntz_to_instant(ts: Column | str) -> Column:

@@ -76,7 +76,7 @@ def site_groups(locations: DataFrame, parsed: DataFrame) -> DataFrame:
     """
     sites = locations.select("site_id").distinct()
     coord_hubs = locations.filter(usable_coordinates()).select(
-        "site_id", F.concat_ws("|", F.lit("c"), F.col("lat").cast("string"), F.col("lon").cast("string")).alias("hub")
+        "site_id", F.concat_ws("|", F.lit("c"), *((F.col(c) + F.lit(0.0)).cast("string") for c in ("lat", "lon"))).alias("hub")
     )
     id_hubs = (
         parsed.filter(F.col("location_id").isNotNull())

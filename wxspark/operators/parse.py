@@ -61,21 +61,6 @@ def _all(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols)
 
 
-def spread_for_decoding(raw: DataFrame) -> DataFrame:
-    """Spread a batch over all cores when its scan yields fewer partitions.
-
-    Decoding costs CPU per row, so a landing file with few row groups would
-    leave cores idle; on a cluster reading many files the scan already has
-    more splits than cores and nothing is shuffled.
-    """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
-
-
 def decode_fields(raw: DataFrame) -> DataFrame:
     """Per landed row: ids, status, the 31 typed fields and the check flags.
 
@@ -86,7 +71,6 @@ def decode_fields(raw: DataFrame) -> DataFrame:
     spark = raw.sparkSession
     n_fields = len(FIELDS)
     ids = [c for c in raw.columns if c != "body"]
-    raw = spread_for_decoding(raw)
     with last_duplicate_key_wins(spark):
         d = F.col("_doc")
         staged = raw.withColumn("_doc", parse_document("body"))

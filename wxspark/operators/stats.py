@@ -96,7 +96,8 @@ def sigma_clipped_daily_means(history: DataFrame, sigmas: float = 3.0) -> DataFr
 
     Each round computes the mean and population standard deviation of every
     still-active group's kept values and drops values more than ``sigmas``
-    deviations away; groups that dropped nothing are finished.  Rounds repeat
+    deviations away; equal values are never dropped, though rounding may move their mean.
+    Groups that dropped nothing are finished.  Rounds repeat
     until no group drops a value.  Only active groups are re-aggregated, and
     the row state is checkpointed every round so lineage stays short.
     """
@@ -109,12 +110,12 @@ def sigma_clipped_daily_means(history: DataFrame, sigmas: float = 3.0) -> DataFr
     while True:
         active = rows.filter("_active AND _kept")
         stats = active.groupBy(*keys).agg(
-            F.avg("_t").alias("_m"), F.stddev_pop("_t").alias("_s")
+            F.avg("_t").alias("_m"), F.stddev_pop("_t").alias("_s"), (F.min("_t") < F.max("_t")).alias("_spread")
         )
         flagged = rows.join(stats, keys, "left").withColumn(
             "_drop",
             F.coalesce(
-                F.col("_active") & F.col("_kept") & (F.abs(F.col("_t") - F.col("_m")) > F.lit(sigmas) * F.col("_s")),
+                F.col("_active") & F.col("_kept") & F.col("_spread") & (F.abs(F.col("_t") - F.col("_m")) > F.lit(sigmas) * F.col("_s")),
                 F.lit(False),
             ),
         )

@@ -143,7 +143,7 @@ def rebuild_history_days(spark: SparkSession, folder: str, days: list | None = N
     """Rebuild chosen UTC days of the history from the landed responses alone."""
     paths = _managed(spark, folder, "rebuild")
     out = jobs.rebuild_history_days(
-        spark, _raw(spark, folder), _runs(spark, folder), days or DEFAULT_REBUILD_DAYS, paths
+        spark, _raw(spark, folder), _runs(spark, folder), DEFAULT_REBUILD_DAYS if days is None else days, paths
     )
     return out.select(*HISTORY_COLUMNS)
 
@@ -211,7 +211,8 @@ DEFAULT_WINDOW = (1706745600, 1709251200)
 
 def read_history_window(spark: SparkSession, folder: str, from_dt: int | None = None, to_dt: int | None = None) -> DataFrame:
     """Stored rows with ``from_dt <= dt < to_dt``, read with pushed-down bounds."""
-    lo, hi = from_dt or DEFAULT_WINDOW[0], to_dt or DEFAULT_WINDOW[1]
+    lo = DEFAULT_WINDOW[0] if from_dt is None else from_dt
+    hi = DEFAULT_WINDOW[1] if to_dt is None else to_dt
     return table_io.read_history_window(_history(spark, folder), lo, hi)
 
 

@@ -19,6 +19,7 @@ from wxspark.operators.parse import decode_responses, failures, parse_responses,
 from wxspark.session import checkpoint_frame
 from wxspark.operators.summary import daily_summary
 from wxspark.sinks.files import (
+    history_exists,
     read_partitioned_history,
     rebuild_days,
     replace_table,
@@ -58,11 +59,14 @@ def report_rejects(spark: SparkSession, raw: DataFrame, paths: TablePaths, decod
     """Append this batch's failed fetches and quarantined documents to their tables.
 
     Rejected rows are written apart from the history and never merged.  Both
-    reports are keyed by ``fetch_id``; readers de-duplicate replays by key.
+    reports hold each ``fetch_id`` once, so replaying a batch adds nothing.
     """
     decoded = decoded if decoded is not None else decode_responses(raw)
-    failures(decoded).write.mode("append").parquet(paths.failures)
-    quarantined(decoded, raw).write.mode("append").parquet(paths.quarantine)
+    for rows, path in ((failures(decoded), paths.failures), (quarantined(decoded, raw), paths.quarantine)):
+        if history_exists(spark, path):
+            known = spark.read.schema(rows.schema).parquet(path).select("fetch_id")
+            rows = rows.join(known, "fetch_id", "left_anti").select(*rows.columns)
+        rows.write.mode("append").parquet(path)
 
 
 def decode_batch(raw: DataFrame) -> DataFrame:
@@ -111,6 +115,8 @@ def resume_unapplied_polls(
 ) -> DataFrame:
     """Merge only responses of runs not yet recorded as applied, then record them.
 
+    New runs are appended to ``paths.applied``, so ``applied_polls`` may be that table itself.
+
     The runs are recorded after the merge commits.  If the job stops in between,
     the rerun merges the same responses again, which changes nothing, so the
     history and the applied list never disagree in effect.
@@ -121,9 +127,9 @@ def resume_unapplied_polls(
     recorded = runs.select(
         "poll_id", F.localtimestamp().cast("timestamp_ntz").alias("applied_at")
     )
-    applied_polls.select("poll_id", "applied_at").unionByName(recorded).write.mode("overwrite").parquet(
-        paths.applied
-    )
+    if not history_exists(spark, paths.applied):
+        recorded = applied_polls.select("poll_id", "applied_at").unionByName(recorded)
+    recorded.write.mode("append").parquet(paths.applied)
     return read_partitioned_history(spark, paths.history).drop("day")
 
 

@@ -1,12 +1,11 @@
 """Parquet sinks.
 
 The history is stored partitioned by UTC ``day`` (the date of ``dt``).  ``dt`` is
-part of the key, so a key never changes day and an upsert rewrites only the
-days its batch touches: the touched days are found with a semi-join (dynamic
-partition pruning skips the other days' files), merged, staged under the
-table's folder, and swapped in with a dynamic partition overwrite.  Checkpointing the merged days
-first means the overwrite never reads the files it replaces, and a failed run
-can simply be repeated, because replaying a batch changes nothing.
+part of the key, so a key never changes day and an upsert reads and rewrites only the
+days its batch touches.  Their merged rows are first written in full to a folder beside
+the table, then swapped in with a dynamic partition overwrite.  A job that stops during the
+swap leaves that folder behind, and the next job on the table finishes the swap before it
+does anything else, so no stored row is lost.
 """
 
 from __future__ import annotations
@@ -15,18 +14,37 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wxspark.functions.time import utc_day
 from wxspark.operators.merge import SEQ_COLUMNS, as_managed, merge_history
 from wxspark.schemas import HISTORY_COLUMNS
-from wxspark.session import checkpoint_frame
+
+
+#: Added to a table's path: where days wait to be swapped in.
+_PENDING = "_pending"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return _filesystem(spark, path).exists(_hadoop_path(spark, path))
+
+
+def _stored_schema(spark: SparkSession) -> StructType:
+    """Schema of a managed history, which an empty table cannot tell."""
+    return as_managed(_empty_history(spark)).withColumn("day", utc_day("dt")).schema
+
+
+def history_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``."""
+    return _exists(spark, path)
 
 
 def write_partitioned_history(history: DataFrame, path: str) -> None:
@@ -43,25 +61,42 @@ def write_partitioned_history(history: DataFrame, path: str) -> None:
 
 def read_partitioned_history(spark: SparkSession, path: str, with_seq: bool = False) -> DataFrame:
     """Read a day-partitioned history (20 columns and ``day``, plus bookkeeping)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(_stored_schema(spark)).parquet(path)
     cols = [*HISTORY_COLUMNS, "day"] + (SEQ_COLUMNS if with_seq else [])
     return df.select(*cols)
 
 
-def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: DataFrame) -> None:
-    """Replace the partitions of ``days`` in the history at ``path`` with ``rows``.
+def replace_days(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Replace the days that ``rows`` hold in the history at ``path``.
 
-    ``rows`` must hold managed history rows of exactly those days.  They are
-    first materialised in a reliable checkpoint (so the overwrite never reads
-    the files it replaces), then moved in by a dynamic partition overwrite,
-    which leaves every other day untouched.  The ``rebalance`` hint lets AQE
-    write each day as one file, or split a very large day into several.
+    ``rows`` must hold every managed history row of those days.  They are staged in
+    full before the first stored file is replaced; other days stay untouched.
     """
-    staged = checkpoint_frame(rows.withColumn("day", utc_day("dt")))
+    staged = f"{path}{_PENDING}/{uuid.uuid4().hex}"
+    rows.withColumn("day", utc_day("dt")).write.parquet(staged)
+    _swap_in(spark, path, staged)
+    _filesystem(spark, staged).delete(_hadoop_path(spark, staged), True)
+
+
+def finish_pending(spark: SparkSession, path: str) -> None:
+    """Complete swaps that an earlier job staged in full but did not finish."""
+    folder = f"{path}{_PENDING}"
+    if not _exists(spark, folder):
+        return
+    for entry in _filesystem(spark, folder).listStatus(_hadoop_path(spark, folder)):
+        staged = entry.getPath().toString()
+        if _exists(spark, f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/_DONE"):
+            _swap_in(spark, path, staged)
+            _filesystem(spark, staged).create(_hadoop_path(spark, f"{staged}/_DONE")).close()
+
+
+def _swap_in(spark: SparkSession, path: str, staged: str) -> None:
+    """Move staged days in.  The ``rebalance`` hint lets AQE size the files of each day."""
+    rows = spark.read.schema(_stored_schema(spark)).parquet(staged)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     finally:
         if previous is None:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
@@ -78,10 +113,12 @@ def upsert_history(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     if not _exists(spark, path):
         write_partitioned_history(merge_history(_empty_history(spark), incoming, keep_seq=True), path)
         return
-    days = incoming.select(utc_day("dt").alias("day")).distinct()
-    stored = read_partitioned_history(spark, path, with_seq=True).join(days, "day", "left_semi").drop("day")
-    merged = merge_history(stored, incoming, keep_seq=True)
-    replace_days(spark, path, merged, days)
+    finish_pending(spark, path)
+    days = [r["day"] for r in incoming.select(utc_day("dt").alias("day")).distinct().collect()]
+    if not days:
+        return
+    stored = read_partitioned_history(spark, path, with_seq=True).filter(F.col("day").isin(days)).drop("day")
+    replace_days(spark, path, merge_history(stored, incoming, keep_seq=True))
 
 
 def rebuild_days(spark: SparkSession, path: str, incoming: DataFrame, days: list) -> None:
@@ -90,6 +127,7 @@ def rebuild_days(spark: SparkSession, path: str, incoming: DataFrame, days: list
     Days with fresh rows are replaced by a dynamic partition overwrite; chosen
     days without any fresh row are emptied.  Other days are untouched.
     """
+    finish_pending(spark, path)
     chosen = spark.createDataFrame([(d,) for d in days], "day date")
     fresh = merge_history(
         _empty_history(spark),
@@ -98,7 +136,7 @@ def rebuild_days(spark: SparkSession, path: str, incoming: DataFrame, days: list
     )
     with_rows = {r["day"] for r in fresh.select(utc_day("dt").alias("day")).distinct().collect()}
     if with_rows:
-        replace_days(spark, path, fresh, chosen)
+        replace_days(spark, path, fresh)
     empty_days(spark, path, [d for d in days if d not in with_rows])
 
 

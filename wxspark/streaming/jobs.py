@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxspark.functions.time import epoch_to_timestamp, ntz_to_instant, utc_day
+from wxspark.functions.time import epoch_to_timestamp, hour_start, ntz_to_epoch_seconds, ntz_to_instant, utc_day
 from wxspark.functions.units import to_kelvin, to_metres_per_second
 from wxspark.operators.merge import incoming_rows
 from wxspark.operators.parse import parsed
 from wxspark.operators.summary import daily_summary
 from wxspark.plans.jobs import TablePaths, decode_batch, report_rejects
 from wxspark.session import checkpoint_frame
-from wxspark.sinks.files import empty_days, read_partitioned_history, upsert_history
+from wxspark.sinks.files import empty_days, history_exists, read_partitioned_history, upsert_history
 from wxspark.streaming.landing import (
     LANDED_TS,
     decoded_stream,
@@ -88,17 +88,14 @@ def failure_alerts(
     """
     decoded = decoded_stream(read_landing_zone(spark, landing))
     bad = decoded.filter(F.col("outcome") != "ok").select(
-        "site_id", F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("hour_start")
+        "site_id", hour_start(ntz_to_epoch_seconds("requested_at")).alias("hour_start")
     )
     counts = bad.groupBy("site_id", "hour_start").agg(F.count(F.lit(1)).alias("n_bad"))
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
         reached = batch.filter(F.col("n_bad") >= min_failures)
         session = batch.sparkSession
-        try:
-            current = session.read.parquet(out_path)
-        except Exception:
-            current = None
+        current = session.read.parquet(out_path) if history_exists(session, out_path) else None
         merged = reached if current is None else current.unionByName(reached)
         merged = merged.groupBy("site_id", "hour_start").agg(F.max("n_bad").alias("n_bad"))
         _replace_small_table(checkpoint_frame(merged), out_path)
@@ -169,8 +166,8 @@ def hourly_window_means(
         .agg(F.avg("temp_kelvin").alias("avg_temp_kelvin"), F.count(F.lit(1)).alias("n_obs"))
         .select(
             "city_name",
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+            epoch_to_timestamp(F.unix_seconds("window.start")).alias("window_start"),
+            epoch_to_timestamp(F.unix_seconds("window.end")).alias("window_end"),
             "avg_temp_kelvin",
             "n_obs",
         )
@@ -200,8 +197,7 @@ def refresh_batch(batch: DataFrame, poll_runs: DataFrame, paths: TablePaths) ->
     days = [r["day"] for r in incoming.select(utc_day("dt").alias("day")).distinct().collect()]
     if not days:
         return
-    chosen = spark.createDataFrame([(d,) for d in days], "day date")
-    history = read_partitioned_history(spark, paths.history).join(chosen, "day", "left_semi")
+    history = read_partitioned_history(spark, paths.history).filter(F.col("day").isin(days))
     fresh = checkpoint_frame(daily_summary(history.drop("day")))
     with_rows = {r["day"] for r in fresh.select("day").distinct().collect()}
     if with_rows:
