@@ -30,6 +30,7 @@ def test_ids_equal_those_of_whole_texts(spark):
     rows = sorted(bpe.decode(bpe.encode(docs, default_tokenizer()), default_tokenizer()).collect())
     assert [r.ids for r in rows] == [x.ids for x in whole]
     assert [r.text for r in rows] == [t or "" for t in texts]
+    assert sorted(bpe.encode_and_decode(docs, default_tokenizer()).collect()) == rows
 
 
 def test_repeated_chunks_are_encoded_once():

@@ -152,6 +152,15 @@ def _decoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return decode_batches
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` decoded from them, in one pass over the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
+    there, back = _encoder(shared), _decoder(shared)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, ids array<int>, text string"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: back(there(batches)), schema)
+
+
 def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     """``tokens`` with the ``text`` that each row's ``ids`` stand for."""
     shared = tokens.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))

@@ -6,19 +6,24 @@ A few other rows pass as well, so callers join the result with the ids where it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 #: Bits of the bitmap; 16 MB.
 PLACES = 1 << 27
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """All ``rows`` whose ``doc_id`` is in ``ids`` and a few others; none without ``doc_id``."""
+def rows_with_ids(rows: DataFrame, ids: DataFrame, then: BatchFunction | None = None, schema: str | None = None) -> DataFrame:
+    """All ``rows`` whose ``doc_id`` is in ``ids`` and a few others; none without ``doc_id``.
+
+    ``then`` turns the chosen batches into rows of ``schema`` in the same Python process.
+    """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
     marks = ids.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
     bitmap = np.zeros(PLACES // 8, np.uint8)
@@ -34,5 +39,8 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
             found = marked[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
             yield batch.filter(pa.array(found)).drop_columns(["_place"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return then(choose(batches)) if then else choose(batches)
+
     placed = rows.filter("doc_id is not null").withColumn("_place", place)
-    return placed.mapInArrow(choose, rows.schema)
+    return placed.mapInArrow(run, schema or rows.schema)

@@ -160,8 +160,8 @@ def _trusted_counts(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     others = checkpoint_frame(rows_with_ids(texts.select("doc_id"), trusted).join(trusted, "doc_id", "left_anti"))
     few = rows_with_ids(texts, others).join(others.distinct(), "doc_id", "left_semi")
-    count = lambda rows: rows.mapInArrow(_count, "gram bigint, n bigint")
-    both = count(rows_with_ids(texts, trusted)).union(count(few).select("gram", -F.col("n")))
+    schema = "gram bigint, n bigint"
+    both = rows_with_ids(texts, trusted, _count, schema).union(few.mapInArrow(_count, schema).select("gram", -F.col("n")))
     return both.groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 0")
 
 

@@ -127,8 +127,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id``, ``shingles`` of the documents in ``ids``, and of a few others."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = rows_with_ids(docs.select("doc_id", "text"), ids)
-    return checkpoint_frame(texts.mapInArrow(_full_sets, f"doc_id {id_type}, shingles array<bigint>"))
+    schema = f"doc_id {id_type}, shingles array<bigint>"
+    return checkpoint_frame(rows_with_ids(docs.select("doc_id", "text"), ids, _full_sets, schema))
 
 
 def _cross_links(block: pd.DataFrame) -> pd.DataFrame:

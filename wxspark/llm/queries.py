@@ -51,8 +51,8 @@ def default_tokenizer() -> str:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
-    tokens = bpe.encode(read_table(spark, folder, "documents"), default_tokenizer())
-    return bpe.decode(tokens, default_tokenizer()).select(
+    tokens = bpe.encode_and_decode(read_table(spark, folder, "documents"), default_tokenizer())
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
