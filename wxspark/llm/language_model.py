@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wxspark.llm.id_filter import rows_with_ids
 from wxspark.llm.words import groups, text_buffer
-from wxspark.session import checkpoint_frame
+from wxspark.session import checkpoint_frame, scratch_path
 
 ORDER = 4
 BLOCK_BYTES = 16 << 20
@@ -87,16 +87,15 @@ def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         with pa.ipc.new_stream(sink, held[0].schema) as stream:
             for part in held:
                 stream.write_batch(part)
-        packed = zstandard.ZstdCompressor(level=3).compress(sink.getvalue())
+        packed = zstandard.ZstdCompressor(level=9).compress(sink.getvalue())
         yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([packed], pa.binary())], ["block", "packed"])
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mean log probability of each text's bytes, from its block's n-gram table."""
     for batch in batches:
-        for packed, table in zip(batch.column("packed"), batch.column("table")):
-            entries = table.values
-            names, logs = (np.zeros(0, np.int64), np.zeros(0)) if entries is None else (entries.field("gram").to_numpy(), entries.field("log_p").to_numpy())
+        for packed, grams, log_p in zip(*(batch.column(c) for c in ("packed", "grams", "log_p"))):
+            names, logs = (np.zeros(0) if x.values is None else x.values.to_numpy() for x in (grams, log_p))
             order = np.argsort(names)
             names, logs = names[order].astype(np.uint32), logs[order]
             for part in pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(packed.as_py())):
@@ -172,14 +171,18 @@ def score(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> Da
     """
     docs, trusted = docs.select("doc_id", "text", "lang"), trusted.select("doc_id").distinct()
     counts = _trusted_counts(docs.select("doc_id", "text"), trusted)
-    grams = checkpoint_frame(docs.mapInArrow(_block_grams, "block bigint, gram bigint"))
+    spark = docs.sparkSession
+    stored = scratch_path(spark, "block-grams")
+    docs.mapInArrow(_block_grams, "block bigint, gram bigint").write.parquet(stored, compression="zstd")
+    grams = spark.read.parquet(stored)
     chances = probabilities(checkpoint_frame(counts), grams)
-    tables = grams.join(chances, "gram").groupBy("block")
-    tables = tables.agg(F.collect_list(F.struct("gram", F.log("p").alias("log_p"))).alias("table"))
+    # Two lists take half the bytes of one list of pairs; one aggregate fills both in the same order.
+    tables = grams.join(chances.select("gram", F.log("p").alias("log_p")), "gram").groupBy("block")
+    tables = tables.agg(F.collect_list("gram").alias("grams"), F.collect_list("log_p").alias("log_p"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = docs.mapInArrow(_packed_blocks, "block bigint, packed binary").join(tables, "block", "left")
     scored = checkpoint_frame(
-        blocks.select("packed", "table").mapInArrow(_score, f"doc_id {id_type}, lang string, n_bytes bigint, perplexity double")
+        blocks.select("packed", "grams", "log_p").mapInArrow(_score, f"doc_id {id_type}, lang string, n_bytes bigint, perplexity double")
     )
     bound = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     known = scored.join(trusted, "doc_id", "left_semi")
