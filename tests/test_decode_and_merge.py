@@ -57,6 +57,7 @@ def test_messages_carry_no_key(spark):
 
 
 # Made-up response bodies for the edge cases of the flattening rules.
+OK_BODY = '{"coord":{"lon":1,"lat":2},"weather":[{}],"main":{},"wind":{},"clouds":{},"sys":{},"dt":1}'
 CASES = {
     1: '{"coord":{"lon":1.5,"lat":2.5},"weather":[{}],"main":{"temp":"280.5"},"wind":{},"clouds":{},'
        '"sys":{"country":null},"dt":100,"dt":200,"cod":"200"}',
@@ -69,6 +70,14 @@ CASES = {
     8: '{"coord":{"lon":1,"lat":2},"weather":[{"main":5}],"main":{},"wind":{},"clouds":{},"sys":{},"dt":1}',
     9: '{"coord":{"lon":1,"lat":2},"weather":[{}],"main":{"temp":true},"wind":{},"clouds":{},"sys":{},"dt":1}',
     10: '{"coord":{"lon":1,"lat":2},"weather":[{}],"main":{"temp":" 12"},"wind":{},"clouds":{},"sys":{},"dt":"1e3"}',
+    11: "\n\t" + OK_BODY + "\r\n",
+    12: OK_BODY + "<html>",
+    13: OK_BODY + OK_BODY,
+    14: OK_BODY + "," + OK_BODY,
+    15: OK_BODY.replace('"dt":1', '"dt":100.00000000001'),
+    16: OK_BODY.replace('"dt":1', '"dt":100.000'),
+    17: OK_BODY + "]",
+    18: " ",
 }
 
 

@@ -1,6 +1,9 @@
 """Streaming jobs: restarts over a landing zone split into files in landing order."""
 
 import datetime as dt
+import glob
+import os
+import shutil
 import tempfile
 
 import pytest
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_dir
 from wxspark.operators import health, parse
 from wxspark.plans import catalog, jobs
+from wxspark.schemas import RAW_RESPONSE_SCHEMA
 from wxspark.sources.tables import read_table
 from wxspark.streaming import jobs as stream_jobs
 
@@ -27,23 +31,22 @@ def landing(spark):
     return zone, folder
 
 
-def _stage(spark, zone, parts):
-    """A landing folder holding the first ``parts`` files."""
-    import glob
-    import shutil
-
-    target = f"{zone}/landing"
-    import os
-
+def _stage(zone, target, parts):
+    """Copy some of the landing files to the folder ``target``."""
     os.makedirs(target, exist_ok=True)
-    for i in range(parts):
+    for i in parts:
         for f in glob.glob(f"{zone}/all/part{i}/*.parquet"):
-            dst = f"{target}/part{i}.parquet"
-            if not os.path.exists(dst):
-                shutil.copy(f, dst)
+            shutil.copy(f, f"{target}/part{i}.parquet")
     return target
 
 
+def _out_of_order(zone, job):
+    """Run ``job(landing, out, checkpoint)`` on the last file, then again when the others land."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job(_stage(zone, f"{root}/landing", [3]), f"{root}/out", f"{root}/ck")
+    return job(_stage(zone, f"{root}/landing", [0, 1, 2]), f"{root}/out", f"{root}/ck")
+
+
 def test_refresh_after_restart_equals_batch_refresh(spark, landing):
     zone, folder = landing
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -52,8 +55,8 @@ def test_refresh_after_restart_equals_batch_refresh(spark, landing):
     stream_jobs.init_summary(spark, paths)
     runs = read_table(spark, folder, "poll_runs")
     ckpt = f"{root}/_checkpoint"
-    stream_jobs.refresh(spark, _stage(spark, zone, 2), runs, paths, ckpt, 1)
-    got = stream_jobs.refresh(spark, _stage(spark, zone, 4), runs, paths, ckpt, 1)
+    stream_jobs.refresh(spark, _stage(zone, f"{root}/landing", [0, 1]), runs, paths, ckpt, 1)
+    got = stream_jobs.refresh(spark, _stage(zone, f"{root}/landing", [2, 3]), runs, paths, ckpt, 1)
     want = catalog.scheduled_refresh(spark, folder)
     assert_same_rows(
         [r.asDict() for r in got.collect()], [r.asDict() for r in want.collect()], ["city_name", "day"]
@@ -62,8 +65,7 @@ def test_refresh_after_restart_equals_batch_refresh(spark, landing):
 
 def test_poll_health_counts_each_fetch_once(spark, landing):
     zone, folder = landing
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = stream_jobs.poll_health(spark, _stage(spark, zone, 4), f"{root}/out", f"{root}/ck")
+    got = _out_of_order(zone, lambda *paths: stream_jobs.poll_health(spark, *paths))
     raw = read_table(spark, folder, "raw_responses")
     want = health.poll_run_health(read_table(spark, folder, "poll_runs"), raw, read_table(spark, folder, "applied_polls"))
     want = want.filter("n_fetches > 0").select("poll_id", "n_fetches", "n_ok", "n_rejected", "n_failed")
@@ -72,9 +74,8 @@ def test_poll_health_counts_each_fetch_once(spark, landing):
 
 def test_latest_conditions_follow_request_order(spark, landing):
     zone, folder = landing
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     runs = read_table(spark, folder, "poll_runs")
-    got = stream_jobs.latest_conditions(spark, _stage(spark, zone, 4), runs, f"{root}/out", f"{root}/ck")
+    got = _out_of_order(zone, lambda landed, *paths: stream_jobs.latest_conditions(spark, landed, runs, *paths))
     parsed = parse.parse_responses(read_table(spark, folder, "raw_responses"))
     want = (
         parsed.groupBy("site_id")
@@ -89,16 +90,14 @@ def test_latest_conditions_follow_request_order(spark, landing):
 
 def test_dedupe_lands_each_fetch_once(spark, landing):
     zone, folder = landing
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = stream_jobs.dedupe_responses(spark, _stage(spark, zone, 4), f"{root}/out", f"{root}/ck")
+    got = _out_of_order(zone, lambda *paths: stream_jobs.dedupe_responses(spark, *paths))
     raw = read_table(spark, folder, "raw_responses")
     assert got.count() == got.select("fetch_id").distinct().count() == raw.select("fetch_id").distinct().count()
 
 
 def test_failure_alerts_match_batch_counts(spark, landing):
     zone, folder = landing
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = stream_jobs.failure_alerts(spark, _stage(spark, zone, 4), f"{root}/out", f"{root}/ck", 3)
+    got = _out_of_order(zone, lambda *paths: stream_jobs.failure_alerts(spark, *paths))
     outcomes = parse.fetch_outcomes(read_table(spark, folder, "raw_responses"))
     want = (
         outcomes.filter("outcome != 'ok'")
@@ -107,3 +106,20 @@ def test_failure_alerts_match_batch_counts(spark, landing):
         .filter("n_bad >= 3")
     )
     assert_same_rows([r.asDict() for r in got.collect()], [r.asDict() for r in want.collect()], ["site_id", "hour_start"])
+
+
+def test_hourly_means_ignore_rejected_dates(spark):
+    """A rejected document dated far ahead closes no window; labels are UTC in any time zone."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = spark.createDataFrame([(1, "metric")], "poll_id long, units string")
+    # Made-up bodies: 2024-01-01 hour by hour, and first one that lacks its coordinates.
+    body = '{"coord":%s,"weather":[{}],"main":{"temp":%d},"wind":{},"clouds":{},"sys":{},"dt":%d,"name":"x"}'
+    start = 1704067200
+    bodies = [body % ("{}", 0, start + 10**9)] + [body % ('{"lon":1,"lat":2}', h, start + 3600 * h) for h in range(6)]
+    at = dt.datetime(2024, 1, 1)
+    for numbers in ([0], range(1, 7)):
+        landed = [(i, 1, 1, at, 200, None, bodies[i], at) for i in numbers]
+        spark.createDataFrame(landed, RAW_RESPONSE_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        got = stream_jobs.hourly_window_means(spark, f"{root}/landing", runs, f"{root}/out", f"{root}/ck")
+    rows = {r.window_start: r.avg_temp_kelvin for r in got.collect()}
+    assert rows == {at + dt.timedelta(hours=h): h + 273.15 for h in range(len(rows))} and len(rows) >= 2

@@ -17,17 +17,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text of a JSON number, as the JSON grammar defines it.
 JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+#: Text of a number without exponent whose decimals are all zero.
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?$"
+
 _INT_RANGES = {
     "int": (-(2**31), 2**31 - 1),
     "bigint": (-(2**63), 2**63 - 1),
 }
 
+#: Put behind a body before parsing, to see whether the body ends where its document does.
+_END_MARK = "end of body"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -98,20 +104,22 @@ KNOWN_PATHS = [
 ]
 
 
-def parse_document(body: Column | str) -> Column:
-    """Parse JSON text to a ``VARIANT``; NULL when the text is not valid JSON.
+def with_document(rows: DataFrame, name: str) -> DataFrame:
+    """Replace ``body`` by its document, a ``VARIANT`` called ``name``.
+
+    It is NULL unless the body is exactly one JSON object, white space around it aside.
+    The parser stops after the first value and ignores the rest, so the body is parsed as
+    the first of two array elements: text behind the object then breaks the array.
 
     Repeated keys keep their last occurrence only when the session allows
     duplicate keys (see :func:`wxspark.operators.parse.decode_responses`).
     """
-    b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
-
-
-def is_json_object_text(body: Column | str) -> Column:
-    """True when JSON text starts an object (after leading white space)."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.ltrim(b).startswith("{")
+    elements = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARK}"]')))
+    starts = F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{")
+    single = F.try_variant_get("_elements", "$[1]", "string") == _END_MARK
+    others = [c for c in rows.columns if c != "body"]
+    parsed = rows.select(*others, F.when(starts, elements).alias("_elements"))
+    return parsed.select(*others, F.when(single, F.try_variant_get("_elements", "$[0]", "variant")).alias(name))
 
 
 def node(doc: Column, path: str) -> Column:
@@ -158,8 +166,10 @@ def typed_value(n: Column, kind: Column, field: Field) -> tuple[Column, Column]:
             typed = F.try_variant_get(n, "$", "double")
         else:
             lo, hi = _INT_RANGES[field.type]
-            exact = F.try_variant_get(n, "$", "decimal(38,9)")
-            fits = numeric & exact.isNotNull() & (exact == F.floor(exact)) & exact.between(lo, hi)
+            exact = F.try_variant_get(n, "$", "decimal(38,18)")
+            text = F.try_variant_get(n, "$", "string")
+            whole = (kind == "BIGINT") | text.rlike(WHOLE_NUMBER_PATTERN) | (text.rlike("[eE]") & (exact == F.floor(exact)))
+            fits = numeric & F.coalesce(whole & exact.between(lo, hi), F.lit(False))
             typed = exact.cast(field.type)
     default = F.lit(field.default).cast(field.type)
     value = F.when(absent, default).when(is_null | ~fits, F.lit(None).cast(field.type)).otherwise(typed)

@@ -38,11 +38,6 @@ def ntz_to_epoch_micros(ts: Column | str) -> Column:
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
-def ntz_to_instant(ts: Column | str) -> Column:
-    """A ``TIMESTAMP_NTZ`` read as UTC, as a ``TIMESTAMP`` (event time for watermarks)."""
-    return F.timestamp_micros(ntz_to_epoch_micros(ts))
-
-
 def utc_day(seconds: Column | str) -> Column:
     """The UTC calendar date of epoch seconds."""
     return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))

@@ -37,13 +37,15 @@ def to_kelvin(value: Column | str, units: Column | str) -> Column:
     """A temperature given in the run's ``units`` as Kelvin.
 
     ``metric`` adds 273.15, ``imperial`` maps Fahrenheit through
-    ``(F - 32) * 5 / 9 + 273.15``; ``standard`` and unknown units pass unchanged.
+    ``(F - 32) * 5 / 9 + 273.15``; ``standard`` passes unchanged.  Unknown units stop
+    the job, since a value stored unconverted could not be told from a right one.
     """
     v, u = _col(value), _col(units)
     return (
         F.when(u == "metric", v + F.lit(KELVIN_OFFSET))
         .when(u == "imperial", (v - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0) + F.lit(KELVIN_OFFSET))
-        .otherwise(v)
+        .when(u == "standard", v)
+        .otherwise(F.raise_error(F.lit("a response belongs to a run whose units are unknown")).cast("double"))
     )
 
 

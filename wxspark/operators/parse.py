@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from wxspark.functions.json_fields import (
     FIELDS,
     REQUIRED_OBJECTS,
-    is_json_object_text,
     is_object,
     kind_of,
     node,
-    parse_document,
     typed_value,
+    with_document,
 )
 from wxspark.functions.text import redact_appid
 
@@ -73,16 +72,15 @@ def decode_fields(raw: DataFrame) -> DataFrame:
     ids = [c for c in raw.columns if c != "body"]
     with last_duplicate_key_wins(spark):
         d = F.col("_doc")
-        staged = raw.withColumn("_doc", parse_document("body"))
+        staged = with_document(raw, "_doc")
         rain = node(d, "$.rain")
         sections_ok = _all(
             [is_object(d, p) for p in REQUIRED_OBJECTS]
             + [is_object(d, "$.weather[0]"), rain.isNull() | is_object(d, "$.rain")]
         )
-        is_obj = F.col("body").isNotNull() & is_json_object_text("body") & d.isNotNull()
         staged = staged.select(
             *ids,
-            F.coalesce(is_obj, F.lit(False)).alias("_is_obj"),
+            d.isNotNull().alias("_is_obj"),
             F.coalesce(sections_ok, F.lit(False)).alias("_sections_ok"),
             *[node(d, f.path).alias(f"_n{i}") for i, f in enumerate(FIELDS)],
         )

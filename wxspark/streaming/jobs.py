@@ -4,9 +4,8 @@ All jobs read landed files as a stream with a declared schema and keep their
 progress in a checkpoint, so a restart neither skips nor repeats a file.  Two
 patterns are used:
 
-* Spark's own state - watermarked de-duplication of repeated landings and
-  stateful aggregations whose full result is small (one row per site, run or
-  alert), written by ``foreachBatch`` as a whole-table replace;
+* Spark's own state - the latest reading per site, written by ``foreachBatch`` as a
+  whole-table replace, and hourly windows closed by a watermark on accepted readings;
 * ``foreachBatch`` merges - each micro-batch is decoded with the batch API and
   merged into keyed tables with an idempotent rule (first name, last values by
   request order), so replaying a batch after a failure changes nothing.
@@ -17,16 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxspark.functions.time import epoch_to_timestamp, hour_start, ntz_to_epoch_seconds, ntz_to_instant, utc_day
+from wxspark.functions.time import epoch_to_timestamp, hour_start, ntz_to_epoch_seconds, utc_day
 from wxspark.functions.units import to_kelvin, to_metres_per_second
 from wxspark.operators.merge import incoming_rows
-from wxspark.operators.parse import parsed
+from wxspark.operators.parse import distinct_fetches, fetch_outcomes, parsed
 from wxspark.operators.summary import daily_summary
 from wxspark.plans.jobs import TablePaths, decode_batch, report_rejects
 from wxspark.session import checkpoint_frame
 from wxspark.sinks.files import empty_days, history_exists, read_partitioned_history, upsert_history
 from wxspark.streaming.landing import (
-    LANDED_TS,
+    append_new_fetches,
     decoded_stream,
     latest_by,
     read_landing_zone,
@@ -36,25 +35,16 @@ from wxspark.streaming.landing import (
 
 
 def _replace_small_table(df: DataFrame, path: str) -> None:
-    """Replace a small result table (one row per site, run or alert) as a whole."""
+    """Replace a small result table as a whole."""
     df.write.mode("overwrite").parquet(path)
 
 
 # ---------------------------------------------------------------- exactly-once landing
 
 
-def dedupe_responses(
-    spark: SparkSession, landing: str, out_path: str, checkpoint: str, copy_window: str = "1 day"
-) -> DataFrame:
-    """Land each fetched response once downstream, whatever copies the zone holds.
-
-    A watermarked ``dropDuplicatesWithinWatermark`` on ``fetch_id`` feeds the
-    Parquet file sink, whose commit log makes the output exactly-once across
-    restarts.
-    """
-    landed = read_landing_zone(spark, landing).withWatermark(LANDED_TS, copy_window)
-    unique = landed.dropDuplicatesWithinWatermark(["fetch_id"]).drop(LANDED_TS)
-    run_to_end(start_available_now(unique.writeStream.format("parquet").option("path", out_path), checkpoint))
+def dedupe_responses(spark: SparkSession, landing: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Land each fetched response once downstream, whatever copies the zone holds."""
+    append_new_fetches(spark, landing, out_path, checkpoint, distinct_fetches)
     return spark.read.parquet(out_path)
 
 
@@ -62,19 +52,17 @@ def dedupe_responses(
 
 
 def poll_health(spark: SparkSession, landing: str, out_path: str, checkpoint: str) -> DataFrame:
-    """Running fetch outcome counts per poll run, repeated landings counted once."""
-    decoded = decoded_stream(read_landing_zone(spark, landing))
-    counts = decoded.groupBy("poll_id").agg(
+    """Running fetch outcome counts per poll run, repeated landings counted once.
+
+    ``out_path`` keeps the outcome of every fetch; the counts are taken from it.
+    """
+    append_new_fetches(spark, landing, out_path, checkpoint, fetch_outcomes)
+    return spark.read.parquet(out_path).groupBy("poll_id").agg(
         F.count(F.lit(1)).alias("n_fetches"),
-        F.count(F.when(F.col("outcome") == "ok", True)).alias("n_ok"),
-        F.count(F.when(F.col("outcome") == "rejected", True)).alias("n_rejected"),
-        F.count(F.when(F.col("outcome") == "failed", True)).alias("n_failed"),
-    )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: _replace_small_table(batch, out_path)
+        F.count_if(F.col("outcome") == "ok").alias("n_ok"),
+        F.count_if(F.col("outcome") == "rejected").alias("n_rejected"),
+        F.count_if(F.col("outcome") == "failed").alias("n_failed"),
     )
-    run_to_end(start_available_now(writer, checkpoint))
-    return spark.read.parquet(out_path)
 
 
 def failure_alerts(
@@ -82,27 +70,34 @@ def failure_alerts(
 ) -> DataFrame:
     """Sites with at least ``min_failures`` bad fetches in one UTC hour of request.
 
-    Counts live in the aggregation state (update mode); each micro-batch
-    upserts the groups that reached the threshold into the alert table, so an
-    alert appears in the batch in which its group reaches it.
+    Bad fetches are kept under ``out_path``.  In the micro-batch in which a site and hour
+    reach the threshold, a row is appended to ``alerts`` there; the returned table has
+    their present counts, late landings included.
     """
-    decoded = decoded_stream(read_landing_zone(spark, landing))
-    bad = decoded.filter(F.col("outcome") != "ok").select(
-        "site_id", hour_start(ntz_to_epoch_seconds("requested_at")).alias("hour_start")
-    )
-    counts = bad.groupBy("site_id", "hour_start").agg(F.count(F.lit(1)).alias("n_bad"))
+    bad_path, alerts_path = f"{out_path}/bad_fetches", f"{out_path}/alerts"
+    keys = ["site_id", "hour_start"]
+
+    def bad_fetches(batch: DataFrame) -> DataFrame:
+        hour = hour_start(ntz_to_epoch_seconds("requested_at"))
+        bad = fetch_outcomes(batch).filter("outcome <> 'ok'")
+        return bad.select("fetch_id", "site_id", "requested_at", hour.alias("hour_start"))
+
+    def reached(bad: DataFrame) -> DataFrame:
+        counts = bad.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_bad"))
+        return counts.filter(F.col("n_bad") >= min_failures)
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        reached = batch.filter(F.col("n_bad") >= min_failures)
+    def alert(batch: DataFrame) -> None:
         session = batch.sparkSession
-        current = session.read.parquet(out_path) if history_exists(session, out_path) else None
-        merged = reached if current is None else current.unionByName(reached)
-        merged = merged.groupBy("site_id", "hour_start").agg(F.max("n_bad").alias("n_bad"))
-        _replace_small_table(checkpoint_frame(merged), out_path)
+        hour = hour_start(ntz_to_epoch_seconds("requested_at"))
+        first, last = batch.agg(F.min(hour), F.max(hour)).first()
+        span = F.col("hour_start").between(F.lit(first), F.lit(last))
+        new = reached(session.read.parquet(bad_path).filter(span))
+        if history_exists(session, alerts_path):
+            new = new.join(session.read.schema(new.schema).parquet(alerts_path).filter(span), keys, "left_anti")
+        new.write.mode("append").parquet(alerts_path)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    run_to_end(start_available_now(writer, checkpoint))
-    return spark.read.parquet(out_path)
+    append_new_fetches(spark, landing, bad_path, checkpoint, bad_fetches, alert)
+    return reached(spark.read.parquet(bad_path))
 
 
 def latest_conditions(
@@ -146,17 +141,16 @@ def hourly_window_means(
 
     The watermark is on observation time (``dt``): windows close once it passes
     their end, and closed windows are appended once to the Parquet sink.
-    Repeated landings share ``dt`` and are dropped within the same watermark.
+    Only accepted readings move it, so a rejected document with a date far ahead closes
+    nothing.  Repeated landings share ``dt`` and are dropped within the same watermark.
     """
-    from wxspark.operators.parse import classify, decode_fields
-
-    fields = (
-        decode_fields(read_landing_zone(spark, landing))
-        .filter(F.col("dt").isNotNull())
-        .withColumn("_obs_ts", ntz_to_instant(epoch_to_timestamp("dt")))
+    decoded = (
+        decoded_stream(read_landing_zone(spark, landing))
+        .filter(F.col("outcome") == "ok")
+        .withColumn("_obs_ts", F.timestamp_seconds("dt"))
         .withWatermark("_obs_ts", watermark)
+        .dropDuplicatesWithinWatermark(["fetch_id"])
     )
-    decoded = classify(fields.dropDuplicatesWithinWatermark(["fetch_id"])).filter(F.col("outcome") == "ok")
     runs = poll_runs.select("poll_id", "units")
     obs = decoded.join(runs, "poll_id", "left").select(
         "city_name", "_obs_ts", to_kelvin("temp", "units").alias("temp_kelvin")
@@ -189,9 +183,8 @@ def refresh_batch(batch: DataFrame, poll_runs: DataFrame, paths: TablePaths) ->
     idempotent, so a retried micro-batch gives the same tables.
     """
     spark = batch.sparkSession
-    raw = batch.drop(LANDED_TS)
-    decoded = decode_batch(raw)
-    report_rejects(spark, raw, paths, decoded)
+    decoded = decode_batch(batch)
+    report_rejects(spark, batch, paths, decoded)
     incoming = checkpoint_frame(incoming_rows(parsed(decoded), poll_runs))
     upsert_history(spark, paths.history, incoming)
     days = [r["day"] for r in incoming.select(utc_day("dt").alias("day")).distinct().collect()]

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxspark.functions.time import ntz_to_instant
-from wxspark.operators.parse import classify, decode_fields
+from wxspark.operators.parse import classify, decode_fields, last_duplicate_key_wins
 from wxspark.schemas import RAW_RESPONSE_SCHEMA
-
-#: Column holding ``landed_at`` as an instant, the event time of landings.
-LANDED_TS = "_landed_ts"
+from wxspark.sinks.files import history_exists
 
 
 def read_landing_zone(
@@ -29,19 +27,52 @@ def read_landing_zone(
         reader = reader.option("basePath", os.path.dirname(path.rstrip("/")))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).withColumn(LANDED_TS, ntz_to_instant("landed_at"))
+    return reader.parquet(path)
 
 
-def decoded_stream(landed: DataFrame, copy_window: str = "1 day") -> DataFrame:
-    """Decode a landing stream, dropping repeated landings of a fetch.
+def decoded_stream(landed: DataFrame) -> DataFrame:
+    """Decode a landing stream; repeated landings of a fetch are still present.
 
-    Copies of a fetch are identical, ``landed_at`` included, so de-duplication
-    by ``fetch_id`` within a watermark on the landing time is exact while the
-    zone is read in landing order; its state holds one window of fetch ids.
-    The shuffle it needs also separates decoding from classification.
+    The shuffle separates decoding from classification, as in a batch.
     """
-    fields = decode_fields(landed).withWatermark(LANDED_TS, copy_window)
-    return classify(fields.dropDuplicatesWithinWatermark(["fetch_id"]))
+    return classify(decode_fields(landed).repartition("fetch_id"))
+
+
+def append_new_fetches(
+    spark: SparkSession,
+    landing: str,
+    path: str,
+    checkpoint: str,
+    distinct_rows: Callable[[DataFrame], DataFrame],
+    then: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Append every landed fetch to the table at ``path`` once, however late its copies land.
+
+    ``distinct_rows`` turns a micro-batch into one row per fetch, with ``fetch_id`` and
+    ``requested_at``.  The table itself tells which fetches are known, so there is no state to
+    outgrow memory, no watermark to drop late files, and a repeated micro-batch adds nothing.
+    Copies agree in ``requested_at``, so only that span of the table is read.
+
+    ``then`` is called with each micro-batch after its rows are stored.
+    """
+
+    def append(batch: DataFrame, _: int) -> None:
+        first, last = batch.agg(F.min("requested_at"), F.max("requested_at")).first()
+        if first is None:
+            return
+        rows = distinct_rows(batch)
+        session = batch.sparkSession
+        if history_exists(session, path):
+            known = session.read.schema(rows.schema).parquet(path)
+            known = known.filter(F.col("requested_at").between(F.lit(first), F.lit(last))).select("fetch_id")
+            rows = rows.join(known, "fetch_id", "left_anti").select(*rows.columns)
+        rows.write.mode("append").parquet(path)
+        if then:
+            then(batch)
+
+    with last_duplicate_key_wins(spark):
+        stream = read_landing_zone(spark, landing).writeStream.foreachBatch(append)
+        run_to_end(start_available_now(stream, checkpoint))
 
 
 def run_to_end(query) -> None:
