@@ -51,3 +51,17 @@ def test_history_round_trip_keeps_nan(spark):
     jdbc.write_history(spark, hist, conn, "weather_data")
     back = jdbc.read_history(spark, conn, "weather_data", 0, 2_000_000_000, 4)
     assert_same_rows([r.asDict() for r in back.collect()], [r.asDict() for r in hist.collect()], ["latitude", "longitude", "dt"])
+
+
+def test_rename_speaks_the_databases_dialect():
+    named = lambda url: jdbc.rename_statement(jdbc.Connection(url=url), "a", "b")
+    assert named("jdbc:postgresql://db/weather") == "ALTER TABLE a RENAME TO b"
+    assert named("jdbc:derby:db") == "RENAME TABLE a TO b"
+
+
+def test_database_guards_the_history_key(spark):
+    conn = _conn()
+    hist = spark.read.parquet(f"{data_dir('sf0.001')}/weather_data.parquet")
+    jdbc.write_history(spark, hist, conn, "weather_data")
+    with pytest.raises(jdbc.DatabaseError):
+        jdbc._in_transaction(spark, conn, "step", ["INSERT INTO weather_data SELECT * FROM weather_data"])

@@ -181,9 +181,8 @@ def hourly_series_gap_fill(history: DataFrame) -> DataFrame:
     """Regular hourly temperature series per place with linear interpolation.
 
     Complete rows are first reduced to one mean per ``(place, hour)``, so a busy
-    place contributes at most one row per hour.  Each place's hour range is
-    generated with ``sequence``/``explode``; empty hours take the value linear in
-    time between the nearest earlier and later hours with rows.
+    place contributes at most one row per hour.  Every known hour then generates the
+    empty hours before the next known one, whose values are linear in time between the two.
     """
     hours = (
         complete_rows(history)
@@ -191,22 +190,16 @@ def hourly_series_gap_fill(history: DataFrame) -> DataFrame:
         .groupBy(*PLACE, "_h")
         .agg(F.avg(kelvin_to_celsius("temp")).alias("_v"))
     )
-    spans = hours.groupBy(*PLACE).agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
-    grid = spans.select(*PLACE, F.explode(F.sequence("_lo", "_hi", F.lit(3600))).alias("_h"))
-    series = grid.join(hours, [*PLACE, "_h"], "left")
-    w_prev = Window.partitionBy(*PLACE).orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
-    w_next = Window.partitionBy(*PLACE).orderBy("_h").rowsBetween(0, Window.unboundedFollowing)
-    known = F.struct("_h", "_v")
-    prev = F.last(F.when(F.col("_v").isNotNull(), known), ignorenulls=True).over(w_prev)
-    nxt = F.first(F.when(F.col("_v").isNotNull(), known), ignorenulls=True).over(w_next)
-    filled = series.withColumns({"_p": prev, "_n": nxt})
-    interp = F.col("_p._v") + (F.col("_n._v") - F.col("_p._v")) * (
-        (F.col("_h") - F.col("_p._h")) / (F.col("_n._h") - F.col("_p._h"))
-    )
-    return filled.select(
+    w = Window.partitionBy(*PLACE).orderBy("_h")
+    known = hours.withColumns({"_next_h": F.lead("_h").over(w), "_next_v": F.lead("_v").over(w)})
+    last = F.coalesce(F.col("_next_h") - 3600, F.col("_h"))
+    series = known.withColumn("_at", F.explode(F.sequence("_h", last, F.lit(3600).cast("bigint"))))
+    share = (F.col("_at") - F.col("_h")) / (F.col("_next_h") - F.col("_h"))
+    filled = F.col("_at") > F.col("_h")
+    return series.select(
         *PLACE,
-        epoch_to_timestamp("_h").alias("hour_start"),
-        F.when(F.col("_v").isNotNull(), F.col("_v")).otherwise(interp).alias("temp_celsius"),
-        F.col("_v").isNull().alias("filled"),
+        epoch_to_timestamp("_at").alias("hour_start"),
+        F.when(filled, F.col("_v") + (F.col("_next_v") - F.col("_v")) * share).otherwise(F.col("_v")).alias("temp_celsius"),
+        filled.alias("filled"),
     )
 
