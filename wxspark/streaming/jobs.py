@@ -5,7 +5,7 @@ progress in a checkpoint, so a restart neither skips nor repeats a file.  Two
 patterns are used:
 
 * Spark's own state - the latest reading per site, written by ``foreachBatch`` as a
-  whole-table replace, and hourly windows closed by a watermark on accepted readings;
+  whole-table replace, and hourly windows closed by a watermark;
 * ``foreachBatch`` merges - each micro-batch is decoded with the batch API and
   merged into keyed tables with an idempotent rule (first name, last values by
   request order), so replaying a batch after a failure changes nothing.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wxspark.functions.time import epoch_to_timestamp, hour_start, ntz_to_epoch_seconds, utc_day
 from wxspark.functions.units import to_kelvin, to_metres_per_second
 from wxspark.operators.merge import incoming_rows
-from wxspark.operators.parse import distinct_fetches, fetch_outcomes, parsed
+from wxspark.operators.parse import classify, decode_fields, distinct_fetches, fetch_outcomes, parsed
 from wxspark.operators.summary import daily_summary
 from wxspark.plans.jobs import TablePaths, decode_batch, report_rejects
 from wxspark.session import checkpoint_frame
@@ -141,16 +141,15 @@ def hourly_window_means(
 
     The watermark is on observation time (``dt``): windows close once it passes
     their end, and closed windows are appended once to the Parquet sink.
-    Only accepted readings move it, so a rejected document with a date far ahead closes
-    nothing.  Repeated landings share ``dt`` and are dropped within the same watermark.
+    Repeated landings share ``dt`` and are dropped within the same watermark.
     """
-    decoded = (
-        decoded_stream(read_landing_zone(spark, landing))
-        .filter(F.col("outcome") == "ok")
+    fields = (
+        decode_fields(read_landing_zone(spark, landing))
+        .filter(F.col("dt").isNotNull())
         .withColumn("_obs_ts", F.timestamp_seconds("dt"))
         .withWatermark("_obs_ts", watermark)
-        .dropDuplicatesWithinWatermark(["fetch_id"])
     )
+    decoded = classify(fields.dropDuplicatesWithinWatermark(["fetch_id"])).filter(F.col("outcome") == "ok")
     runs = poll_runs.select("poll_id", "units")
     obs = decoded.join(runs, "poll_id", "left").select(
         "city_name", "_obs_ts", to_kelvin("temp", "units").alias("temp_kelvin")

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxspark.functions.time import ntz_to_epoch_micros
 from wxspark.operators.parse import classify, decode_fields, last_duplicate_key_wins
 from wxspark.schemas import RAW_RESPONSE_SCHEMA
 from wxspark.sinks.files import history_exists
@@ -30,12 +31,15 @@ def read_landing_zone(
     return reader.parquet(path)
 
 
-def decoded_stream(landed: DataFrame) -> DataFrame:
-    """Decode a landing stream; repeated landings of a fetch are still present.
+def decoded_stream(landed: DataFrame, copy_window: str = "1 day") -> DataFrame:
+    """Decode a landing stream, dropping repeated landings of a fetch.
 
-    The shuffle separates decoding from classification, as in a batch.
+    Its state holds the fetch ids of one ``copy_window`` of landing time.  Responses that
+    arrive further behind the newest landing are dropped.
     """
-    return classify(decode_fields(landed).repartition("fetch_id"))
+    landed_at = F.timestamp_micros(ntz_to_epoch_micros("landed_at"))
+    fields = decode_fields(landed).withColumn("_landed_ts", landed_at).withWatermark("_landed_ts", copy_window)
+    return classify(fields.dropDuplicatesWithinWatermark(["fetch_id"]))
 
 
 def append_new_fetches(
