@@ -8,7 +8,7 @@ the accuracy, not by the group size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.functions.time import month_start, ntz_to_epoch_micros, utc_day
@@ -94,59 +94,42 @@ def temperature_anomalies(history: DataFrame, min_rows: int = 10, z_limit: float
 def sigma_clipped_daily_means(history: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Daily mean temperature per city after iterative three-sigma clipping.
 
-    Each round computes the mean and population standard deviation of every
-    still-active group's kept values and drops values more than ``sigmas``
-    deviations away; equal values are never dropped, though rounding may move their mean.
-    Groups that dropped nothing are finished.  Rounds repeat
-    until no group drops a value.  Only active groups are re-aggregated, and
-    the row state is checkpointed every round so lineage stays short.
+    Each round drops the values more than ``sigmas`` (at least 1) population standard
+    deviations from the mean of those still kept, until no group drops any.  Equal values
+    are never dropped, though rounding may move their mean.
+
+    The kept values of a group are always those of one range, so the state is a row per
+    group: the range, its mean and deviation.  Its ends tell whether a group still drops
+    something, and only such groups are read again.
     """
     keys = ["city_name", "day"]
-    rows = complete_rows(history).select(
-        "city_name", utc_day("dt").alias("day"), "latitude", "longitude", "dt", F.col("temp").alias("_t")
-    ).withColumns({"_kept": F.lit(True), "_active": F.lit(True)})
-    rows = checkpoint_frame(rows)
-    rounds = rows.select(*keys).distinct().withColumn("n_rounds", F.lit(0))
-    while True:
-        active = rows.filter("_active AND _kept")
-        stats = active.groupBy(*keys).agg(
-            F.avg("_t").alias("_m"), F.stddev_pop("_t").alias("_s"), (F.min("_t") < F.max("_t")).alias("_spread")
-        )
-        flagged = rows.join(stats, keys, "left").withColumn(
-            "_drop",
-            F.coalesce(
-                F.col("_active") & F.col("_kept") & F.col("_spread") & (F.abs(F.col("_t") - F.col("_m")) > F.lit(sigmas) * F.col("_s")),
-                F.lit(False),
-            ),
-        )
-        dropped_groups = flagged.filter("_drop").select(*keys).distinct().withColumn("_again", F.lit(True))
-        flagged = flagged.join(dropped_groups, keys, "left")
-        rows = checkpoint_frame(
-            flagged.select(
-                *keys, "latitude", "longitude", "dt", "_t",
-                (F.col("_kept") & ~F.col("_drop")).alias("_kept"),
-                F.coalesce("_again", F.lit(False)).alias("_active"),
-            )
-        )
-        n_dropping = dropped_groups.count()
-        if n_dropping == 0:
-            break
-        rounds = checkpoint_frame(
-            rounds.join(dropped_groups, keys, "left").select(
-                *keys, (F.col("n_rounds") + F.when(F.col("_again"), 1).otherwise(0)).alias("n_rounds")
-            )
-        )
-    final = rows.groupBy(*keys).agg(
-        F.avg(F.when(F.col("_kept"), F.col("_t"))).alias("_mean"),
-        F.count(F.when(F.col("_kept"), True)).alias("n_kept"),
-        F.count(F.when(~F.col("_kept"), True)).alias("n_dropped"),
-    )
-    return final.join(rounds, keys).select(
+    rows = complete_rows(history).select("city_name", utc_day("dt").alias("day"), F.col("temp").alias("_t"))
+    measures = [
+        F.count(F.lit(1)).alias("n_kept"),
+        F.avg("_t").alias("_mean"),
+        F.stddev_pop("_t").alias("_deviation"),
+        F.min("_t").alias("_low"),
+        F.max("_t").alias("_high"),
+    ]
+
+    def is_far(value: str) -> Column:
+        return F.abs(F.col(value) - F.col("_mean")) > F.lit(sigmas) * F.col("_deviation")
+
+    drops = (F.col("_low") < F.col("_high")) & (is_far("_low") | is_far("_high"))
+    groups = rows.groupBy(*keys).agg(*measures)
+    groups = checkpoint_frame(groups.withColumns({"_n": F.col("n_kept"), "n_rounds": F.lit(0)}))
+    finished = groups.filter(~drops)
+    while not (dropping := groups.filter(drops)).isEmpty():
+        kept = rows.join(dropping, keys).filter(F.col("_t").between(F.col("_low"), F.col("_high")) & ~is_far("_t"))
+        groups = kept.groupBy(*keys, "_n", (F.col("n_rounds") + 1).alias("n_rounds")).agg(*measures)
+        groups = checkpoint_frame(groups)
+        finished = finished.unionByName(groups.filter(~drops))
+    return finished.select(
         *keys,
         kelvin_to_celsius("_mean").alias("clipped_avg_temp_celsius"),
         "n_kept",
-        "n_dropped",
-        F.col("n_rounds").cast("int").alias("n_rounds"),
+        (F.col("_n") - F.col("n_kept")).alias("n_dropped"),
+        "n_rounds",
     )
 
 
