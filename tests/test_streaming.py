@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_dir
 from wxspark.operators import health, parse
 from wxspark.plans import catalog, jobs
+from wxspark.schemas import RAW_RESPONSE_SCHEMA
 from wxspark.sources.tables import read_table
 from wxspark.streaming import jobs as stream_jobs
 
@@ -46,11 +47,6 @@ def _out_of_order(zone, job):
     return job(_stage(zone, f"{root}/landing", [0, 1, 2]), f"{root}/out", f"{root}/ck")
 
 
-def _in_order(zone, job):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    return job(_stage(zone, f"{root}/landing", range(4)), f"{root}/out", f"{root}/ck")
-
-
 def test_refresh_after_restart_equals_batch_refresh(spark, landing):
     zone, folder = landing
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -79,7 +75,7 @@ def test_poll_health_counts_each_fetch_once(spark, landing):
 def test_latest_conditions_follow_request_order(spark, landing):
     zone, folder = landing
     runs = read_table(spark, folder, "poll_runs")
-    got = _in_order(zone, lambda landed, *paths: stream_jobs.latest_conditions(spark, landed, runs, *paths))
+    got = _out_of_order(zone, lambda landed, *paths: stream_jobs.latest_conditions(spark, landed, runs, *paths))
     parsed = parse.parse_responses(read_table(spark, folder, "raw_responses"))
     want = (
         parsed.groupBy("site_id")
@@ -110,3 +106,30 @@ def test_failure_alerts_match_batch_counts(spark, landing):
         .filter("n_bad >= 3")
     )
     assert_same_rows([r.asDict() for r in got.collect()], [r.asDict() for r in want.collect()], ["site_id", "hour_start"])
+
+
+def _reading(fetch_id, hour, temp, sections=', "wind": {}, "clouds": {}, "sys": {}'):
+    """A landed response made up for the test; without ``sections`` it is rejected."""
+    at = dt.datetime(2024, 3, 10) + dt.timedelta(hours=hour)
+    seconds = int((at - dt.datetime(1970, 1, 1)).total_seconds())
+    body = f'{{"coord": {{"lon": 1, "lat": 2}}, "weather": [{{}}], "main": {{"temp": {temp}}}{sections}, "dt": {seconds}, "name": "Town"}}'
+    return fetch_id, 1, 1, at, 200, None, body, at
+
+
+def test_hourly_windows_close_on_accepted_readings_only(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = spark.createDataFrame([(1, "metric")], "poll_id long, units string")
+    landings = [
+        [_reading(1, 0, 10), _reading(2, 0.5, 20), _reading(2, 0.5, 20), _reading(3, 90_000, 0, sections="")],
+        [_reading(4, 1, 30), _reading(1, 0, 10)],
+        [_reading(5, 4, 40)],
+    ]
+    for rows in landings:
+        spark.createDataFrame(rows, RAW_RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        means = stream_jobs.hourly_window_means(spark, f"{root}/landing", runs, f"{root}/out", f"{root}/checkpoint")
+    got = {(r.window_start, r.window_end): (r.city_name, r.avg_temp_kelvin, r.n_obs) for r in means.collect()}
+    start, hour = dt.datetime(2024, 3, 10), dt.timedelta(hours=1)
+    assert got == {
+        (start, start + hour): ("Town", pytest.approx(288.15), 2),
+        (start + hour, start + 2 * hour): ("Town", pytest.approx(303.15), 1),
+    }

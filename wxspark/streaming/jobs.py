@@ -4,8 +4,7 @@ All jobs read landed files as a stream with a declared schema and keep their
 progress in a checkpoint, so a restart neither skips nor repeats a file.  Two
 patterns are used:
 
-* Spark's own state - the latest reading per site, written by ``foreachBatch`` as a
-  whole-table replace, and hourly windows closed by a watermark;
+* Spark's own state - hourly windows of accepted readings, closed by a watermark;
 * ``foreachBatch`` merges - each micro-batch is decoded with the batch API and
   merged into keyed tables with an idempotent rule (first name, last values by
   request order), so replaying a batch after a failure changes nothing.
@@ -17,28 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.functions.time import epoch_to_timestamp, hour_start, ntz_to_epoch_seconds, utc_day
-from wxspark.functions.units import to_kelvin, to_metres_per_second
-from wxspark.operators.merge import incoming_rows
-from wxspark.operators.parse import classify, decode_fields, distinct_fetches, fetch_outcomes, parsed
+from wxspark.operators.merge import incoming_rows, to_stored_units
+from wxspark.operators.parse import distinct_fetches, fetch_outcomes, parse_responses, parsed
 from wxspark.operators.summary import daily_summary
 from wxspark.plans.jobs import TablePaths, decode_batch, report_rejects
 from wxspark.session import checkpoint_frame
 from wxspark.sinks.files import empty_days, history_exists, read_partitioned_history, upsert_history
 from wxspark.streaming.landing import (
     append_new_fetches,
-    decoded_stream,
     latest_by,
     read_landing_zone,
     run_to_end,
     start_available_now,
+    time_span,
 )
 
 
-def _replace_small_table(df: DataFrame, path: str) -> None:
-    """Replace a small result table as a whole."""
-    df.write.mode("overwrite").parquet(path)
-
-
 # ---------------------------------------------------------------- exactly-once landing
 
 
@@ -89,8 +82,7 @@ def failure_alerts(
     def alert(batch: DataFrame) -> None:
         session = batch.sparkSession
         hour = hour_start(ntz_to_epoch_seconds("requested_at"))
-        first, last = batch.agg(F.min(hour), F.max(hour)).first()
-        span = F.col("hour_start").between(F.lit(first), F.lit(last))
+        span = F.col("hour_start").between(*time_span(batch, hour))
         new = reached(session.read.parquet(bad_path).filter(span))
         if history_exists(session, alerts_path):
             new = new.join(session.read.schema(new.schema).parquet(alerts_path).filter(span), keys, "left_anti")
@@ -103,30 +95,23 @@ def failure_alerts(
 def latest_conditions(
     spark: SparkSession, landing: str, poll_runs: DataFrame, out_path: str, checkpoint: str
 ) -> DataFrame:
-    """Latest parsed reading per site by request order, kept in aggregation state.
+    """Latest parsed reading per site by request order, whatever order responses land in.
 
-    A late-landing older response never replaces a newer one, because the
-    state keeps the maximum by ``(requested_at, fetch_id)``.
+    Each micro-batch appends its own latest reading per site to ``out_path``; the latest of
+    those is the result.  A repeated micro-batch or landing adds rows that change nothing.
     """
-    decoded = decoded_stream(read_landing_zone(spark, landing)).filter(F.col("outcome") == "ok")
-    runs = poll_runs.select("poll_id", "units")
-    rows = decoded.join(runs, "poll_id", "left").select(
-        "site_id",
-        "fetch_id",
-        "requested_at",
-        "dt",
-        "city_name",
-        to_kelvin("temp", "units").alias("temp_kelvin"),
-        "humidity",
-        to_metres_per_second("wind_speed", "units").alias("wind_speed_ms"),
-    )
     cols = ["fetch_id", "requested_at", "dt", "city_name", "temp_kelvin", "humidity", "wind_speed_ms"]
-    latest = latest_by(rows, ["site_id"], F.struct("requested_at", "fetch_id"), cols)
-    writer = latest.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: _replace_small_table(batch, out_path)
-    )
-    run_to_end(start_available_now(writer, checkpoint))
-    return spark.read.parquet(out_path)
+
+    def latest(readings: DataFrame) -> DataFrame:
+        return latest_by(readings, ["site_id"], F.struct("requested_at", "fetch_id"), cols)
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = to_stored_units(parse_responses(batch), poll_runs)
+        rows = rows.withColumnsRenamed({"temp": "temp_kelvin", "wind_speed": "wind_speed_ms"})
+        latest(rows).write.mode("append").parquet(out_path)
+
+    run_to_end(start_available_now(read_landing_zone(spark, landing).writeStream.foreachBatch(append), checkpoint))
+    return latest(spark.read.parquet(out_path))
 
 
 def hourly_window_means(
@@ -139,23 +124,22 @@ def hourly_window_means(
 ) -> DataFrame:
     """Hourly tumbling-window mean temperature (Kelvin) per city by observation time.
 
-    The watermark is on observation time (``dt``): windows close once it passes
-    their end, and closed windows are appended once to the Parquet sink.
-    Repeated landings share ``dt`` and are dropped within the same watermark.
+    A first stream stores every accepted reading once under ``out_path``.  A second one
+    averages them in windows, which close once the newest accepted observation is
+    ``watermark`` past their end; rejected responses never close a window.  Readings of a
+    closed window that land later stay in ``readings`` and leave its mean as published.
     """
-    fields = (
-        decode_fields(read_landing_zone(spark, landing))
-        .filter(F.col("dt").isNotNull())
-        .withColumn("_obs_ts", F.timestamp_seconds("dt"))
-        .withWatermark("_obs_ts", watermark)
-    )
-    decoded = classify(fields.dropDuplicatesWithinWatermark(["fetch_id"])).filter(F.col("outcome") == "ok")
-    runs = poll_runs.select("poll_id", "units")
-    obs = decoded.join(runs, "poll_id", "left").select(
-        "city_name", "_obs_ts", to_kelvin("temp", "units").alias("temp_kelvin")
-    )
+    readings, windows = f"{out_path}/readings", f"{out_path}/windows"
+
+    def accepted(batch: DataFrame) -> DataFrame:
+        rows = to_stored_units(parse_responses(batch), poll_runs)
+        return rows.select("fetch_id", "requested_at", "city_name", "dt", F.col("temp").alias("temp_kelvin"))
+
+    append_new_fetches(spark, landing, readings, f"{checkpoint}/readings", accepted)
+    stored = spark.readStream.schema(spark.read.parquet(readings).schema).parquet(readings)
+    observed = stored.withColumn("observed_at", F.timestamp_seconds("dt")).withWatermark("observed_at", watermark)
     means = (
-        obs.groupBy(F.window("_obs_ts", "1 hour"), "city_name")
+        observed.groupBy(F.window("observed_at", "1 hour"), "city_name")
         .agg(F.avg("temp_kelvin").alias("avg_temp_kelvin"), F.count(F.lit(1)).alias("n_obs"))
         .select(
             "city_name",
@@ -165,9 +149,9 @@ def hourly_window_means(
             "n_obs",
         )
     )
-    writer = means.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    run_to_end(start_available_now(writer, checkpoint))
-    return spark.read.parquet(out_path)
+    writer = means.writeStream.outputMode("append").format("parquet").option("path", windows)
+    run_to_end(start_available_now(writer, f"{checkpoint}/windows"))
+    return spark.read.schema(means.schema).parquet(windows)
 
 
 # ---------------------------------------------------------------- history refresh

@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxspark.functions.time import ntz_to_epoch_micros
-from wxspark.operators.parse import classify, decode_fields, last_duplicate_key_wins
+from wxspark.operators.parse import last_duplicate_key_wins
 from wxspark.schemas import RAW_RESPONSE_SCHEMA
 from wxspark.sinks.files import history_exists
 
@@ -31,15 +30,13 @@ def read_landing_zone(
     return reader.parquet(path)
 
 
-def decoded_stream(landed: DataFrame, copy_window: str = "1 day") -> DataFrame:
-    """Decode a landing stream, dropping repeated landings of a fetch.
+def time_span(rows: DataFrame, time: Column) -> tuple[Column, Column]:
+    """The first and last ``time`` (``TIMESTAMP_NTZ``) of ``rows`` as literals.
 
-    Its state holds the fetch ids of one ``copy_window`` of landing time.  Responses that
-    arrive further behind the newest landing are dropped.
+    They travel as text: Python datetimes would be shifted into the session time zone.
     """
-    landed_at = F.timestamp_micros(ntz_to_epoch_micros("landed_at"))
-    fields = decode_fields(landed).withColumn("_landed_ts", landed_at).withWatermark("_landed_ts", copy_window)
-    return classify(fields.dropDuplicatesWithinWatermark(["fetch_id"]))
+    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
 
 
 def append_new_fetches(
@@ -61,14 +58,12 @@ def append_new_fetches(
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        first, last = batch.agg(F.min("requested_at"), F.max("requested_at")).first()
-        if first is None:
-            return
         rows = distinct_rows(batch)
         session = batch.sparkSession
         if history_exists(session, path):
             known = session.read.schema(rows.schema).parquet(path)
-            known = known.filter(F.col("requested_at").between(F.lit(first), F.lit(last))).select("fetch_id")
+            requested = F.col("requested_at")
+            known = known.filter(requested.between(*time_span(batch, requested))).select("fetch_id")
             rows = rows.join(known, "fetch_id", "left_anti").select(*rows.columns)
         rows.write.mode("append").parquet(path)
         if then:
