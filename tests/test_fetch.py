@@ -6,6 +6,8 @@ from decimal import Decimal
 from tests.conftest import data_dir
 from wxspark.operators import locations as loc_ops
 from wxspark.operators.parse import decode_responses
+from wxspark.plans import jobs
+from wxspark.sinks.files import read_partitioned_history
 from wxspark.sources.http import fetch_responses
 from wxspark.sources.tables import read_table
 
@@ -34,6 +36,24 @@ def test_fetch_lands_each_request_once_without_key(spark, monkeypatch):
     assert outcomes == {1: "ok", 2: "failed", 3: "failed"}
 
 
+def test_polled_celsius_is_stored_as_kelvin(spark):
+    def answer(url, timeout):
+        """Made-up service answer for the test, in the units the address asks for."""
+        temp = 20 if "units=metric" in url else 293.15
+        return 200, f'{{"coord":{{"lon":20,"lat":10}},"weather":[{{}}],"main":{{"temp":{temp}}},"wind":{{}},"clouds":{{}},"sys":{{}},"dt":5}}', None
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = jobs.TablePaths.under(root)
+    locs = spark.createDataFrame([(1, 10.0, 20.0)], "site_id long, lat double, lon double")
+    ids = [
+        jobs.poll_and_store(spark, locs, f"{root}/poll_runs", f"{root}/landing", paths, units, answer)
+        for units in ("metric", "standard")
+    ]
+    stored = read_partitioned_history(spark, paths.history).collect()
+    assert ids == [1, 2] and [round(r.temp, 6) for r in stored] == [293.15]
+    assert spark.read.parquet(f"{root}/poll_runs").count() == 2
+
+
 def _plain(x):
     if x == 0:
         return "0"

@@ -10,14 +10,17 @@ run is recorded as applied only after its responses are stored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxspark.operators.locations import DEFAULT_UNITS, request_urls
 from wxspark.operators.merge import incoming_rows
 from wxspark.operators.parse import decode_responses, failures, parse_responses, parsed, quarantined
-from wxspark.session import checkpoint_frame
 from wxspark.operators.summary import daily_summary
+from wxspark.schemas import POLL_RUN_SCHEMA
+from wxspark.session import checkpoint_frame
 from wxspark.sinks.files import (
     history_exists,
     read_partitioned_history,
@@ -26,6 +29,7 @@ from wxspark.sinks.files import (
     upsert_history,
     write_partitioned_history,
 )
+from wxspark.sources.http import Transport, fetch_responses
 
 
 @dataclass(frozen=True)
@@ -92,6 +96,33 @@ def ingest(spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, paths: Tab
     upsert_history(spark, paths.history, incoming)
 
 
+def poll_and_store(
+    spark: SparkSession,
+    locations: DataFrame,
+    poll_runs_path: str,
+    landing: str,
+    paths: TablePaths,
+    units: str = DEFAULT_UNITS,
+    transport: Transport | None = None,
+) -> int:
+    """Request current conditions for every usable location and merge them into the history.
+
+    The run is appended to the table at ``poll_runs_path``, with its units, before the first
+    request, so no landed response can lack them.  If the job stops after landing,
+    :func:`resume_unapplied_polls` stores what it left.  Its ``finished_at`` stays NULL: when
+    a run ends is for the scheduler to record.  Returns the run's ``poll_id``.
+    """
+    known = history_exists(spark, poll_runs_path)
+    runs = spark.read.schema(POLL_RUN_SCHEMA).parquet(poll_runs_path) if known else None
+    poll_id = ((runs.agg(F.max("poll_id")).first()[0] or 0) if known else 0) + 1
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    run = spark.createDataFrame([(poll_id, now, now, None, units, "schedule")], POLL_RUN_SCHEMA)
+    run.write.mode("append").parquet(poll_runs_path)
+    landed = fetch_responses(spark, request_urls(locations, units=units), poll_id, landing, transport)
+    ingest(spark, landed, run, paths)
+    return poll_id
+
+
 def summarize(spark: SparkSession, paths: TablePaths) -> DataFrame:
     """Rebuild the daily city summary from the stored history, replacing it whole."""
     history = read_partitioned_history(spark, paths.history)
