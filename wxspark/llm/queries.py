@@ -17,6 +17,10 @@ from wxspark.session import scratch_path
 from wxspark.sources.tables import read_table
 
 
+#: The special token between documents.
+END_OF_TEXT = "<|endoftext|>"
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate group and whether it is the one kept."""
     return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -97,5 +101,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document stands in the token shards."""
-    return token_shards.write_shards(read_table(spark, folder, "documents"), scratch_path(spark, "shards"))
+    """Where every piece of every document's token ids stands in the token shards."""
+    ordinary, special = bpe.load_vocabulary(default_tokenizer())
+    ids = scratch_path(spark, "token-ids")
+    bpe.encode(read_table(spark, folder, "documents"), default_tokenizer()).write.parquet(ids, compression="zstd")
+    item_bytes = 2 if max(*ordinary.values(), *special.values()) < 2**16 else 4
+    return token_shards.write_shards(spark.read.parquet(ids), scratch_path(spark, "shards"), special[END_OF_TEXT], item_bytes=item_bytes)

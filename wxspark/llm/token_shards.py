@@ -1,18 +1,19 @@
 """Token sequences in training order, in files that are read front to back.
 
-Documents are laid end to end as one stream of tokens, each followed by an end token, and
-the stream is cut into sequences of ``sequence_tokens``.  A keyed Feistel permutation gives
+Documents are lists of token ids, as :func:`wxspark.llm.bpe.encode` gives them.  They are laid
+end to end as one stream, each followed by an end token, and the stream is cut into sequences of ``sequence_tokens``.  A keyed Feistel permutation gives
 every sequence its slot in the training order: it is a bijection on the next power of
 four, and values beyond the last sequence walk on through it until they fall inside.  Any
 task can therefore compute any slot, and no sort decides the order.
 
 Slots are divided into ranges; one task sorts and writes one range as a shard of fixed
-stride.  Slot s stands in shard ``s // shard_sequences`` at byte
+stride, with every id as a little-endian number of ``item_bytes``.  Slot s stands in shard ``s // shard_sequences`` at byte
 ``(s % shard_sequences) * sequence_tokens * item_bytes``, so training reads files in order
 and resumes at any slot with one seek.  A shard appears under its name only when complete.
 
-Defined cases: null and empty texts are a lone end token; the last sequence is filled up
-with end tokens; an empty table writes nothing; null or repeated ids are kept as they are.
+Defined cases: null and empty lists are a lone end token; null ids and ids too large for
+``item_bytes`` are refused; the last sequence is filled up
+with end tokens; an empty table writes nothing; null or repeated document ids are kept as they are.
 """
 
 from __future__ import annotations
@@ -22,18 +23,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.llm.storage import locate, read_range
-from wxspark.llm.words import mix, text_buffer
+from wxspark.llm.words import mix
 
 SEQUENCE_TOKENS = 2048
-#: Sequences in a shard; 16 MB of byte tokens.
+#: Sequences in a shard; 64 MB of four-byte ids.
 SHARD_SEQUENCES = 8192
-#: Ends a document; a byte that UTF-8 never uses.
-END = b"\xff"
+#: Room for the ids of any vocabulary; two bytes hold those of up to 65,536 tokens.
+ITEM_BYTES = 4
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -55,20 +57,29 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0
     for batch in batches:
-        bounds = text_buffer(batch.column("text"))[1]
-        total += int(bounds[-1] - bounds[0]) + len(batch)
+        total += int(batch.column("n").to_numpy().sum()) + len(batch)
     yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [total]})
 
 
+def _packed(lists: pa.Array, item_bytes: int) -> tuple[memoryview, np.ndarray]:
+    """The ids of all lists end to end as fixed-width numbers, and where each list begins."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    ids = lists.flatten()
+    if ids.null_count or len(ids) and not 0 <= pc.min(ids).as_py() <= pc.max(ids).as_py() < 256**item_bytes:
+        raise ValueError(f"token ids must be numbers that fit into {item_bytes} bytes")
+    return memoryview(ids.to_numpy().astype(f"<u{item_bytes}").tobytes()), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def _cutter(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pieces of documents by the sequence they fall into."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, n_sequences, length, key = shared.value
+        starts, n_sequences, length, key, end_token, item_bytes = shared.value
+        end_item = end_token.to_bytes(item_bytes, "little")
         part = TaskContext.get().partitionId()
         at, end = starts[part]
         for batch in batches:
-            data, bounds = text_buffer(batch.column("text"))
+            raw, bounds = _packed(batch.column("ids"), item_bytes)
             sizes = np.diff(bounds) + 1
             first = at + np.concatenate([[0], np.cumsum(sizes)])
             at = int(first[-1])
@@ -78,10 +89,9 @@ def _cutter(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             sequence = first[doc] // length + number
             low = np.maximum(sequence * length, first[doc])
             high = np.minimum((sequence + 1) * length, first[doc + 1])
-            from_byte, to_byte = bounds[doc] + low - first[doc], bounds[doc] + high - first[doc]
             last = high == first[doc + 1]
-            raw = memoryview(data)
-            tokens = [bytes(raw[i : j - e]) + END * e for i, j, e in zip(from_byte.tolist(), to_byte.tolist(), last.tolist())]
+            from_byte, to_byte = ((bounds[doc] + at_token - first[doc]) * item_bytes for at_token in (low, high - last))
+            tokens = [bytes(raw[i:j]) + end_item * e for i, j, e in zip(from_byte.tolist(), to_byte.tolist(), last.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(doc)), pa.array(low - first[doc]), pa.array(permute(sequence, n_sequences, key)),
@@ -99,33 +109,34 @@ def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:08d}.bin"
 
 
-def _writer(folder: str, length: int, shard_sequences: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _writer(folder: str, length: int, shard_sequences: int, end_item: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Writes sorted pieces to their shards and passes on where each went."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(folder)
         system.create_dir(root, recursive=True)
+        item_bytes = len(end_item)
         shard, sink, written, name = -1, None, 0, ""
 
         def close() -> None:
             if sink is not None:
-                sink.write(END * (-written % length))
+                sink.write(end_item * (-(written // item_bytes) % length))
                 sink.close()
                 system.move(name, shard_path(root, shard))
 
         for batch in batches:
             slots = batch.column("slot").to_numpy()
-            offsets = slots % shard_sequences * length + batch.column("position").to_numpy()
+            offsets = (slots % shard_sequences * length + batch.column("position").to_numpy()) * item_bytes
             for own, offset, tokens in zip((slots // shard_sequences).tolist(), offsets.tolist(), batch.column("tokens")):
                 if own != shard:
                     close()
                     shard, written = own, 0
                     name = f"{shard_path(root, shard)}.{uuid.uuid4().hex}"
                     sink = system.open_output_stream(name, compression=None)
-                sink.write(END * (offset - written))
+                sink.write(end_item * ((offset - written) // item_bytes))
                 sink.write(tokens.as_buffer())
                 written = offset + len(tokens.as_buffer())
-            n_tokens = pa.array([len(x.as_buffer()) for x in batch.column("tokens")], pa.int64())
+            n_tokens = pa.array([len(x.as_buffer()) // item_bytes for x in batch.column("tokens")], pa.int64())
             columns = [batch.column(c) for c in ("doc_id", "doc_token", "slot", "position")]
             yield pa.RecordBatch.from_arrays(
                 [*columns, n_tokens, pa.array(slots // shard_sequences), pa.array(offsets)],
@@ -137,39 +148,41 @@ def _writer(folder: str, length: int, shard_sequences: int) -> Callable[[Iterato
 
 
 def write_shards(
-    docs: DataFrame, folder: str, key: int = 0, sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
+    docs: DataFrame, folder: str, end_token: int, key: int = 0,
+    sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, item_bytes: int = ITEM_BYTES,
 ) -> DataFrame:
-    """Write the UTF-8 bytes of ``docs`` (``doc_id``, ``text``) as token shards under ``folder``.
+    """Write the token ids of ``docs`` (``doc_id``, ``ids``) as shards under ``folder``.
 
     Returns where every piece of a document went: ``doc_id``, ``doc_token`` (its first
     token's place in the document), ``slot``, ``position`` in the sequence, ``n_tokens``, ``shard`` and
-    ``shard_offset``.  Shards are written when the result is computed.  ``docs`` must be a stored
+    ``shard_offset`` in bytes.  Shards are written when the result is computed.  ``docs`` must be a stored
     table, as it is read twice and both reads must see the same order.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    sizes = sorted(map(tuple, docs.mapInArrow(_sizes, "part bigint, n bigint").collect()))
+    docs = docs.select("doc_id", "ids")
+    n_ids = docs.select(F.greatest(F.size("ids"), F.lit(0)).alias("n"))
+    sizes = sorted(map(tuple, n_ids.mapInArrow(_sizes, "part bigint, n bigint").collect()))
     starts, total = {}, 0
     for part, n in sizes:
         starts[part] = (total, total + n)
         total += n
     n_sequences = max(1, -(-total // sequence_tokens))
-    shared = spark.sparkContext.broadcast((starts, n_sequences, sequence_tokens, key))
+    shared = spark.sparkContext.broadcast((starts, n_sequences, sequence_tokens, key, end_token, item_bytes))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     place = f"doc_id {id_type}, doc_token bigint, slot bigint, position bigint"
     pieces = docs.mapInArrow(_cutter(shared), f"{place}, tokens binary")
     n_shards = -(-n_sequences // shard_sequences)
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
     ordered = pieces.repartitionById(n_shards, shard).sortWithinPartitions("slot", "position")
-    return ordered.mapInArrow(
-        _writer(folder, sequence_tokens, shard_sequences), f"{place}, n_tokens bigint, shard bigint, shard_offset bigint"
-    )
+    write = _writer(folder, sequence_tokens, shard_sequences, end_token.to_bytes(item_bytes, "little"))
+    return ordered.mapInArrow(write, f"{place}, n_tokens bigint, shard bigint, shard_offset bigint")
 
 
 def read_sequences(
-    folder: str, first_slot: int, n_slots: int, sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
+    folder: str, first_slot: int, n_slots: int,
+    sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, item_bytes: int = ITEM_BYTES,
 ) -> Iterator[np.ndarray]:
     """The sequences from ``first_slot`` on, in training order."""
     for slot in range(first_slot, first_slot + n_slots):
-        offset = slot % shard_sequences * sequence_tokens
-        yield np.frombuffer(read_range(shard_path(folder, slot // shard_sequences), offset, sequence_tokens), np.uint8)
+        size = sequence_tokens * item_bytes
+        yield np.frombuffer(read_range(shard_path(folder, slot // shard_sequences), slot % shard_sequences * size, size), f"<u{item_bytes}")
