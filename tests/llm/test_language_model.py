@@ -5,23 +5,26 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
+from tokenizers import Tokenizer
 
 from wxspark.llm import id_filter
 from wxspark.llm.language_model import discounts, score
-from wxspark.llm.queries import text_quality
+from wxspark.llm.queries import default_tokenizer, held_out, text_quality
 from wxspark.sources.tables import read_table
 
+TOKENIZER = Tokenizer.from_file(default_tokenizer())
+
 
 def model(texts, cuts):
-    """Interpolated Kneser-Ney over bytes, by the textbook; ``cuts`` are the discounts by order."""
+    """Interpolated Kneser-Ney over tokens, by the textbook; ``cuts`` are the discounts by order."""
     raw = Counter(g for t in texts for g in grams(t))
     orders = [raw]
-    for size in (3, 2, 1):
+    for size in (2, 1):
         orders.insert(0, Counter(g[-size:] for g in orders[0]))
 
     def p(gram):
         if not gram:
-            return 1 / 256
+            return 1 / TOKENIZER.get_vocab_size()
         seen = orders[len(gram) - 1]
         followers = [n for g, n in seen.items() if g[:-1] == gram[:-1]]
         if not followers:
@@ -33,8 +36,8 @@ def model(texts, cuts):
 
 
 def grams(text):
-    padded = b"\0\0\0" + text.encode()
-    return [padded[i : i + 4] for i in range(len(padded) - 3)]
+    padded = (None, None, *TOKENIZER.encode(text, add_special_tokens=False).ids)
+    return [padded[i : i + 3] for i in range(len(padded) - 2)]
 
 
 def test_perplexity_matches_the_textbook(spark, tmp_path, monkeypatch):
@@ -44,7 +47,7 @@ def test_perplexity_matches_the_textbook(spark, tmp_path, monkeypatch):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, perplexity double").write.parquet(str(tmp_path / "d"))
     docs = spark.read.parquet(str(tmp_path / "d"))
     trusted = spark.createDataFrame([(0,), (1,), (2,), (2,)], "doc_id long")
-    got = {r.doc_id: r for r in score(docs, trusted).collect()}
+    got = {r.doc_id: r for r in score(docs, trusted, default_tokenizer()).collect()}
     _, orders = model(texts[:3], None)
     cuts = [discounts(spark.createDataFrame([(n,) for n in seen.values()], "n long")) for seen in orders]
     p, _ = model(texts[:3], cuts)
@@ -65,8 +68,19 @@ def test_poor_documents_score_worse(spark):
     assert kept[1] >= 0.97 and kept[0] <= 0.6
 
 
+def test_words_in_senseless_order_do_not_pass(spark):
+    folder = data_dir("sf0.1")
+    good = read_table(spark, folder, "labels").filter("quality = 1")
+    docs = read_table(spark, folder, "documents").join(good, "doc_id", "left_semi").select("doc_id", "text", "lang")
+    # Made up for the test: held-out documents with their words shuffled.
+    mixed = docs.filter(held_out()).select(-F.col("doc_id") - 1, F.array_join(F.shuffle(F.split("text", r"\s+"), 5), " "), "lang")
+    rows = score(docs.union(mixed), good.filter(~held_out()), default_tokenizer(), good.filter(held_out()))
+    kept = dict(rows.groupBy(F.col("doc_id") < 0).agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[False] >= 0.97 and kept[True] <= 0.5
+
+
 def test_without_documents_or_trust(spark):
     docs = spark.createDataFrame([(1, "a", "x")], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long")
-    assert [r.kept for r in score(docs, none).collect()] == [True]
-    assert score(docs.limit(0), none).count() == 0
+    assert [r.kept for r in score(docs, none, default_tokenizer()).collect()] == [True]
+    assert score(docs.limit(0), none, default_tokenizer()).count() == 0

@@ -16,7 +16,7 @@ need no copy.  Special tokens written out in a text become their own ids, as tha
 
 Defined cases: null and empty texts have no ids and decode to empty texts; ids that are
 not valid UTF-8 together decode with replacement characters; null or repeated ``doc_id``
-values pass through; other columns are ignored.
+values pass through; other columns are ignored unless they are to be kept.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ class ChunkEncoder:
             yield np.concatenate(ids) if ids else np.zeros(0, np.int32)
 
 
-def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoder(shared, keep: tuple[str, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(*shared.value)
         for batch in batches:
@@ -127,16 +127,17 @@ def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 ids = list(encoder.encode_group(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]))
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, j - i), lists], ["doc_id", "ids"])
+                kept = [batch.column(c).slice(i, j - i) for c in ("doc_id", *keep)]
+                yield pa.RecordBatch.from_arrays([*kept, lists], ["doc_id", *keep, "ids"])
 
     return encode_batches
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (``array<int>``) of every row of ``docs`` (``doc_id``, ``text``)."""
+def encode(docs: DataFrame, tokenizer_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``ids`` (``array<int>``) of every row of ``docs`` (``doc_id``, ``text``)."""
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_encoder(shared), f"doc_id {id_type}, ids array<int>")
+    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *keep))
+    return docs.select("doc_id", *keep, "text").mapInArrow(_encoder(shared, keep), f"{schema}, ids array<int>")
 
 
 def _decoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -1,20 +1,23 @@
 """Text quality as perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over UTF-8 bytes: four bytes are an
-n-gram, so it needs no vocabulary and covers all languages of the corpus at once.  Counts of trusted
-text, continuation counts, context totals and discounts are tables, sharded by n-gram.
+The model is an interpolated modified Kneser-Ney model over the tokens of a byte-level BPE
+tokenizer: three tokens are an n-gram, so it knows which words follow each other, and no text of
+any language is outside its vocabulary.  Counts of trusted text, continuation counts, context
+totals and discounts are tables, sharded by n-gram; they grow with the trusted text.
 
-Documents are scored in blocks of about ``BLOCK_BYTES``.  The distinct n-grams of a block are far
-fewer than its bytes; they are joined with the counts, order by order, and their
+Texts are encoded once.  Documents are scored in blocks of about ``BLOCK_TOKENS``.  The distinct
+n-grams of a block are fewer than its tokens; they are joined with the counts, order by order, and their
 probabilities return to the block as one sorted list.  So nothing the size of the model
-is ever held in one place, and texts travel once, compressed.
+is ever held in one place, and token ids travel once, compressed.
 
-A document passes when its perplexity is at most the ``quantile`` of trusted documents in
-its language; a language without trusted documents is judged by those of all languages.
+Perplexities are per byte of text, so they do not depend on how many tokens a text is cut into.
+A document passes when its perplexity is at most the ``quantile`` of good documents in its
+language; a language without good documents is judged by those of all languages.  The good
+documents should not be those that the model learned from: it knows their word sequences, and
+would hold every other text to them.
 
 Defined cases: null and empty texts have no perplexity and do not pass; a null language is a
 language of its own; without trusted text every n-gram is equally likely and every text passes.
-``docs`` must be a stored table, since it is read more than once.
 """
 
 from __future__ import annotations
@@ -28,44 +31,52 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxspark.llm import bpe
 from wxspark.llm.id_filter import rows_with_ids
-from wxspark.llm.words import groups, text_buffer
+from wxspark.llm.words import groups, list_buffer
 from wxspark.session import checkpoint_frame, scratch_path
 
-ORDER = 4
-BLOCK_BYTES = 16 << 20
+ORDER = 3
+#: Bits of a token in an n-gram; three tokens fit into a positive ``bigint``.
+TOKEN_BITS = 21
+BLOCK_TOKENS = 4 << 20
 QUANTILE = 0.99
 
 
-def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each byte; zero bytes stand before the start of a text."""
-    padded = np.zeros(len(data) + (ORDER - 1) * (len(bounds) - 1), np.uint32)
-    at = np.arange(len(data)) + np.repeat(np.arange(1, len(bounds)), np.diff(bounds)) * (ORDER - 1)
-    padded[at] = data
-    out = np.zeros(len(data), np.uint32)
+def _last(size: int) -> Column:
+    """The last ``size`` tokens of each n-gram."""
+    return F.col("gram").bitwiseAND(F.lit(2 ** (TOKEN_BITS * size) - 1))
+
+
+def _grams(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each token, ids counted from one; zeros stand before the start of a text."""
+    padded = np.zeros(len(ids) + (ORDER - 1) * (len(bounds) - 1), np.int64)
+    at = np.arange(len(ids)) + np.repeat(np.arange(1, len(bounds)), np.diff(bounds)) * (ORDER - 1)
+    padded[at] = ids + 1
+    out = np.zeros(len(ids), np.int64)
     for back in range(ORDER - 1, -1, -1):
-        out = out << np.uint32(8) | padded[at - back]
+        out = out << TOKEN_BITS | padded[at - back]
     return out
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, bounds = text_buffer(batch.column("text"))
+        ids, bounds = list_buffer(batch.column("ids"))
         for i, j in groups(bounds, 4 << 20):
-            names, counts = np.unique(_grams(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(counts)], ["gram", "n"])
+            names, counts = np.unique(_grams(ids[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], ["gram", "n"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
-    """Runs of rows with about ``BLOCK_BYTES`` of text, named by a hash of their contents."""
+    """Runs of rows with about ``BLOCK_TOKENS``, named by a hash of their contents."""
     held, size, name = [], 0, xxhash.xxh3_64()
     for batch in batches:
-        data, bounds = text_buffer(batch.column("text"))
+        ids, bounds = list_buffer(batch.column("ids"))
         for i, j in groups(bounds, 1 << 20):
             held.append(batch.slice(i, j - i))
-            name.update(data[bounds[i] : bounds[j]].tobytes())
+            name.update(ids[bounds[i] : bounds[j]].tobytes())
             size += int(bounds[j] - bounds[i])
-            if size >= BLOCK_BYTES:
+            if size >= BLOCK_TOKENS:
                 yield name.intdigest() - 2**63, held
                 held, size, name = [], 0, xxhash.xxh3_64()
     if held:
@@ -74,11 +85,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Re
 
 def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name, held in _blocks(batches):
-        found = np.zeros(0, np.uint32)
-        for part in held:
-            data, bounds = text_buffer(part.column("text"))
-            found = np.union1d(found, _grams(data[bounds[0] : bounds[-1]], bounds - bounds[0]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), name)), pa.array(found.astype(np.int64))], ["block", "gram"])
+        found = np.unique(np.concatenate([_grams(*list_buffer(part.column("ids"))) for part in held]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), name)), pa.array(found)], ["block", "gram"])
 
 
 def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,22 +100,21 @@ def _packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mean log probability of each text's bytes, from its block's n-gram table."""
+    """Perplexity of each text, from its block's n-gram table."""
     for batch in batches:
         for packed, grams, log_p in zip(*(batch.column(c) for c in ("packed", "grams", "log_p"))):
             names, logs = (np.zeros(0) if x.values is None else x.values.to_numpy() for x in (grams, log_p))
             order = np.argsort(names)
-            names, logs = names[order].astype(np.uint32), logs[order]
+            names, logs = names[order], logs[order]
             for part in pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(packed.as_py())):
-                data, bounds = text_buffer(part.column("text"))
-                sums = np.zeros(bounds[-1] - bounds[0] + 1)
-                if len(sums) > 1:
-                    found = np.searchsorted(names, _grams(data[bounds[0] : bounds[-1]], bounds - bounds[0]))
-                    np.cumsum(logs[found], out=sums[1:])
-                sizes, at = np.diff(bounds), bounds - bounds[0]
+                ids, bounds = list_buffer(part.column("ids"))
+                sums = np.zeros(len(ids) + 1)
+                if len(ids):
+                    np.cumsum(logs[np.searchsorted(names, _grams(ids, bounds))], out=sums[1:])
+                sizes = part.column("n_bytes").to_numpy()
                 with np.errstate(invalid="ignore"):
-                    mean = (sums[at[1:]] - sums[at[:-1]]) / sizes
-                columns = [part.column("doc_id"), part.column("lang"), pa.array(sizes.astype(np.int64)), pa.array(np.exp(-mean), mask=sizes == 0)]
+                    mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / sizes
+                columns = [part.column("doc_id"), part.column("lang"), part.column("n_bytes"), pa.array(np.exp(-mean), mask=sizes == 0)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "n_bytes", "perplexity"])
 
 
@@ -121,16 +128,15 @@ def discounts(counts: DataFrame) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.1), i - 0.1) for i, d in enumerate(found, 1))
 
 
-def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``gram``, ``p``: the chance of the last byte of each ``wanted`` n-gram after the others.
+def probabilities(counts: DataFrame, wanted: DataFrame, n_tokens: int) -> DataFrame:
+    """``gram``, ``p``: the chance of the last token of each ``wanted`` n-gram after the others.
 
-    ``counts`` has ``gram`` and ``n`` of the training text.
+    ``counts`` has ``gram`` and ``n`` of the training text; the vocabulary has ``n_tokens``.
     """
     orders = [counts]
     for size in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit(2 ** (8 * size) - 1))
-        orders.insert(0, checkpoint_frame(orders[0].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n"))))
-    context = F.shiftright("gram", 8).alias("context")
+        orders.insert(0, checkpoint_frame(orders[0].groupBy(_last(size).alias("gram")).agg(F.count("*").alias("n"))))
+    context = F.shiftright("gram", TOKEN_BITS).alias("context")
     result = None
     for size, seen in enumerate(orders, 1):
         one, two, more = discounts(seen)
@@ -138,12 +144,11 @@ def probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
             F.sum("n").alias("total"),
             (one * F.count_if(F.expr("n = 1")) + two * F.count_if(F.expr("n = 2")) + more * F.count_if(F.expr("n > 2"))).alias("freed"),
         )
-        grams = wanted.select(F.col("gram").bitwiseAND(F.lit(2 ** (8 * size) - 1)).alias("gram")).distinct()
+        grams = wanted.select(_last(size).alias("gram")).distinct()
         rows = grams.select("gram", context).join(totals, "context", "left").join(seen, "gram", "left")
-        lower: Column = F.lit(1 / 256)
+        lower: Column = F.lit(1 / n_tokens)
         if result is not None:
-            shorter = F.col("gram").bitwiseAND(F.lit(2 ** (8 * size - 8) - 1))
-            rows = rows.withColumn("shorter", shorter).join(result.toDF("shorter", "lower"), "shorter")
+            rows = rows.withColumn("shorter", _last(size - 1)).join(result.toDF("shorter", "lower"), "shorter")
             lower = F.col("lower")
         cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         own = F.coalesce((F.col("n") - cut + F.col("freed") * lower) / F.col("total"), F.col("freed") * lower / F.col("total"), lower)
@@ -155,7 +160,7 @@ def _trusted_counts(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     """N-gram counts of the ``trusted`` texts alone.
 
     The scan lets a few other texts pass; they are found by their ids and counted out again, so
-    only their texts are shuffled.
+    only their tokens are shuffled.
     """
     others = checkpoint_frame(rows_with_ids(texts.select("doc_id"), trusted).join(trusted, "doc_id", "left_anti"))
     few = rows_with_ids(texts, others).join(others.distinct(), "doc_id", "left_semi")
@@ -164,18 +169,22 @@ def _trusted_counts(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     return both.groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
-def score(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
+def score(docs: DataFrame, trusted: DataFrame, tokenizer_file: str, good: DataFrame | None = None, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id``, ``lang``, ``n_bytes``, ``perplexity``, ``threshold`` and ``kept`` of every document.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted`` has the ``doc_id`` of texts to learn from.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``; ``trusted`` has the ``doc_id`` of texts to learn from,
+    ``good`` that of the texts which set the threshold; by default they are the trusted ones.
     """
-    docs, trusted = docs.select("doc_id", "text", "lang"), trusted.select("doc_id").distinct()
-    counts = _trusted_counts(docs.select("doc_id", "text"), trusted)
-    spark = docs.sparkSession
+    spark, encoded = docs.sparkSession, scratch_path(docs.sparkSession, "token-ids")
+    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
+    bpe.encode(sized, tokenizer_file, keep=("lang", "n_bytes")).write.parquet(encoded, compression="zstd")
+    docs, trusted = spark.read.parquet(encoded), trusted.select("doc_id").distinct()
+    good = trusted if good is None else good.select("doc_id").distinct()
+    counts = _trusted_counts(docs.select("doc_id", "ids"), trusted)
     stored = scratch_path(spark, "block-grams")
     docs.mapInArrow(_block_grams, "block bigint, gram bigint").write.parquet(stored, compression="zstd")
     grams = spark.read.parquet(stored)
-    chances = probabilities(checkpoint_frame(counts), grams)
+    chances = probabilities(checkpoint_frame(counts), grams, sum(map(len, bpe.load_vocabulary(tokenizer_file))))
     # Two lists take half the bytes of one list of pairs; one aggregate fills both in the same order.
     tables = grams.join(chances.select("gram", F.log("p").alias("log_p")), "gram").groupBy("block")
     tables = tables.agg(F.collect_list("gram").alias("grams"), F.collect_list("log_p").alias("log_p"))
@@ -185,7 +194,7 @@ def score(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> Da
         blocks.select("packed", "grams", "log_p").mapInArrow(_score, f"doc_id {id_type}, lang string, n_bytes bigint, perplexity double")
     )
     bound = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
-    known = scored.join(trusted, "doc_id", "left_semi")
+    known = scored.join(good, "doc_id", "left_semi")
     overall = known.agg(bound).first()[0]
     by_language = known.groupBy(F.col("lang").alias("of_lang")).agg(bound)
     limit = F.coalesce("threshold", F.lit(overall), F.lit(float("inf")))

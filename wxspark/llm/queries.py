@@ -84,8 +84,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the well-rated ones, and whether it passes."""
-    trusted = read_table(spark, folder, "labels").filter("quality = 1")
-    return language_model.score(read_table(spark, folder, "documents"), trusted)
+    good = read_table(spark, folder, "labels").filter("quality = 1")
+    docs = read_table(spark, folder, "documents")
+    return language_model.score(docs, good.filter(~held_out()), default_tokenizer(), good.filter(held_out()))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes handled at a time; keeps the numpy temporaries of a task in cache and its memory flat.
 GROUP_BYTES = 1 << 19
@@ -71,6 +72,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), bounds
 
 
+def list_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a list column and the ``len + 1`` offsets of its lists; null is empty."""
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def groups(bounds: np.ndarray, size: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``size`` bytes together; a longer text stands alone."""
     i, n = 0, len(bounds) - 1
