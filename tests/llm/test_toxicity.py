@@ -56,3 +56,11 @@ def test_few_or_no_labels(spark):
 
 def test_swap_stays_within_kind():
     assert toxicity.swap_identities("Women and jews, womenfolk") == "men and hindus, womenfolk"
+
+
+def test_groups_are_swapped_in_every_language():
+    assert toxicity.swap_identities("Die Juden und Frauen, Chriſten") == "Die buddhisten und männer, muslime"
+    assert toxicity.swap_identities("les étrangers et les femmes") == "les autochtones et les hommes"
+    assert toxicity.swap_identities("los judíos y las mujeres") == "los hindúes y las hombres"
+    terms = [term for row in toxicity.IDENTITY_TERMS for term in row]
+    assert len(terms) == len(set(terms))

@@ -35,7 +35,8 @@ THRESHOLD = 0.3
 PREFIX_BYTES = (4, 5, 6)
 WORD_BYTES = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
-#: Names of groups of people; each is swapped for the next in its row.
+#: Names of groups of people; each is swapped for the next in its row.  A row keeps to one language
+#: and one grammatical form, and no term stands in two rows.
 IDENTITY_TERMS = [
     ["women", "men"],
     ["woman", "man"],
@@ -46,14 +47,51 @@ IDENTITY_TERMS = [
     ["black", "white", "asian", "hispanic", "arab"],
     ["immigrants", "refugees", "foreigners", "natives"],
     ["disabled", "deaf", "blind", "elderly", "young"],
+    # German
+    ["frauen", "männer"],
+    ["frau", "mann"],
+    ["mädchen", "jungen"],
+    ["christen", "muslime", "juden", "buddhisten", "atheisten"],
+    ["christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"],
+    ["christlichen", "muslimischen", "jüdischen", "hinduistischen", "buddhistischen", "atheistischen"],
+    ["schwule", "lesben", "bisexuelle", "heterosexuelle"],
+    ["schwul", "lesbisch", "bisexuell", "heterosexuell"],
+    ["schwarze", "weiße", "asiatische", "arabische"],
+    ["schwarzen", "weißen", "asiatischen", "arabischen"],
+    ["einwanderer", "flüchtlinge", "ausländer", "einheimische"],
+    ["behinderte", "gehörlose", "blinde", "alte", "junge"],
+    # French
+    ["femmes", "hommes"],
+    ["femme", "homme"],
+    ["filles", "garçons"],
+    ["chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"],
+    ["chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"],
+    ["chrétienne", "musulmane", "juive", "hindoue"],
+    ["homosexuels", "lesbiennes", "bisexuels", "transgenres", "hétérosexuels"],
+    ["noirs", "blancs", "asiatiques", "arabes"],
+    ["noires", "blanches"],
+    ["immigrés", "réfugiés", "étrangers", "autochtones"],
+    ["handicapés", "sourds", "aveugles", "âgés", "jeunes"],
+    # Spanish
+    ["mujeres", "hombres"],
+    ["mujer", "hombre"],
+    ["niñas", "niños"],
+    ["cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"],
+    ["cristiano", "musulmán", "judío", "hindú", "budista", "ateo"],
+    ["cristiana", "musulmana", "judía", "atea"],
+    ["homosexuales", "lesbianas", "bisexuales", "heterosexuales"],
+    ["negros", "blancos", "asiáticos", "árabes"],
+    ["negras", "blancas", "asiáticas"],
+    ["inmigrantes", "refugiados", "extranjeros", "nativos"],
+    ["discapacitados", "sordos", "ciegos", "ancianos", "jóvenes"],
 ]
 _SWAPS = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
-_MENTION = re.compile(rf"\b({'|'.join(_SWAPS)})\b", re.IGNORECASE)
+_WORD = re.compile(r"\w+")
 
 
 def swap_identities(text: str) -> str:
     """``text`` with every group of people replaced by another of its kind."""
-    return _MENTION.sub(lambda m: _SWAPS[m[0].lower()], text)
+    return _WORD.sub(lambda m: _SWAPS.get(m[0].lower().replace("ſ", "s"), m[0]), text)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
