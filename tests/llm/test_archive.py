@@ -8,6 +8,7 @@ import random
 from pyarrow import fs
 
 from wxspark.llm import archive
+from wxspark.llm.queries import archived_pages
 from wxspark.llm.storage import locate
 from wxspark.session import scratch_path
 
@@ -51,6 +52,16 @@ def test_records_come_back_through_the_index(spark, monkeypatch):
     assert sorted(r.page_id for r in archive.look_up(directory, urls).collect()) == want
 
 
+def test_all_pages_are_found_by_their_urls(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(archive, "read_archive", None)
+    pages = invented_pages()
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = archived_pages(spark, str(tmp_path)).collect()
+    want = {p: x[1:] for p, x in expected(pages).items()}
+    assert len(rows) == len(pages)
+    assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows} == want
+
+
 def test_files_are_plain_gzip(spark):
     pages = spark.createDataFrame([(1, "http://a.example/", "one"), (2, "http://b.example/", "two")], "page_id int, url string, html string")
     folder = scratch_path(spark, "archive")

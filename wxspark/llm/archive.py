@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -187,7 +188,10 @@ def read_archive(directory: DataFrame) -> DataFrame:
 
 
 def look_up(directory: DataFrame, urls: DataFrame) -> DataFrame:
-    """The records of the distinct ``urls`` (column ``url``), by binary search of the directory."""
+    """The records of the distinct ``urls`` (column ``url``), by binary search of the directory.
+
+    URLs are grouped by the index blocks that may list them, so each block is read once.
+    """
     wanted = urls.select("url").distinct()
     if directory.count() > MAX_BROADCAST_BLOCKS:
         return read_archive(directory).join(wanted, "url", "left_semi")
@@ -197,11 +201,22 @@ def look_up(directory: DataFrame, urls: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_keys = [b[1] for b in shared.value]
         for batch in batches:
+            found = []
             for url in batch.column("url").to_pylist():
                 key = url_key(url)
                 at = bisect_left(last_keys, key)
                 while at < len(last_keys) and shared.value[at][0] <= key:
-                    yield from _records([x for x in _block_lines(*shared.value[at][2:5]) if x[0] == key])
+                    found.append((at, url))
                     at += 1
+            numbers, names = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(names, pa.string())], ["block", "url"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, names in zip(batch.column("block").to_pylist(), batch.column("urls")):
+                keys = set(map(url_key, names.as_py()))
+                for records in _records([x for x in _block_lines(*shared.value[block][2:5]) if x[0] in keys]):
+                    yield records.filter(pc.is_in(records.column("url"), names.values))
 
-    return wanted.mapInArrow(find, RECORDS).join(wanted, "url", "left_semi")
+    by_block = wanted.filter("url is not null").mapInArrow(find, "block bigint, url string").groupBy("block")
+    return by_block.agg(F.collect_list("url").alias("urls")).mapInArrow(read, RECORDS)

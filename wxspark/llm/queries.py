@@ -96,9 +96,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """What an archive of all pages holds of each, read back through its index."""
-    directory = archive.write_archive(read_table(spark, folder, "pages"), scratch_path(spark, "archive"))
-    return archive.read_archive(directory).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """What an archive of all pages holds of each, looked up by URL; pages without one are stored under an empty URL."""
+    pages = read_table(spark, folder, "pages")
+    directory = archive.write_archive(pages, scratch_path(spark, "archive"))
+    urls = pages.select(F.coalesce("url", F.lit("")).alias("url"))
+    return archive.look_up(directory, urls).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
