@@ -2,8 +2,9 @@
 
 Each module holds one operator over plain DataFrames: ``toxicity``,
 ``line_dedup``, ``near_dedup``, ``decontamination``, ``bpe``, ``chat``,
-``archive``, ``neighbours``, ``language_model`` and ``token_shards``.  Helpers
-they share are ``words`` (vectorised word splitting and hashing), ``components``
-(connected components) and ``storage`` (files in shared folders).  ``queries``
-applies the operators to a folder of tables.
+``archive``, ``neighbours``, ``language_model``, ``token_shards``, ``simhash``,
+``whitening`` and ``manifest``.  Helpers they share are ``words`` (vectorised word
+splitting and hashing), ``components`` (connected components), ``hot_keys`` (joins
+with large groups) and ``storage`` (files in shared folders).  ``queries`` applies
+the operators to a folder of tables.
 """

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxspark.llm import archive, bpe, decontamination, language_model, near_dedup, neighbours, token_shards, toxicity
+from wxspark.llm import (
+    archive, bpe, decontamination, language_model, near_dedup, neighbours, simhash, token_shards, toxicity, whitening,
+)
 from wxspark.llm.line_dedup import LineIndex
 from wxspark.session import scratch_path
 from wxspark.sources.tables import read_table
@@ -110,3 +112,15 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     bpe.encode(read_table(spark, folder, "documents"), default_tokenizer()).write.parquet(ids, compression="zstd")
     item_bytes = 2 if max(*ordinary.values(), *special.values()) < 2**16 else 4
     return token_shards.write_shards(spark.read.parquet(ids), scratch_path(spark, "shards"), special[END_OF_TEXT], item_bytes=item_bytes)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near fingerprints."""
+    return simhash.simhash_groups(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete vector on the leading whitened components of all distinct ones."""
+    gridded = whitening.on_grid(read_table(spark, folder, "embeddings"))
+    whitened = whitening.fit(gridded).apply(gridded)
+    return whitened.withColumn("deviation", F.col("deviation").cast("bigint"))
