@@ -32,3 +32,14 @@ def test_decoding_never_shuffles_bodies_after_parsing(spark):
     plan = _plan(catalog.parse_responses(spark, data_dir("sf0.1")))
     # The only exchange that may carry bodies is the optional spread of a small scan.
     assert plan.count("hashpartitioning(fetch_id") == 1
+
+
+def test_decoding_compiles(spark):
+    """Generated code that is too large would run many times slower, without an error."""
+    before = spark.conf.get("spark.sql.codegen.fallback")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert catalog.parse_responses(spark, data_dir("sf0.001")).count() > 0
+        assert len(catalog.parse_responses(spark, data_dir("sf0.001")).collect()) > 0
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", before)

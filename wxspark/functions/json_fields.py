@@ -15,6 +15,7 @@ Text fields take JSON strings only.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,7 +117,8 @@ def with_document(rows: DataFrame, name: str) -> DataFrame:
     """
     elements = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARK}"]')))
     starts = F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{")
-    single = F.try_variant_get("_elements", "$[1]", "string") == _END_MARK
+    more = F.try_variant_get("_elements", "$[2]", "variant").isNotNull()
+    single = (F.try_variant_get("_elements", "$[1]", "string") == _END_MARK) & ~more
     others = [c for c in rows.columns if c != "body"]
     parsed = rows.select(*others, F.when(starts, elements).alias("_elements"))
     return parsed.select(*others, F.when(single, F.try_variant_get("_elements", "$[0]", "variant")).alias(name))
@@ -132,12 +134,6 @@ def is_object(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "map<string,variant>").isNotNull()
 
 
-def _is_numeric_kind(kind: Column) -> Column:
-    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
-        "DECIMAL"
-    )
-
-
 def kind_of(n: Column) -> Column:
     """Type name of a sub-document: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``,
     ``DOUBLE``, ``BOOLEAN``, ``OBJECT<..>``, ``ARRAY<..>``, ``VOID`` for JSON null,
@@ -145,33 +141,53 @@ def kind_of(n: Column) -> Column:
     return F.schema_of_variant(n)
 
 
-def typed_value(n: Column, kind: Column, field: Field) -> tuple[Column, Column]:
-    """``(value, bad)`` for one field, given its sub-document and its kind.
+def _keys(path: str) -> list[str]:
+    """The steps of a field's path: object keys, and ``[0]`` for the first element of an array."""
+    return re.findall(r"\[0\]|\w+", path)
+
+
+def _document_type(fields: list[tuple[list[str], str]]) -> str:
+    """Type of a document that holds the given paths, each with a type of its own."""
+    if not fields[0][0]:
+        return fields[0][1]
+    inner: dict[str, list] = {}
+    for (first, *rest), leaf in fields:
+        inner.setdefault(first, []).append((rest, leaf))
+    if "[0]" in inner:
+        return f"array<{_document_type(inner['[0]'])}>"
+    return "struct<" + ", ".join(f"`{key}`: {_document_type(below)}" for key, below in inner.items()) + ">"
+
+
+def read_fields(doc: Column, leaf: str, fields: list[Field]) -> Column:
+    """All ``fields`` of a document read as type ``leaf`` in one pass, NULL where that fails."""
+    return F.try_variant_get(doc, "$", _document_type([(_keys(f.path), leaf) for f in fields]))
+
+
+def field_in(read: Column, field: Field) -> Column:
+    """One field in the result of :func:`read_fields`."""
+    for key in _keys(field.path):
+        read = F.get(read, 0) if key == "[0]" else read.getField(key)
+    return read
+
+
+def typed_value(field: Field, found: Column, text: Column, number: Column) -> tuple[Column, Column]:
+    """``(value, bad)`` for one field.
 
-    ``value`` applies the absent-key default, NULL for explicit nulls and for
-    values that cannot take the type; ``bad`` flags a present, non-null value
+    ``found`` is its sub-document, ``text`` the same as a string and ``number`` as a number
+    (exact for integer fields).  ``value`` applies the absent-key default, NULL for explicit
+    nulls and for values that cannot take the type; ``bad`` flags a present, non-null value
     that cannot take the field's type.
     """
-    absent = kind.isNull()
-    is_null = kind == "VOID"
     if field.type == "string":
-        fits = kind == "STRING"
-        typed = F.try_variant_get(n, "$", "string")
+        fits, typed = kind_of(found) == "STRING", text
+    elif field.type == "double":
+        fits, typed = text.rlike(JSON_NUMBER_PATTERN), number
     else:
-        numeric = _is_numeric_kind(kind) | (
-            (kind == "STRING") & F.try_variant_get(n, "$", "string").rlike(JSON_NUMBER_PATTERN)
-        )
-        if field.type == "double":
-            fits = numeric
-            typed = F.try_variant_get(n, "$", "double")
-        else:
-            lo, hi = _INT_RANGES[field.type]
-            exact = F.try_variant_get(n, "$", "decimal(38,18)")
-            text = F.try_variant_get(n, "$", "string")
-            whole = (kind == "BIGINT") | text.rlike(WHOLE_NUMBER_PATTERN) | (text.rlike("[eE]") & (exact == F.floor(exact)))
-            fits = numeric & F.coalesce(whole & exact.between(lo, hi), F.lit(False))
-            typed = exact.cast(field.type)
-    default = F.lit(field.default).cast(field.type)
-    value = F.when(absent, default).when(is_null | ~fits, F.lit(None).cast(field.type)).otherwise(typed)
-    bad = F.coalesce(~absent & ~is_null & ~fits, F.lit(False))
-    return value, bad
+        is_whole = text.rlike(WHOLE_NUMBER_PATTERN) | (number == F.floor(number))
+        fits = text.rlike(JSON_NUMBER_PATTERN) & is_whole & number.between(*_INT_RANGES[field.type])
+        typed = number.cast(field.type)
+    fits = F.coalesce(fits, F.lit(False))
+    value = F.when(fits, typed)
+    if field.default is not None:
+        value = F.when(found.isNull(), F.lit(field.default).cast(field.type)).otherwise(value)
+    return value, text.isNotNull() & ~fits

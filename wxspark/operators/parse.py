@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from wxspark.functions.json_fields import (
     FIELDS,
     REQUIRED_OBJECTS,
+    field_in,
     is_object,
-    kind_of,
     node,
+    read_fields,
     typed_value,
     with_document,
 )
@@ -63,37 +64,37 @@ def _all(cols: list[Column]) -> Column:
 def decode_fields(raw: DataFrame) -> DataFrame:
     """Per landed row: ids, status, the 31 typed fields and the check flags.
 
-    The work is staged in narrow projections (document, sub-documents, their
-    kinds, typed values) so each generated method stays small.  Copies of a
-    fetch are still present; the body is not carried.
+    All fields are read in one pass per type instead of one per field, which keeps the
+    generated code small enough to compile.  Copies of a fetch are still present; the body
+    is not carried.
     """
-    spark = raw.sparkSession
-    n_fields = len(FIELDS)
     ids = [c for c in raw.columns if c != "body"]
-    with last_duplicate_key_wins(spark):
+    reads = {
+        "_found": ("variant", FIELDS),
+        "_text": ("string", FIELDS),
+        "_double": ("double", [f for f in FIELDS if f.type == "double"]),
+        "_exact": ("decimal(38,18)", [f for f in FIELDS if f.type in ("int", "bigint")]),
+    }
+    with last_duplicate_key_wins(raw.sparkSession):
         d = F.col("_doc")
         staged = with_document(raw, "_doc")
-        rain = node(d, "$.rain")
         sections_ok = _all(
             [is_object(d, p) for p in REQUIRED_OBJECTS]
-            + [is_object(d, "$.weather[0]"), rain.isNull() | is_object(d, "$.rain")]
+            + [is_object(d, "$.weather[0]"), node(d, "$.rain").isNull() | is_object(d, "$.rain")]
         )
         staged = staged.select(
             *ids,
             d.isNotNull().alias("_is_obj"),
             F.coalesce(sections_ok, F.lit(False)).alias("_sections_ok"),
-            *[node(d, f.path).alias(f"_n{i}") for i, f in enumerate(FIELDS)],
+            *[read_fields(d, leaf, fields).alias(name) for name, (leaf, fields) in reads.items()],
         )
-    staged = staged.select(
-        *ids, "_is_obj", "_sections_ok",
-        *[F.col(f"_n{i}") for i in range(n_fields)],
-        *[kind_of(F.col(f"_n{i}")).alias(f"_k{i}") for i in range(n_fields)],
-    )
-    typed = [typed_value(F.col(f"_n{i}"), F.col(f"_k{i}"), f) for i, f in enumerate(FIELDS)]
+    typed = []
+    for f in FIELDS:
+        number = "_double" if f.type == "double" else "_text" if f.type == "string" else "_exact"
+        typed.append(typed_value(f, *(field_in(F.col(c), f) for c in ("_found", "_text", number))))
+    bad = _any([is_bad for _, is_bad in typed])
     return staged.select(
-        *ids, "_is_obj", "_sections_ok",
-        *[v.alias(f.name) for (v, _), f in zip(typed, FIELDS)],
-        *[b.alias(f"_b{i}") for i, (_, b) in enumerate(typed)],
+        *ids, "_is_obj", "_sections_ok", *[v.alias(f.name) for (v, _), f in zip(typed, FIELDS)], bad.alias("_type_error")
     )
 
 
@@ -113,17 +114,15 @@ def classify(fields: DataFrame) -> DataFrame:
     Apply it after a shuffle (de-duplication), so that filters on ``outcome``
     are evaluated on materialised flags instead of being folded into decoding.
     """
-    n_fields = len(FIELDS)
     status_ok = F.col("http_status").between(200, 399)
     kind = (
         F.when(F.col("http_status").isNull(), "transport")
         .when(~status_ok, "status")
         .when(~F.col("_is_obj"), "decode")
     )
-    type_error = _any([F.col(f"_b{i}") for i in range(n_fields)])
     key_missing = _any([F.col(k).isNull() for k in ("latitude", "longitude", "dt")])
-    reason = F.when(~F.col("_sections_ok"), "section").when(type_error, "type").when(key_missing, "key")
-    keep = [c for c in fields.columns if c not in ("error", "_is_obj", "_sections_ok") and not c.startswith("_b")]
+    reason = F.when(~F.col("_sections_ok"), "section").when(F.col("_type_error"), "type").when(key_missing, "key")
+    keep = [c for c in fields.columns if c not in ("error", "_is_obj", "_sections_ok", "_type_error")]
     out = fields.select(
         *keep,
         kind.alias("kind"),
@@ -149,9 +148,9 @@ def decode_responses(raw: DataFrame) -> DataFrame:
     return classify(distinct_fetches(decode_fields(raw)))
 
 
-def parsed(decoded: DataFrame) -> DataFrame:
-    """Parsed rows of decoded responses: ids and the 31 fields."""
-    return decoded.filter(F.col("outcome") == "ok").select(*RESPONSE_ID_COLUMNS, *[f.name for f in FIELDS])
+def parsed(decoded: DataFrame, *others: str) -> DataFrame:
+    """Parsed rows of decoded responses: ids, the 31 fields and ``others``."""
+    return decoded.filter(F.col("outcome") == "ok").select(*RESPONSE_ID_COLUMNS, *[f.name for f in FIELDS], *others)
 
 
 def failures(decoded: DataFrame) -> DataFrame:
