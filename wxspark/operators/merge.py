@@ -52,10 +52,10 @@ def to_stored_units(parsed: DataFrame, poll_runs: DataFrame) -> DataFrame:
     return joined.withColumns(converted).drop("units")
 
 
-def incoming_rows(parsed: DataFrame, poll_runs: DataFrame) -> DataFrame:
+def incoming_rows(parsed: DataFrame, poll_runs: DataFrame, *others: str) -> DataFrame:
     """Parsed responses as history rows in stored units, with their merge order.
 
-    Columns: the 20 history columns, ``requested_at``, ``fetch_id`` and ``seq``.
+    Columns: the 20 history columns, ``requested_at``, ``fetch_id``, ``seq`` and ``others``.
     """
     conv = to_stored_units(parsed, poll_runs)
     return conv.select(
@@ -63,6 +63,7 @@ def incoming_rows(parsed: DataFrame, poll_runs: DataFrame) -> DataFrame:
         "requested_at",
         "fetch_id",
         merge_order(1, F.col("requested_at"), F.col("fetch_id")).alias("seq"),
+        *others,
     )
 
 
@@ -92,6 +93,23 @@ def _history_projection() -> list[Column]:
     ]
 
 
+def with_recorded_order(history: DataFrame, writes: DataFrame) -> DataFrame:
+    """A managed history from a plain one and a list of the responses that last wrote its rows.
+
+    ``writes`` holds ``requested_at`` and ``fetch_id`` for some keys.  Rows it does not name get the
+    order of plain stored rows, so that any response may update them.  Entries for other keys
+    are ignored.
+    """
+    order = merge_order(1, F.col("requested_at"), F.col("fetch_id"))
+    recorded = writes.select(*HISTORY_KEY, order.alias("recorded"))
+    joined = history.join(recorded, HISTORY_KEY, "left")
+    return joined.select(
+        *(history[c] for c in HISTORY_COLUMNS),
+        merge_order(0).alias("name_seq"),
+        F.coalesce("recorded", merge_order(0)).alias("value_seq"),
+    )
+
+
 def as_managed(history: DataFrame) -> DataFrame:
     """A history with bookkeeping columns; plain stored rows get rank 0 orders."""
     if set(SEQ_COLUMNS) <= set(history.columns):
@@ -106,15 +124,16 @@ def merge_history(stored: DataFrame, incoming: DataFrame, keep_seq: bool = False
 
     ``incoming`` is :func:`incoming_rows` output.  The result has one row per
     key of either side with the 20 history columns (plus ``name_seq`` and
-    ``value_seq`` when ``keep_seq``).
+    ``value_seq`` when ``keep_seq``).  A response that wrote a stored row and comes again
+    replaces it, since it may have been decoded anew.
     """
     new = incoming.select(
-        *HISTORY_COLUMNS, F.col("seq").alias("name_seq"), F.col("seq").alias("value_seq")
+        *HISTORY_COLUMNS, F.col("seq").alias("name_seq"), F.col("seq").alias("value_seq"), F.lit(1).alias("_new")
     )
-    both = as_managed(stored).unionByName(new)
+    both = as_managed(stored).withColumn("_new", F.lit(0)).unionByName(new)
     merged = both.groupBy(*HISTORY_KEY).agg(
         F.min_by("city_name", "name_seq").alias("city_name"),
-        F.max_by(F.struct(*UPDATED_COLUMNS), "value_seq").alias("_last"),
+        F.max_by(F.struct(*UPDATED_COLUMNS), F.struct("value_seq", "_new")).alias("_last"),
         F.min("name_seq").alias("name_seq"),
         F.max("value_seq").alias("value_seq"),
     )

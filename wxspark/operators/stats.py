@@ -8,12 +8,15 @@ the accuracy, not by the group size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxspark.functions.time import month_start, ntz_to_epoch_micros, utc_day
-from wxspark.functions.units import kelvin_to_celsius
+from wxspark.functions.units import KELVIN_OFFSET, kelvin_to_celsius
 from wxspark.operators.summary import complete_rows
+from wxspark.schemas import TEMPERATURE_COLUMNS
 from wxspark.session import checkpoint_frame
 
 PLACE = ["latitude", "longitude"]
@@ -154,8 +157,8 @@ def _outside(col: str, lo: float | None, hi: float | None):
     return F.coalesce(~F.isnan(c) & bad, F.lit(False))
 
 
-def range_checked_observations(history: DataFrame) -> DataFrame:
-    """Rows failing at least one physical check, with the failed check names sorted.
+def range_violations() -> Column:
+    """Sorted names of the physical checks that a history row fails.
 
     NULL and NaN values pass every check that reads them; bounds are inclusive.
     """
@@ -169,13 +172,41 @@ def range_checked_observations(history: DataFrame) -> DataFrame:
     checks["temp_order"] = F.coalesce(~F.isnan(tmin) & ~F.isnan(tmax) & (tmin > tmax), F.lit(False))
     checks["sun_order"] = F.coalesce(F.col("sunset") <= F.col("sunrise"), F.lit(False))
     names = sorted(checks)
-    violations = F.filter(F.array(*[F.when(checks[n], F.lit(n)) for n in names]), lambda x: x.isNotNull())
-    return (
-        history.select("latitude", "longitude", "dt", violations.alias("violations"))
-        .filter(F.size("violations") > 0)
+    return F.filter(F.array(*[F.when(checks[n], F.lit(n)) for n in names]), lambda x: x.isNotNull())
+
+
+def range_checked_observations(history: DataFrame) -> DataFrame:
+    """Rows failing at least one physical check, with the failed check names sorted."""
+    checked = history.select("latitude", "longitude", "dt", range_violations().alias("violations"))
+    return checked.filter(F.size("violations") > 0)
+
+
+#: Possible air temperatures in Celsius; none of them is a possible reading in Kelvin.
+CELSIUS_LIMITS = (-100.0, 70.0)
+
+
+def is_in_celsius() -> Column:
+    """Whether a history row holds Celsius: some temperature is present, and all that are fit the limits."""
+    present = [F.col(c).isNotNull() & ~F.isnan(c) for c in TEMPERATURE_COLUMNS]
+    fits = [~here | F.col(c).between(*CELSIUS_LIMITS) for here, c in zip(present, TEMPERATURE_COLUMNS)]
+    return reduce(Column.__or__, present) & reduce(Column.__and__, fits)
+
+
+def celsius_rows_report(history: DataFrame) -> DataFrame:
+    """Stored rows whose temperatures are in Celsius, with the values they have in Kelvin."""
+    return history.filter(is_in_celsius()).select(
+        "latitude", "longitude", "dt", "city_name",
+        *[(F.col(c) + KELVIN_OFFSET).alias(f"{c}_kelvin") for c in TEMPERATURE_COLUMNS],
     )
 
 
+def repaired(history: DataFrame) -> DataFrame:
+    """The history with Celsius rows brought to Kelvin, and the checks each row then fails as ``violations``."""
+    wrong = is_in_celsius()
+    kelvin = {c: F.when(wrong, F.col(c) + KELVIN_OFFSET).otherwise(F.col(c)) for c in TEMPERATURE_COLUMNS}
+    return history.withColumns(kelvin).withColumn("violations", range_violations())
+
+
 #: The 16 compass sectors, clockwise from north.
 COMPASS_SECTORS = [
     "N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.functions.time import month_start, utc_day
-from wxspark.operators import health, locations as loc_ops, merge, parse, series, stats, summary
+from wxspark.operators import health, locations as loc_ops, merge, parse, series, stats, summary, versions
 from wxspark.plans import jobs
 from wxspark.schemas import HISTORY_COLUMNS, HISTORY_KEY
 from wxspark.session import scratch_path
@@ -195,6 +195,39 @@ def summary_changes(old: DataFrame, new: DataFrame, rel_tol: float = 1e-9) -> Da
     ).filter(F.col("change").isNotNull())
 
 
+def replay_applied_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the runs already applied once more; no older response undoes a newer one."""
+    paths = jobs.TablePaths.under(scratch_path(spark, "replay"))
+    jobs.init_history(merge.with_recorded_order(_history(spark, folder), read_table(spark, folder, "history_writes")), paths)
+    applied = read_table(spark, folder, "applied_polls")
+    return jobs.replay_applied_polls(spark, _raw(spark, folder), _runs(spark, folder), applied, paths)
+
+
+def repair_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring rows stored in Celsius to Kelvin and take out rows with impossible values."""
+    return jobs.repair_history(spark, _managed(spark, folder, "repair")).select(*HISTORY_COLUMNS)
+
+
+def _decoded_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed responses, decoded once for several uses."""
+    return jobs.decode_batch(_raw(spark, folder))
+
+
+def summary_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of the daily summary, as twice-daily refreshes would have shown them."""
+    landed = merge.incoming_rows(
+        parse.parsed(parse.decode_responses(_raw(spark, folder)), "landed_at"), _runs(spark, folder), "landed_at"
+    )
+    return versions.summary_versions(_history(spark, folder), landed)
+
+
+def response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every fetch, up to the summary row it counts in."""
+    decoded = _decoded_batch(spark, folder)
+    incoming = merge.incoming_rows(parse.parsed(decoded), _runs(spark, folder))
+    return health.response_outcomes(_history(spark, folder), decoded, incoming)
+
+
 # ---------------------------------------------------------------- history layout
 
 
@@ -342,6 +375,11 @@ def range_checked_observations(spark: SparkSession, folder: str) -> DataFrame:
     return stats.range_checked_observations(_history(spark, folder))
 
 
+def celsius_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows whose temperatures are in Celsius instead of Kelvin."""
+    return stats.celsius_rows_report(_history(spark, folder))
+
+
 def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
     """Wind direction and speed distribution per city."""
     return stats.wind_rose(_history(spark, folder))
@@ -382,6 +420,13 @@ def poll_run_health(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def poll_schedule_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned runs that left no run record or no responses."""
+    return health.poll_schedule_gaps(
+        read_table(spark, folder, "poll_schedule"), _runs(spark, folder), _raw(spark, folder)
+    )
+
+
 def site_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Failure rates and latest status per site."""
     return health.site_failure_rates(_raw(spark, folder))

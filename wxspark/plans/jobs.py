@@ -1,10 +1,10 @@
 """End-to-end jobs: ingest, summarise, refresh, resume and repair.
 
 Each job reads its inputs, runs one lazy plan per output and writes with Spark's
-own committers.  Writes are ordered so that a failure at any point leaves
-tables a rerun repairs: replaying a batch changes nothing (the merge is
-idempotent), the summary is always recomputed from the written history, and a
-run is recorded as applied only after its responses are stored.
+own committers.  The history and the list of applied runs change in one commit, so
+they never disagree, and every job first finishes a commit that an earlier one left
+half done.  Replaying a batch changes nothing (the merge is idempotent), and the
+summary is always recomputed from the written history.
 """
 
 from __future__ import annotations
@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from wxspark.operators.locations import DEFAULT_UNITS, request_urls
 from wxspark.operators.merge import incoming_rows
 from wxspark.operators.parse import decode_responses, failures, parse_responses, parsed, quarantined
+from wxspark.operators.stats import repaired
 from wxspark.operators.summary import daily_summary
-from wxspark.schemas import POLL_RUN_SCHEMA
+from wxspark.schemas import APPLIED_POLL_SCHEMA, HISTORY_COLUMNS, POLL_RUN_SCHEMA
 from wxspark.session import checkpoint_frame
 from wxspark.sinks.files import (
+    Change,
+    commit,
+    finish_pending,
     history_exists,
     read_partitioned_history,
     rebuild_days,
@@ -29,7 +33,7 @@ from wxspark.sinks.files import (
     upsert_history,
     write_partitioned_history,
 )
-from wxspark.sources.http import Transport, fetch_responses
+from wxspark.sources.http import Service, Transport, land_answers, request_all
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ class TablePaths:
     quarantine: str
     failures: str
     applied: str
+    removed: str
 
     @classmethod
     def under(cls, root: str) -> "TablePaths":
@@ -51,6 +56,7 @@ class TablePaths:
             quarantine=f"{root}/quarantine",
             failures=f"{root}/fetch_failures",
             applied=f"{root}/applied_polls",
+            removed=f"{root}/removed_rows",
         )
 
 
@@ -83,17 +89,37 @@ def decode_batch(raw: DataFrame) -> DataFrame:
     return checkpoint_frame(decode_responses(raw))
 
 
-def ingest(spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, paths: TablePaths) -> None:
+def ingest(
+    spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, paths: TablePaths, others: list[Change] | None = None
+) -> None:
     """Merge landed responses into the history, reporting failures and rejects.
 
     Responses are read with a declared schema by the caller; parsing, unit
     conversion and the keyed merge run as Spark stages, and only the UTC days
-    holding incoming keys are rewritten.
+    holding incoming keys are rewritten.  ``others`` are committed with the merge.
     """
     decoded = decode_batch(raw)
     report_rejects(spark, raw, paths, decoded)
     incoming = incoming_rows(parsed(decoded), poll_runs)
-    upsert_history(spark, paths.history, incoming)
+    upsert_history(spark, paths.history, incoming, others)
+
+
+def _utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def _recorded_as_applied(spark: SparkSession, runs: DataFrame, applied: DataFrame | None, paths: TablePaths) -> Change:
+    """The list of applied runs with ``runs`` (``poll_id``) added, at the time of this commit.
+
+    Before the first commit, the list starts from ``applied``.
+    """
+    finish_pending(spark, paths.history)
+    known = spark.read.schema(APPLIED_POLL_SCHEMA).parquet(paths.applied) if history_exists(spark, paths.applied) else applied
+    fresh = runs.select("poll_id").distinct()
+    if known is not None:
+        fresh = fresh.join(known, "poll_id", "left_anti")
+    fresh = fresh.select("poll_id", F.lit(_utc_now()).cast("timestamp_ntz").alias("applied_at"))
+    return Change(paths.applied, fresh if known is None else known.select("poll_id", "applied_at").unionByName(fresh))
 
 
 def poll_and_store(
@@ -104,27 +130,50 @@ def poll_and_store(
     paths: TablePaths,
     units: str = DEFAULT_UNITS,
     transport: Transport | None = None,
+    service: Service | None = None,
 ) -> int:
     """Request current conditions for every usable location and merge them into the history.
 
     The run is appended to the table at ``poll_runs_path``, with its units, before the first
-    request, so no landed response can lack them.  If the job stops after landing,
-    :func:`resume_unapplied_polls` stores what it left.  Its ``finished_at`` stays NULL: when
-    a run ends is for the scheduler to record.  Returns the run's ``poll_id``.
+    request, so no landed response can lack them.  It is recorded as applied together with the
+    merge.  If the job stops after landing, :func:`resume_unapplied_polls` stores what it left.
+    Its ``finished_at`` stays NULL: when a run ends is for the scheduler to record.
+
+    Requests go over HTTP through ``transport``, or to a ``service`` that answers all of them as
+    a table.  Returns the run's ``poll_id``.
     """
     known = history_exists(spark, poll_runs_path)
     runs = spark.read.schema(POLL_RUN_SCHEMA).parquet(poll_runs_path) if known else None
     poll_id = ((runs.agg(F.max("poll_id")).first()[0] or 0) if known else 0) + 1
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    now = _utc_now()
     run = spark.createDataFrame([(poll_id, now, now, None, units, "schedule")], POLL_RUN_SCHEMA)
     run.write.mode("append").parquet(poll_runs_path)
-    landed = fetch_responses(spark, request_urls(locations, units=units), poll_id, landing, transport)
-    ingest(spark, landed, run, paths)
+    requests = request_urls(locations, units=units)
+    answers = service(requests) if service else request_all(requests, transport)
+    landed = land_answers(spark, answers, poll_id, landing)
+    ingest(spark, landed, run, paths, [_recorded_as_applied(spark, run, None, paths)])
     return poll_id
 
 
+def repair_history(spark: SparkSession, paths: TablePaths) -> DataFrame:
+    """Bring rows stored in Celsius to Kelvin and take out rows with impossible values.
+
+    Rows taken out are kept at ``paths.removed``, each with the checks it failed as
+    ``violations``.  Both tables change in one commit.  Repairing again changes nothing.
+    """
+    finish_pending(spark, paths.history)
+    stored = checkpoint_frame(repaired(read_partitioned_history(spark, paths.history, with_seq=True)).drop("day"))
+    removed = stored.filter(F.size("violations") > 0)
+    if history_exists(spark, paths.removed):
+        removed = spark.read.schema(removed.schema).parquet(paths.removed).unionByName(removed)
+    kept = Change(paths.history, stored.filter(F.size("violations") == 0).drop("violations"), by_day=True)
+    commit(spark, paths.history, [kept, Change(paths.removed, removed)])
+    return read_partitioned_history(spark, paths.history).drop("day")
+
+
 def summarize(spark: SparkSession, paths: TablePaths) -> DataFrame:
     """Rebuild the daily city summary from the stored history, replacing it whole."""
+    finish_pending(spark, paths.history)
     history = read_partitioned_history(spark, paths.history)
     replace_table(daily_summary(history), paths.summary)
     return spark.read.parquet(paths.summary)
@@ -144,26 +193,32 @@ def resume_unapplied_polls(
     applied_polls: DataFrame,
     paths: TablePaths,
 ) -> DataFrame:
-    """Merge only responses of runs not yet recorded as applied, then record them.
+    """Merge only responses of runs not yet recorded as applied, and record those runs with it.
 
-    New runs are appended to ``paths.applied``, so ``applied_polls`` may be that table itself.
-
-    The runs are recorded after the merge commits.  If the job stops in between,
-    the rerun merges the same responses again, which changes nothing, so the
-    history and the applied list never disagree in effect.
+    New runs are added to ``paths.applied``, so ``applied_polls`` may be that table itself.
     """
+    finish_pending(spark, paths.history)
     pending = raw.join(applied_polls.select("poll_id"), "poll_id", "left_anti")
-    ingest(spark, pending, poll_runs, paths)
-    runs = pending.select("poll_id").distinct()
-    recorded = runs.select(
-        "poll_id", F.localtimestamp().cast("timestamp_ntz").alias("applied_at")
-    )
-    if not history_exists(spark, paths.applied):
-        recorded = applied_polls.select("poll_id", "applied_at").unionByName(recorded)
-    recorded.write.mode("append").parquet(paths.applied)
+    ingest(spark, pending, poll_runs, paths, [_recorded_as_applied(spark, pending, applied_polls, paths)])
     return read_partitioned_history(spark, paths.history).drop("day")
 
 
+def replay_applied_polls(
+    spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, applied_polls: DataFrame, paths: TablePaths
+) -> DataFrame:
+    """Merge the responses of runs already applied once more, after a decoder fix or a lost write.
+
+    The history keeps the order of the response that last wrote each row, so an older response
+    undoes no newer one, whichever run it belongs to.  Row and order are stored in one table and
+    advance together.  Returns the 20 history columns with that order as ``requested_at`` and
+    ``fetch_id``; both are NULL where no response is known to have written the row.
+    """
+    again = raw.join(applied_polls.select("poll_id"), "poll_id", "left_semi")
+    ingest(spark, again, poll_runs, paths)
+    stored = read_partitioned_history(spark, paths.history, with_seq=True)
+    return stored.select(*HISTORY_COLUMNS, "value_seq.requested_at", "value_seq.fetch_id")
+
+
 def rebuild_history_days(
     spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, days: list, paths: TablePaths
 ) -> DataFrame:

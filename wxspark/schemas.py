@@ -77,6 +77,19 @@ APPLIED_POLL_SCHEMA = T.StructType([
     T.StructField("applied_at", T.TimestampNTZType()),
 ])
 
+POLL_SCHEDULE_SCHEMA = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("due_at", T.TimestampNTZType()),
+])
+
+HISTORY_WRITE_SCHEMA = T.StructType([
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("dt", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("fetch_id", T.LongType()),
+])
+
 #: Names of the nine daily means and the column each averages (after conversion).
 SUMMARY_MEASURES = [
     ("avg_temp_celsius", "temp_celsius"),
@@ -101,4 +114,6 @@ TABLE_SCHEMAS = {
     "locations": LOCATION_SCHEMA,
     "poll_runs": POLL_RUN_SCHEMA,
     "applied_polls": APPLIED_POLL_SCHEMA,
+    "poll_schedule": POLL_SCHEDULE_SCHEMA,
+    "history_writes": HISTORY_WRITE_SCHEMA,
 }

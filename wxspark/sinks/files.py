@@ -2,15 +2,20 @@
 
 The history is stored partitioned by UTC ``day`` (the date of ``dt``).  ``dt`` is
 part of the key, so a key never changes day and an upsert reads and rewrites only the
-days its batch touches.  Their merged rows are first written in full to a folder beside
-the table, then swapped in with a dynamic partition overwrite.  A job that stops during the
-swap leaves that folder behind, and the next job on the table finishes the swap before it
-does anything else, so no stored row is lost.
+days its batch touches.
+
+Tables that belong together change in one :func:`commit`.  The new rows of all of them are
+first written in full to a folder beside the history, closed by a list of what goes where.
+A job that stops before that list is written has changed nothing.  One that stops later leaves
+the folder behind, and the next job on the history finishes it before it does anything
+else.  So every job finds either all old or all new tables, and no stored row is lost.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +28,8 @@ from wxspark.schemas import HISTORY_COLUMNS
 
 #: Added to a table's path: where days wait to be swapped in.
 _PENDING = "_pending"
+#: Closes a staged commit: which of its folders replaces what.
+_TARGETS = "targets"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -49,14 +56,7 @@ def history_exists(spark: SparkSession, path: str) -> bool:
 
 def write_partitioned_history(history: DataFrame, path: str) -> None:
     """Write a history as a new table partitioned by UTC day (replacing ``path``)."""
-    (
-        as_managed(history)
-        .withColumn("day", utc_day("dt"))
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    _overwrite(as_managed(history), path, by_day=True, whole=True)
 
 
 def read_partitioned_history(spark: SparkSession, path: str, with_seq: bool = False) -> DataFrame:
@@ -66,59 +66,84 @@ def read_partitioned_history(spark: SparkSession, path: str, with_seq: bool = Fa
     return df.select(*cols)
 
 
-def replace_days(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Replace the days that ``rows`` hold in the history at ``path``.
+@dataclass(frozen=True)
+class Change:
+    """New content of one table in a :func:`commit`.
 
-    ``rows`` must hold every managed history row of those days.  They are staged in
-    full before the first stored file is replaced; other days stay untouched.
+    ``rows`` replace the ``whole`` table or, in one partitioned by UTC day, the days they hold.
+    """
+
+    path: str
+    rows: DataFrame
+    by_day: bool = False
+    whole: bool = True
+
+
+def commit(spark: SparkSession, path: str, changes: list[Change]) -> None:
+    """Change several tables together, or none of them; ``path`` is the history's.
+
+    The rows of each change may be read from the tables that it replaces.
     """
     staged = f"{path}{_PENDING}/{uuid.uuid4().hex}"
-    rows.withColumn("day", utc_day("dt")).write.parquet(staged)
-    _swap_in(spark, path, staged)
+    listed = []
+    for i, change in enumerate(changes):
+        change.rows.write.parquet(f"{staged}/{i}")
+        listed.append((f"{staged}/{i}", change.path, change.rows.schema.json(), change.by_day, change.whole))
+    targets = spark.createDataFrame(listed, "source string, target string, columns string, by_day boolean, whole boolean")
+    targets.coalesce(1).write.json(f"{staged}/{_TARGETS}")
+    _swap_in(spark, staged)
     _filesystem(spark, staged).delete(_hadoop_path(spark, staged), True)
 
 
 def finish_pending(spark: SparkSession, path: str) -> None:
-    """Complete swaps that an earlier job staged in full but did not finish."""
+    """Complete commits that an earlier job staged in full but did not finish."""
     folder = f"{path}{_PENDING}"
     if not _exists(spark, folder):
         return
     for entry in _filesystem(spark, folder).listStatus(_hadoop_path(spark, folder)):
         staged = entry.getPath().toString()
-        if _exists(spark, f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/_DONE"):
-            _swap_in(spark, path, staged)
+        if _exists(spark, f"{staged}/{_TARGETS}/_SUCCESS") and not _exists(spark, f"{staged}/_DONE"):
+            _swap_in(spark, staged)
             _filesystem(spark, staged).create(_hadoop_path(spark, f"{staged}/_DONE")).close()
 
 
-def _swap_in(spark: SparkSession, path: str, staged: str) -> None:
-    """Move staged days in.  The ``rebalance`` hint lets AQE size the files of each day."""
-    rows = spark.read.schema(_stored_schema(spark)).parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _swap_in(spark: SparkSession, staged: str) -> None:
+    """Move staged rows into their tables; doing so again gives the same tables."""
+    for target in spark.read.json(f"{staged}/{_TARGETS}").collect():
+        rows = spark.read.schema(StructType.fromJson(json.loads(target["columns"]))).parquet(target["source"])
+        _overwrite(rows, target["target"], target["by_day"], target["whole"])
 
 
-def upsert_history(spark: SparkSession, path: str, incoming: DataFrame) -> None:
-    """Insert-or-update ``incoming`` rows (from ``incoming_rows``) into the table at ``path``.
+def _overwrite(rows: DataFrame, path: str, by_day: bool, whole: bool) -> None:
+    """Write ``rows`` over a table.  The ``rebalance`` hint lets AQE size the files of each day."""
+    if not by_day:
+        rows.write.mode("overwrite").parquet(path)
+        return
+    mode = "static" if whole else "dynamic"
+    writer = rows.withColumn("day", utc_day("dt")).hint("rebalance", "day").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", mode).partitionBy("day").parquet(path)
+
+
+def upsert_changes(spark: SparkSession, path: str, incoming: DataFrame) -> list[Change]:
+    """What merging ``incoming`` rows (from ``incoming_rows``) changes in the history at ``path``.
 
-    Creates the table when absent.  Only the UTC days holding incoming keys are
-    read and rewritten.
+    Only the UTC days holding incoming keys are read and rewritten; an absent table is created.
     """
     if not _exists(spark, path):
-        write_partitioned_history(merge_history(_empty_history(spark), incoming, keep_seq=True), path)
-        return
-    finish_pending(spark, path)
+        return [Change(path, merge_history(_empty_history(spark), incoming, keep_seq=True), by_day=True)]
     days = [r["day"] for r in incoming.select(utc_day("dt").alias("day")).distinct().collect()]
     if not days:
-        return
+        return []
     stored = read_partitioned_history(spark, path, with_seq=True).filter(F.col("day").isin(days)).drop("day")
-    replace_days(spark, path, merge_history(stored, incoming, keep_seq=True))
+    return [Change(path, merge_history(stored, incoming, keep_seq=True), by_day=True, whole=False)]
+
+
+def upsert_history(spark: SparkSession, path: str, incoming: DataFrame, others: list[Change] | None = None) -> None:
+    """Insert-or-update ``incoming`` rows into the history at ``path``, together with ``others``."""
+    finish_pending(spark, path)
+    changes = upsert_changes(spark, path, incoming) + (others or [])
+    if changes:
+        commit(spark, path, changes)
 
 
 def rebuild_days(spark: SparkSession, path: str, incoming: DataFrame, days: list) -> None:
@@ -136,7 +161,7 @@ def rebuild_days(spark: SparkSession, path: str, incoming: DataFrame, days: list
     )
     with_rows = {r["day"] for r in fresh.select(utc_day("dt").alias("day")).distinct().collect()}
     if with_rows:
-        replace_days(spark, path, fresh)
+        commit(spark, path, [Change(path, fresh, by_day=True, whole=False)])
     empty_days(spark, path, [d for d in days if d not in with_rows])
 
 

@@ -15,15 +15,23 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wxspark.functions.text import APPID_PATTERN
+from wxspark.functions.text import APPID_PATTERN, redact_appid
 from wxspark.schemas import RAW_RESPONSE_SCHEMA
 
+#: What a service says to one request.
+ANSWER_SCHEMA = StructType([f for f in RAW_RESPONSE_SCHEMA if f.name in ("site_id", "requested_at", "http_status", "error", "body")])
+
+#: Answers a table of requests (``site_id``, ``url``) with rows of :data:`ANSWER_SCHEMA`.
+Service = Callable[[DataFrame], DataFrame]
+
 #: A transport takes a URL and a timeout in seconds and returns
 #: ``(http_status or None, body or None, error text or None)``.
 Transport = Callable[[str, float], tuple]
@@ -52,51 +60,74 @@ def urllib_transport() -> Transport:
     return get
 
 
-def fetch_responses(
-    spark: SparkSession,
+def request_all(
     requests: DataFrame,
-    poll_id: int,
-    landing_path: str,
     transport: Transport | None = None,
     api_key_env: str = "WXSPARK_API_KEY",
     partitions: int = 8,
     timeout: float = 10.0,
+    requests_per_second: float | None = None,
 ) -> DataFrame:
-    """Request every ``(site_id, url)`` once and land the responses at ``landing_path``.
+    """The answer to every ``(site_id, url)``: ``site_id, requested_at, http_status, error, body``.
 
-    ``url`` carries no key (see :func:`wxspark.operators.locations.request_urls`);
-    the key is appended inside the task.  Returns the landed rows read back.
+    ``url`` carries no key (see :func:`wxspark.operators.locations.request_urls`); the key is
+    appended inside the task.  ``requests_per_second`` is shared out among the tasks, each of
+    which waits its share between two requests.  Land the answers before using them: every
+    action on the result asks again.
     """
     import re
 
     key = os.environ.get(api_key_env, "")
     pattern = re.compile(APPID_PATTERN)
     transport = transport or urllib_transport()
-    columns = [f.name for f in RAW_RESPONSE_SCHEMA]
+    pause = partitions / requests_per_second if requests_per_second else 0.0
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        due = time.monotonic()
         for batch in batches:
             out = []
             for site_id, url in zip(batch["site_id"], batch["url"]):
-                requested = dt.datetime.utcnow()
+                time.sleep(max(0.0, due - time.monotonic()))
+                due = time.monotonic() + pause
+                requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 sep = "&" if "?" in url else "?"
                 status, body, error = transport(f"{url}{sep}appid={key}", timeout)
                 if error is not None:
                     error = pattern.sub(r"\1***", error)
                     if key:
                         error = error.replace(key, "***")
-                out.append({
-                    "fetch_id": poll_id * 1_000_000_000 + int(site_id),
-                    "poll_id": poll_id,
-                    "site_id": int(site_id),
-                    "requested_at": requested,
-                    "http_status": status,
-                    "error": error,
-                    "body": body,
-                    "landed_at": dt.datetime.utcnow(),
-                })
-            yield pd.DataFrame(out, columns=columns)
-
-    landed = requests.select("site_id", "url").repartition(partitions).mapInPandas(fetch, RAW_RESPONSE_SCHEMA)
+                out.append((int(site_id), requested, status, error, body))
+            yield pd.DataFrame(out, columns=ANSWER_SCHEMA.names)
+
+    return requests.select("site_id", "url").repartition(partitions).mapInPandas(fetch, ANSWER_SCHEMA)
+
+
+def land_answers(spark: SparkSession, answers: DataFrame, poll_id: int, landing_path: str, after: int | None = None) -> DataFrame:
+    """Store the answers of a run once, and return what the landing zone then holds of the run.
+
+    Fetches are numbered by site, behind ``after``; by default behind a number of the run's own.
+    """
+    first = poll_id * 1_000_000_000 if after is None else after
+    landed = answers.select(
+        (F.lit(first) + F.col("site_id")).alias("fetch_id"),
+        F.lit(poll_id).cast("bigint").alias("poll_id"),
+        "site_id", "requested_at", "http_status", redact_appid("error").alias("error"), "body",
+        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("landed_at"),
+    )
     landed.write.mode("append").parquet(landing_path)
     return spark.read.schema(RAW_RESPONSE_SCHEMA).parquet(landing_path).filter(F.col("poll_id") == poll_id)
+
+
+def fetch_responses(
+    spark: SparkSession,
+    requests: DataFrame,
+    poll_id: int,
+    landing_path: str,
+    transport: Transport | None = None,
+    **options,
+) -> DataFrame:
+    """Request every ``(site_id, url)`` once and land the responses at ``landing_path``.
+
+    ``options`` are those of :func:`request_all`.  Returns the landed rows read back.
+    """
+    return land_answers(spark, request_all(requests, transport, **options), poll_id, landing_path)
