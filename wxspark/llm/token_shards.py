@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from wxspark.llm.storage import locate, read_range
 from wxspark.llm.words import mix
@@ -70,13 +71,18 @@ def _packed(lists: pa.Array, item_bytes: int) -> tuple[memoryview, np.ndarray]:
     return memoryview(ids.to_numpy().astype(f"<u{item_bytes}").tobytes()), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def _by_place(items: bytes, width: int) -> bytes:
+    """Fixed-width numbers with all their first bytes first, which compresses better."""
+    return np.frombuffer(items, np.uint8).reshape(-1, width).T.tobytes()
+
+
 def _cutter(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pieces of documents by the sequence they fall into."""
+    """Pieces of documents by the sequence they fall into, compressed for the way to their shards."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, n_sequences, length, key, end_token, item_bytes = shared.value
         end_item = end_token.to_bytes(item_bytes, "little")
-        part = TaskContext.get().partitionId()
+        part, pack = TaskContext.get().partitionId(), ZstdCompressor().compress
         at, end = starts[part]
         for batch in batches:
             raw, bounds = _packed(batch.column("ids"), item_bytes)
@@ -91,7 +97,8 @@ def _cutter(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             high = np.minimum((sequence + 1) * length, first[doc + 1])
             last = high == first[doc + 1]
             from_byte, to_byte = ((bounds[doc] + at_token - first[doc]) * item_bytes for at_token in (low, high - last))
-            tokens = [bytes(raw[i:j]) + end_item * e for i, j, e in zip(from_byte.tolist(), to_byte.tolist(), last.tolist())]
+            pieces = (bytes(raw[i:j]) + end_item * e for i, j, e in zip(from_byte.tolist(), to_byte.tolist(), last.tolist()))
+            tokens = [pack(_by_place(piece, item_bytes)) for piece in pieces]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(doc)), pa.array(low - first[doc]), pa.array(permute(sequence, n_sequences, key)),
@@ -124,22 +131,25 @@ def _writer(folder: str, length: int, shard_sequences: int, end_item: bytes) ->
                 sink.close()
                 system.move(name, shard_path(root, shard))
 
+        unpack = ZstdDecompressor().decompress
         for batch in batches:
-            slots = batch.column("slot").to_numpy()
+            slots, n_tokens = batch.column("slot").to_numpy(), []
             offsets = (slots % shard_sequences * length + batch.column("position").to_numpy()) * item_bytes
-            for own, offset, tokens in zip((slots // shard_sequences).tolist(), offsets.tolist(), batch.column("tokens")):
+            for own, offset, packed in zip((slots // shard_sequences).tolist(), offsets.tolist(), batch.column("tokens")):
+                planes = np.frombuffer(unpack(packed.as_buffer()), np.uint8)
+                tokens = planes.reshape(item_bytes, -1).T.tobytes()
                 if own != shard:
                     close()
                     shard, written = own, 0
                     name = f"{shard_path(root, shard)}.{uuid.uuid4().hex}"
                     sink = system.open_output_stream(name, compression=None)
                 sink.write(end_item * ((offset - written) // item_bytes))
-                sink.write(tokens.as_buffer())
-                written = offset + len(tokens.as_buffer())
-            n_tokens = pa.array([len(x.as_buffer()) // item_bytes for x in batch.column("tokens")], pa.int64())
+                sink.write(tokens)
+                written = offset + len(tokens)
+                n_tokens.append(len(tokens) // item_bytes)
             columns = [batch.column(c) for c in ("doc_id", "doc_token", "slot", "position")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, n_tokens, pa.array(slots // shard_sequences), pa.array(offsets)],
+                [*columns, pa.array(n_tokens, pa.int64()), pa.array(slots // shard_sequences), pa.array(offsets)],
                 ["doc_id", "doc_token", "slot", "position", "n_tokens", "shard", "shard_offset"],
             )
         close()
