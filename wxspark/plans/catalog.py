@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from wxspark.functions.time import month_start, utc_day
 from wxspark.operators import health, locations as loc_ops, merge, parse, series, stats, summary, versions
 from wxspark.plans import jobs
-from wxspark.schemas import HISTORY_COLUMNS, HISTORY_KEY
+from wxspark.schemas import HISTORY_COLUMNS, HISTORY_KEY, SUMMARY_SCHEMA
 from wxspark.session import scratch_path
+from wxspark.sinks import summary_csv
 from wxspark.sinks.files import read_partitioned_history, write_partitioned_history
 from wxspark.sources import tables as table_io
 from wxspark.sources.tables import read_table
@@ -157,6 +158,13 @@ def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.summary)
 
 
+def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily city summary as CSV files in city and day order (written, read back)."""
+    path = scratch_path(spark, "export") + "/daily_summary"
+    summary_csv.write_ordered(_summary(spark, folder), ["city_name", "day"], path)
+    return summary_csv.read_back(spark, path, SUMMARY_SCHEMA)
+
+
 def summary_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Summary rows a refresh adds, removes or changes."""
     old = _summary(spark, folder)

@@ -20,7 +20,7 @@ from wxspark.operators.merge import incoming_rows
 from wxspark.operators.parse import decode_responses, failures, parse_responses, parsed, quarantined
 from wxspark.operators.stats import repaired
 from wxspark.operators.summary import daily_summary
-from wxspark.schemas import APPLIED_POLL_SCHEMA, HISTORY_COLUMNS, POLL_RUN_SCHEMA
+from wxspark.schemas import APPLIED_POLL_SCHEMA, HISTORY_COLUMNS, POLL_RUN_SCHEMA, RAW_RESPONSE_SCHEMA
 from wxspark.session import checkpoint_frame
 from wxspark.sinks.files import (
     Change,
@@ -155,6 +155,54 @@ def poll_and_store(
     return poll_id
 
 
+#: Answers landed at a time, so that a stopped run keeps those it has.
+REQUESTS_PER_LANDING = 10_000
+
+
+def complete_last_poll(
+    spark: SparkSession,
+    locations: DataFrame,
+    poll_runs_path: str,
+    landing: str,
+    transport: Transport | None = None,
+    service: Service | None = None,
+    requests_per_second: float = 50.0,
+) -> DataFrame:
+    """Ask only the locations that the latest started run has no answer for, and close the run.
+
+    A fetch that did not fail is an answer, also if its document is rejected.  New answers land
+    under the run's ``poll_id`` in portions, so a restart asks only what is still missing.
+    ``finished_at`` is recorded after the last of them.
+
+    Returns one row per location of the run: ``site_id``, ``poll_id``, whether it was ``asked`` now,
+    and the ``http_status`` and ``outcome`` of its answer.  No run was started: no rows.
+    """
+    finish_pending(spark, poll_runs_path)
+    runs = spark.read.schema(POLL_RUN_SCHEMA).parquet(poll_runs_path)
+    run = runs.filter("started_at is not null").orderBy(F.desc("started_at"), F.desc("poll_id")).first()
+    landed = spark.read.schema(RAW_RESPONSE_SCHEMA).parquet(landing)
+    poll_id, units = (run.poll_id, run.units) if run else (None, DEFAULT_UNITS)
+    requests = request_urls(locations.filter(F.lit(run is not None)), units=units)
+    before = landed.agg(F.max("fetch_id")).first()[0] or 0
+    answered = decode_responses(landed.filter(F.col("poll_id") == poll_id)).filter("outcome <> 'failed'")
+    missing = checkpoint_frame(requests.join(answered, "site_id", "left_anti"))
+    n_portions = -(-missing.count() // REQUESTS_PER_LANDING)
+    for i in range(n_portions):
+        portion = missing.filter(F.pmod(F.xxhash64("site_id"), F.lit(n_portions)) == i)
+        answers = service(portion) if service else request_all(portion, transport, requests_per_second=requests_per_second)
+        land_answers(spark, answers, poll_id, landing, after=before)
+    if run:
+        ended = F.when(F.col("poll_id") == poll_id, F.lit(_utc_now()).cast("timestamp_ntz")).otherwise(F.col("finished_at"))
+        commit(spark, poll_runs_path, [Change(poll_runs_path, runs.withColumn("finished_at", ended))])
+    now = spark.read.schema(RAW_RESPONSE_SCHEMA).parquet(landing).filter(F.col("poll_id") == poll_id)
+    is_new = F.col("fetch_id") > before
+    known = decode_responses(now).filter(is_new | (F.col("outcome") != "failed"))
+    last = known.groupBy("site_id").agg(
+        F.max_by(F.struct(is_new.alias("asked"), "http_status", "outcome"), F.struct("requested_at", "fetch_id")).alias("last")
+    )
+    return requests.join(last, "site_id").select("site_id", F.lit(poll_id).cast("bigint").alias("poll_id"), "last.*")
+
+
 def repair_history(spark: SparkSession, paths: TablePaths) -> DataFrame:
     """Bring rows stored in Celsius to Kelvin and take out rows with impossible values.
 
