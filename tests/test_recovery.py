@@ -46,6 +46,30 @@ def test_stopped_swap_is_finished_by_the_next_job(spark, tables, monkeypatch):
     assert read(stopped) == read(clean)
 
 
+def test_history_and_applied_runs_never_disagree(spark, tables, monkeypatch):
+    """A stop before, between or after the tables of a commit leaves all old or all new to the next job."""
+    clean = managed(spark, tables)
+    batch = tables["raw_responses"], tables["poll_runs"], tables["applied_polls"]
+    want = rows(jobs.resume_unapplied_polls(spark, *batch, clean))
+    runs = lambda paths: rows(spark.read.parquet(paths.applied).select("poll_id"))
+    overwrite = files._overwrite
+    for n_done in (0, 1):
+        paths, done = managed(spark, tables), []
+
+        def stop_after(*change):
+            if len(done) == n_done:
+                raise KeyboardInterrupt
+            done.append(overwrite(*change))
+
+        with monkeypatch.context() as m:
+            m.setattr(files, "_overwrite", stop_after)
+            with pytest.raises(KeyboardInterrupt):
+                jobs.resume_unapplied_polls(spark, *batch, paths)
+        jobs.summarize(spark, paths)
+        assert rows(files.read_partitioned_history(spark, paths.history).drop("day")) == want
+        assert runs(paths) == runs(clean)
+
+
 def test_resuming_and_replaying_change_nothing(spark, tables):
     paths = managed(spark, tables)
     batch = tables["raw_responses"], tables["poll_runs"]

@@ -72,6 +72,67 @@ def test_replay_undoes_no_newer_response(spark, tables):
         assert_same_rows([r.asDict() for r in jobs.replay_applied_polls(spark, *inputs, paths).collect()], want, KEY)
 
 
+def test_undone_runs_leave_the_history(spark, tables):
+    low, high = catalog.DEFAULT_UNDONE
+    undone = {r["poll_id"] for r in tables["applied_polls"] if low <= r["applied_at"] < high}
+    fetches = {r["fetch_id"] for r in tables["raw_responses"] if r["poll_id"] in undone}
+    orders = {key_of(r): (r["requested_at"], r["fetch_id"]) for r in tables["history_writes"]}
+    last = {key_of(r): r for r in incoming(tables, {r["poll_id"] for r in tables["applied_polls"]} - undone)}
+    want, n_hit = [], 0
+    for row in tables["weather_data"]:
+        order = orders.get(key_of(row), (None, None))
+        if order[1] in fetches:
+            n_hit += 1
+            if key_of(row) not in last:
+                continue
+            order = last[key_of(row)]["order"]
+            row = {**{c: last[key_of(row)][c] for c in bf.STORED}, "city_name": row["city_name"]}
+        want.append({**row, "requested_at": order[0], "fetch_id": order[1]})
+    assert n_hit and len(want) < len(tables["weather_data"])
+    paths = catalog._managed_with_order(spark, FOLDER, "undo")
+    inputs = [read_table(spark, FOLDER, n) for n in ("raw_responses", "poll_runs", "applied_polls")]
+    assert_same_rows([r.asDict() for r in jobs.undo_applied_polls(spark, *inputs, low, high, paths).collect()], want, KEY)
+    assert spark.read.parquet(paths.undone).count() == len(tables["weather_data"]) - len(want)
+    left = spark.read.parquet(paths.applied)
+    assert {r.poll_id for r in left.collect()} == {r["poll_id"] for r in tables["applied_polls"]} - undone
+    again = jobs.undo_applied_polls(spark, *inputs[:2], left, low, high, paths)
+    assert_same_rows([r.asDict() for r in again.collect()], want, KEY)
+
+
+def test_pruned_responses_are_the_needed_ones(spark, tables):
+    applied = {r["poll_id"] for r in tables["applied_polls"]}
+    fetches = {r["fetch_id"]: r for r in tables["raw_responses"]}
+    needed = {i for i, r in fetches.items() if r["poll_id"] not in applied or bf.decode(r)[0] == "rejected"}
+    by_key = defaultdict(list)
+    for r in incoming(tables, applied):
+        by_key[key_of(r)].append(r["order"][1])
+    needed |= {i for ids in by_key.values() for i in (ids[0], ids[-1])}
+    assert len(needed) < len(fetches)
+    got = [r.asDict() for r in catalog.prune_responses(spark, FOLDER).collect()]
+    assert_same_rows(got, [fetches[i] for i in needed], ["fetch_id"])
+
+
+def test_summary_per_location(spark, tables):
+    cities = {r["site_id"]: r["city"] for r in rows_of(spark, "locations")}
+    sites = defaultdict(set)
+    for r in {r["fetch_id"]: r for r in tables["raw_responses"]}.values():
+        outcome, fields = bf.decode(r)
+        if outcome == "ok" and r["site_id"] in cities:
+            sites[key_of(fields)[:2]].add(r["site_id"])
+    copies = [{**row, "city_name": site} for row in tables["weather_data"] if row["city_name"] is not None for site in sites[key_of(row)[:2]]]
+    sizes = defaultdict(int)
+    for row in filter(is_complete, copies):
+        sizes[row["city_name"], day_of(row)] += 1
+    names = [name for name, _ in SUMMARY_MEASURES]
+    want = [
+        {"site_id": site, "day": day, "city": cities[site], **dict(zip(names, means)), "n_obs": sizes[site, day]}
+        for (site, day), means in summarised(copies).items()
+    ]
+    assert want
+    got = [r.asDict() for r in catalog.location_daily_summary(spark, FOLDER).collect()]
+    assert_same_rows(got, want, ["site_id", "day"])
+
+
 def is_missing(value):
     return value is None or (isinstance(value, float) and math.isnan(value))
 

@@ -104,6 +104,18 @@ def daily_summary(history: DataFrame) -> DataFrame:
     return _summary_input(history).groupBy(CITY, "day").agg(*mean_measures())
 
 
+def location_daily_summary(history: DataFrame, locations: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The nine daily means per configured location, under its own name, with ``n_obs``.
+
+    A location's places are the coordinates that the service gave in its responses.  Each is
+    listed once per location, so an observation counts once however many responses name it.
+    """
+    place = ["latitude", "longitude"]
+    places = parsed.select("site_id", *place).distinct().join(locations.select("site_id", "city"), "site_id")
+    means = _summary_input(history).join(places, place).groupBy("site_id", "day", "city")
+    return means.agg(*mean_measures(), F.count(F.lit(1)).alias("n_obs"))
+
+
 def hourly_city_means(history: DataFrame) -> DataFrame:
     """The nine means per city and UTC hour (``hour_start``), with ``n_obs``."""
     return (

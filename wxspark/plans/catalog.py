@@ -203,10 +203,33 @@ def summary_changes(old: DataFrame, new: DataFrame, rel_tol: float = 1e-9) -> Da
     ).filter(F.col("change").isNotNull())
 
 
+def _managed_with_order(spark: SparkSession, folder: str, name: str) -> jobs.TablePaths:
+    """A managed history that knows which response last wrote each row."""
+    paths = jobs.TablePaths.under(scratch_path(spark, name))
+    jobs.init_history(merge.with_recorded_order(_history(spark, folder), read_table(spark, folder, "history_writes")), paths)
+    return paths
+
+
+#: Runs applied in this time are undone by default: March and April 2024.
+DEFAULT_UNDONE = (_dt.datetime(2024, 3, 1), _dt.datetime(2024, 5, 1))
+
+
+def undo_applied_polls(spark: SparkSession, folder: str, between: tuple = DEFAULT_UNDONE) -> DataFrame:
+    """Take wrongly merged poll runs back out of the history, so that they can be merged afresh."""
+    paths = _managed_with_order(spark, folder, "undo")
+    applied = read_table(spark, folder, "applied_polls")
+    return jobs.undo_applied_polls(spark, _raw(spark, folder), _runs(spark, folder), applied, *between, paths)
+
+
+def prune_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed responses that later merges, replays and rebuilds still need."""
+    landing = scratch_path(spark, "prune") + "/raw_responses"
+    return jobs.prune_responses(spark, _raw(spark, folder), read_table(spark, folder, "applied_polls"), landing)
+
+
 def replay_applied_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the runs already applied once more; no older response undoes a newer one."""
-    paths = jobs.TablePaths.under(scratch_path(spark, "replay"))
-    jobs.init_history(merge.with_recorded_order(_history(spark, folder), read_table(spark, folder, "history_writes")), paths)
+    paths = _managed_with_order(spark, folder, "replay")
     applied = read_table(spark, folder, "applied_polls")
     return jobs.replay_applied_polls(spark, _raw(spark, folder), _runs(spark, folder), applied, paths)
 
@@ -330,6 +353,12 @@ def city_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return summary.city_day_coverage(_history(spark, folder))
 
 
+def location_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean conditions per configured location under its own name."""
+    parsed = parse.parse_responses(_raw(spark, folder))
+    return summary.location_daily_summary(_history(spark, folder), read_table(spark, folder, "locations"), parsed)
+
+
 def shared_city_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names under which several places are stored."""
     return summary.shared_city_names(_history(spark, folder))

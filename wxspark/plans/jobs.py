@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxspark.operators.locations import DEFAULT_UNITS, request_urls
-from wxspark.operators.merge import incoming_rows
-from wxspark.operators.parse import decode_responses, failures, parse_responses, parsed, quarantined
+from wxspark.operators.merge import SEQ_COLUMNS, incoming_rows
+from wxspark.operators.parse import decode_responses, distinct_fetches, failures, parse_responses, parsed, quarantined
 from wxspark.operators.stats import repaired
 from wxspark.operators.summary import daily_summary
-from wxspark.schemas import APPLIED_POLL_SCHEMA, HISTORY_COLUMNS, POLL_RUN_SCHEMA, RAW_RESPONSE_SCHEMA
+from wxspark.schemas import (
+    APPLIED_POLL_SCHEMA, HISTORY_COLUMNS, HISTORY_KEY, POLL_RUN_SCHEMA, RAW_RESPONSE_SCHEMA, UPDATED_COLUMNS,
+)
 from wxspark.session import checkpoint_frame
 from wxspark.sinks.files import (
     Change,
@@ -46,6 +48,7 @@ class TablePaths:
     failures: str
     applied: str
     removed: str
+    undone: str
 
     @classmethod
     def under(cls, root: str) -> "TablePaths":
@@ -57,6 +60,7 @@ class TablePaths:
             failures=f"{root}/fetch_failures",
             applied=f"{root}/applied_polls",
             removed=f"{root}/removed_rows",
+            undone=f"{root}/undone_rows",
         )
 
 
@@ -263,10 +267,75 @@ def replay_applied_polls(
     """
     again = raw.join(applied_polls.select("poll_id"), "poll_id", "left_semi")
     ingest(spark, again, poll_runs, paths)
+    return _with_order(spark, paths)
+
+
+def _with_order(spark: SparkSession, paths: TablePaths) -> DataFrame:
+    """The history with the order of the response that last wrote each row."""
     stored = read_partitioned_history(spark, paths.history, with_seq=True)
     return stored.select(*HISTORY_COLUMNS, "value_seq.requested_at", "value_seq.fetch_id")
 
 
+def undo_applied_polls(
+    spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, applied_polls: DataFrame,
+    since: datetime, until: datetime, paths: TablePaths,
+) -> DataFrame:
+    """Take the runs applied from ``since`` to before ``until`` (UTC) back out of the history.
+
+    A row that such a run wrote last keeps its name and gets the values of the latest response
+    among the other applied runs.  Without one the row is taken out and kept at ``paths.undone``.
+    The runs leave the list of applied ones in the same commit, so that
+    :func:`resume_unapplied_polls` merges them afresh.  Undoing them again changes nothing.
+
+    Returns what :func:`replay_applied_polls` does.
+    """
+    finish_pending(spark, paths.history)
+    low, high = (F.lit(t.isoformat()).cast("timestamp_ntz") for t in (since, until))
+    is_undone = (F.col("applied_at") >= low) & (F.col("applied_at") < high)
+    kept_runs = checkpoint_frame(applied_polls.select("poll_id", "applied_at").filter(~is_undone))
+    undone_runs = applied_polls.filter(is_undone).select("poll_id")
+    fetches = raw.join(undone_runs, "poll_id", "left_semi").select("fetch_id", F.lit(True).alias("undone")).distinct()
+    others = incoming_rows(parse_responses(raw.join(kept_runs, "poll_id", "left_semi")), poll_runs)
+    last = others.groupBy(*HISTORY_KEY).agg(F.max_by(F.struct(*UPDATED_COLUMNS, "seq"), "seq").alias("last"))
+    stored = read_partitioned_history(spark, paths.history, with_seq=True).drop("day")
+    marked = checkpoint_frame(stored.withColumn("fetch_id", F.col("value_seq.fetch_id")).join(fetches, "fetch_id", "left").drop("fetch_id"))
+    hit = checkpoint_frame(marked.filter("undone").drop("undone").join(last, HISTORY_KEY, "left"))
+    rebuilt = hit.filter("last is not null").select(
+        *HISTORY_KEY, "city_name", *[F.col("last").getField(c).alias(c) for c in UPDATED_COLUMNS],
+        "name_seq", F.col("last.seq").alias("value_seq"),
+    )
+    rows = marked.filter("undone is null").select(*HISTORY_COLUMNS, *SEQ_COLUMNS).unionByName(rebuilt)
+    taken_out = hit.filter("last is null").select(*HISTORY_COLUMNS, *SEQ_COLUMNS)
+    if history_exists(spark, paths.undone):
+        taken_out = spark.read.schema(taken_out.schema).parquet(paths.undone).unionByName(taken_out)
+    commit(spark, paths.history, [
+        Change(paths.history, rows, by_day=True), Change(paths.applied, kept_runs), Change(paths.undone, taken_out),
+    ])
+    return _with_order(spark, paths)
+
+
+def prune_responses(spark: SparkSession, raw: DataFrame, applied_polls: DataFrame, landing: str) -> DataFrame:
+    """Shrink the landed responses to those that later merges, replays and rebuilds still need.
+
+    Runs not yet applied keep every fetch.  Of the others, a place and time needs its first
+    response (for the name) and its last (for the values); rejected documents stay too, since a
+    mended decoder may read them.  The table at ``landing`` is replaced as a whole.
+    """
+    finish_pending(spark, landing)
+    is_applied = applied_polls.select("poll_id", F.lit(True).alias("applied")).distinct()
+    decoded = checkpoint_frame(decode_responses(raw).join(is_applied, "poll_id", "left"))
+    order = F.struct("requested_at", "fetch_id")
+    ends = decoded.filter("applied and outcome = 'ok'").groupBy(*HISTORY_KEY).agg(
+        F.min_by("fetch_id", order).alias("first"), F.max_by("fetch_id", order).alias("last")
+    )
+    needed = decoded.filter("applied is null or outcome = 'rejected'").select("fetch_id").union(
+        ends.select(F.explode(F.array("first", "last")))
+    )
+    kept = distinct_fetches(raw.join(needed.distinct(), "fetch_id", "left_semi")).select(*raw.columns)
+    commit(spark, landing, [Change(landing, kept)])
+    return spark.read.schema(RAW_RESPONSE_SCHEMA).parquet(landing)
+
+
 def rebuild_history_days(
     spark: SparkSession, raw: DataFrame, poll_runs: DataFrame, days: list, paths: TablePaths
 ) -> DataFrame:
