@@ -49,3 +49,14 @@ def test_imputation_fills_only_missing_values(spark):
     before = hist.filter(F.col("wind_deg").isNotNull() & ~F.isnan("wind_deg")).count()
     after = out.filter(F.col("wind_deg").isNotNull() & ~F.isnan("wind_deg")).count()
     assert after >= before
+
+
+def test_directions_around_north_average_to_north(spark):
+    """History rows made up for the test: wind from 350 and 10 degrees in turn, sometimes unknown."""
+    template = climate.complete_rows(_history(spark)).limit(1).drop("wind_deg", "dt")
+    unknown = F.col("id") % 10 == 0
+    direction = F.when(~unknown, F.when(F.col("id") % 2 == 0, 350.0).otherwise(10.0))
+    rows = spark.range(400).select(F.col("id").alias("dt"), direction.alias("wind_deg")).crossJoin(template)
+    filled = climate.impute_missing_measures(rows).filter("array_contains(imputed, 'wind_deg')").collect()
+    assert len(filled) == 40
+    assert all(min(r.wind_deg, 360 - r.wind_deg) < 15 and r.complete_after for r in filled)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
-from wxspark.operators import health, parse
+from wxspark.operators import health, merge, parse
 from wxspark.plans import catalog, jobs
 from wxspark.schemas import RAW_RESPONSE_SCHEMA
 from wxspark.sources.tables import read_table
@@ -133,3 +133,45 @@ def test_hourly_windows_close_on_accepted_readings_only(spark):
         (start, start + hour): ("Town", pytest.approx(288.15), 2),
         (start + hour, start + 2 * hour): ("Town", pytest.approx(303.15), 1),
     }
+
+
+def test_records_alert_once_when_their_response_lands(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = spark.createDataFrame([(1, "metric")], "poll_id long, units string")
+    stored = [(2.0, 1.0, 280.0 + i) for i in range(10)] + [(2.0, 1.0, x) for x in (10.0, None, float("nan"))]
+    history = spark.createDataFrame(stored, "latitude double, longitude double, temp double")
+    landings = [
+        [_reading(1, 5, 20), _reading(2, 5, 16), _reading(3, 5, 15.852), _reading(4, 5, 500)],
+        [_reading(1, 5, 20), _reading(5, 5, 10), _reading(6, 1, 0), _reading(7, 1, 0, sections="")],
+        [_reading(6, 1, 0), _reading(8, 6, 21)],
+    ]
+    for rows in landings:
+        spark.createDataFrame(rows, RAW_RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        args = (spark, f"{root}/landing", runs, history, f"{root}/out", f"{root}/checkpoint")
+        alerts = stream_jobs.record_alerts(*args)
+    got = sorted((r.fetch_id, r.record, r.temp_kelvin, r.record_kelvin) for r in alerts.collect())
+    assert got == [
+        (1, "high", pytest.approx(293.15), 289.0),
+        (2, "high", pytest.approx(289.15), 289.0),
+        (6, "low", pytest.approx(273.15), 280.0),
+        (8, "high", pytest.approx(294.15), 289.0),
+    ]
+    assert stream_jobs.temperature_records(history, min_readings=11).count() == 0
+
+
+def test_record_alerts_equal_those_of_one_batch(spark, landing):
+    zone, folder = landing
+    history, runs = read_table(spark, folder, "weather_data"), read_table(spark, folder, "poll_runs")
+    got = _out_of_order(zone, lambda landed, *paths: stream_jobs.record_alerts(spark, landed, runs, history, *paths))
+    stored = {}
+    for row in history.select("latitude", "longitude", "temp").collect():
+        if row.temp is not None and 173.15 <= row.temp <= 343.15:
+            stored.setdefault((row.latitude, row.longitude), []).append(row.temp)
+    want = {}
+    for row in merge.to_stored_units(parse.parse_responses(read_table(spark, folder, "raw_responses")), runs).collect():
+        temps = stored.get((row.latitude, row.longitude), [])
+        if len(temps) >= 10 and row.temp is not None and 173.15 <= row.temp <= 343.15:
+            if row.temp > max(temps) + 0.005 or row.temp < min(temps) - 0.005:
+                want[row.fetch_id] = "high" if row.temp > max(temps) else "low"
+    rows = got.collect()
+    assert want and len(rows) == len(want) and {r.fetch_id: r.record for r in rows} == want

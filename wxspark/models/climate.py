@@ -14,16 +14,18 @@ Training uses Spark ML estimators, which run distributed over the partitions.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxspark.functions.time import utc_day
 from wxspark.functions.units import kelvin_to_celsius, ms_to_kmh
+from wxspark.operators.stats import TEMP_LIMITS
 from wxspark.operators.summary import complete_rows, is_complete
 
 PLACE = ["latitude", "longitude"]
@@ -88,7 +90,7 @@ def plausible_rows(history: DataFrame) -> DataFrame:
     Rows an older loader stored in Celsius and sensor glitches would otherwise
     dominate squared-error training.
     """
-    return complete_rows(history).filter(F.col("temp").between(173.15, 343.15))
+    return complete_rows(history).filter(F.col("temp").between(*TEMP_LIMITS))
 
 
 def daily_place_features(history: DataFrame) -> DataFrame:
@@ -153,36 +155,42 @@ def _usable(c: str):
     return F.col(c).isNotNull() & ~F.isnan(c)
 
 
+def _learned_values() -> dict[str, Column]:
+    """What the models predict: a direction as sine and cosine, so that 350 and 10 degrees average to north."""
+    angle = F.radians("wind_deg")
+    return {"_sine": F.sin(angle), "_cosine": F.cos(angle), "_distance": F.col("visibility")}
+
+
+def _predicted_measures() -> dict[str, Column]:
+    direction = F.degrees(F.atan2("_pred_sine", "_pred_cosine"))
+    return {
+        "wind_deg": F.pmod(direction + F.lit(360.0), F.lit(360.0)),
+        "visibility": F.greatest(F.col("_pred_distance"), F.lit(0.0)),
+    }
+
+
 def impute_missing_measures(history: DataFrame, seed: int = 11) -> DataFrame:
     """Fill missing ``wind_deg`` and ``visibility`` with learned predictions.
 
-    A gradient-boosted regressor per measure is trained on complete rows; rows
-    whose measure is missing but whose inputs are present get the prediction.
-    Returns every history row with the filled columns, ``imputed`` (the names
-    filled) and ``complete_after`` (whether the row now counts in the summary).
+    Gradient-boosted regressors are trained on complete rows; rows whose measure is
+    missing but whose inputs are present get the prediction.  Returns every history row
+    with the filled columns, ``imputed`` (the names filled) and ``complete_after``
+    (whether the row now counts in the summary).
     """
     base = history.withColumn("_hour", F.floor(F.pmod("dt", F.lit(86400)) / 3600).cast("double"))
-    inputs_ok = None
-    for c in IMPUTE_INPUTS:
-        cond = _usable(c)
-        inputs_ok = cond if inputs_ok is None else inputs_ok & cond
-    train = complete_rows(base)
-    out = base
-    for target in IMPUTED:
-        model = Pipeline(stages=[
-            VectorAssembler(inputCols=IMPUTE_INPUTS, outputCol="_features"),
-            GBTRegressor(featuresCol="_features", labelCol=target, predictionCol=f"_pred_{target}", maxIter=20, seed=seed),
-        ]).fit(train)
-        need = ~_usable(target) & inputs_ok
-        scored = model.transform(out.filter(need)).drop("_features")
-        kept = out.filter(~need).withColumn(f"_pred_{target}", F.lit(None).cast("double"))
-        out = kept.unionByName(scored)
-    filled = {
-        "wind_deg": F.coalesce(F.when(_usable("wind_deg"), F.col("wind_deg")), F.pmod(F.col("_pred_wind_deg"), F.lit(360.0))),
-        "visibility": F.coalesce(F.when(_usable("visibility"), F.col("visibility")), F.greatest(F.col("_pred_visibility"), F.lit(0.0))),
-    }
-    imputed = F.filter(
-        F.array(*[F.when(F.col(f"_pred_{t}").isNotNull(), F.lit(t)) for t in IMPUTED]), lambda x: x.isNotNull()
-    )
-    result = out.withColumn("imputed", imputed).withColumns(filled).drop("_hour", *[f"_pred_{t}" for t in IMPUTED])
+    assembler = VectorAssembler(inputCols=IMPUTE_INPUTS, outputCol="_features")
+    train = assembler.transform(complete_rows(base).withColumns(_learned_values()))
+    inputs_ok = reduce(Column.__and__, map(_usable, IMPUTE_INPUTS))
+    need = inputs_ok & ~reduce(Column.__and__, map(_usable, IMPUTED))
+    scored = assembler.transform(base.filter(need))
+    for target in _learned_values():
+        model = GBTRegressor(featuresCol="_features", labelCol=target, predictionCol=f"_pred{target}", maxIter=20, seed=seed)
+        scored = model.fit(train).transform(scored)
+    predicted = _predicted_measures()
+    names = F.array(*[F.when(~_usable(c), F.lit(c)) for c in IMPUTED])
+    scored = scored.withColumn("imputed", F.filter(names, lambda x: x.isNotNull()))
+    scored = scored.withColumns({c: F.when(_usable(c), F.col(c)).otherwise(predicted[c]) for c in IMPUTED})
+    kept = base.filter(~need).withColumn("imputed", F.array().cast("array<string>"))
+    columns = [*history.columns, "imputed"]
+    result = kept.select(*columns).unionByName(scored.select(*columns))
     return result.withColumn("complete_after", is_complete(result))

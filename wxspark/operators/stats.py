@@ -137,12 +137,15 @@ def sigma_clipped_daily_means(history: DataFrame, sigmas: float = 3.0) -> DataFr
 
 
 #: Range checks on stored observations: name, columns read, inclusive bounds.
+#: Possible air temperatures in Kelvin.
+TEMP_LIMITS = (173.15, 343.15)
+
 RANGE_CHECKS = [
     ("clouds_range", ["clouds_all"], 0.0, 100.0),
     ("humidity_range", ["humidity"], 0.0, 100.0),
     ("negative", ["wind_speed", "wind_gust", "visibility", "rain_1h"], 0.0, None),
     ("pressure_range", ["pressure"], 870.0, 1085.0),
-    ("temp_range", ["temp", "feels_like", "temp_min", "temp_max"], 173.15, 343.15),
+    ("temp_range", ["temp", "feels_like", "temp_min", "temp_max"], *TEMP_LIMITS),
     ("wind_deg_range", ["wind_deg"], 0.0, 360.0),
 ]
 

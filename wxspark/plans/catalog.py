@@ -535,6 +535,17 @@ def streaming_failure_alerts(spark: SparkSession, folder: str, min_failures: int
     )
 
 
+def streaming_record_alerts(spark: SparkSession, folder: str, min_readings: int = 10) -> DataFrame:
+    """Readings that beat the stored temperature records of their place, from the stream of landings."""
+    from wxspark.streaming import jobs as stream_jobs
+
+    root = scratch_path(spark, "stream-records")
+    return stream_jobs.record_alerts(
+        spark, _landing(folder), _runs(spark, folder), _history(spark, folder),
+        f"{root}/alerts", f"{root}/_checkpoint", min_readings,
+    )
+
+
 def streaming_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest parsed reading per site, maintained from the stream of landings."""
     from wxspark.streaming import jobs as stream_jobs

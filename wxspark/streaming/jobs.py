@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wxspark.functions.time import epoch_to_timestamp, hour_start, ntz_to_epoch_seconds, utc_day
 from wxspark.operators.merge import incoming_rows, to_stored_units
 from wxspark.operators.parse import distinct_fetches, fetch_outcomes, parse_responses, parsed
+from wxspark.operators.stats import TEMP_LIMITS
 from wxspark.operators.summary import daily_summary
 from wxspark.plans.jobs import TablePaths, decode_batch, report_rejects
 from wxspark.session import checkpoint_frame
@@ -31,6 +32,9 @@ from wxspark.streaming.landing import (
     time_span,
 )
 
+#: Kelvin by which a reading must beat a record, so that rounding alone never does.
+RECORD_MARGIN = 0.005
+
 
 # ---------------------------------------------------------------- exactly-once landing
 
@@ -92,6 +96,45 @@ def failure_alerts(
     return reached(spark.read.parquet(bad_path))
 
 
+def temperature_records(history: DataFrame, min_readings: int = 10) -> DataFrame:
+    """Lowest and highest plausible ``temp`` of every place with ``min_readings`` such rows."""
+    plausible = history.filter(F.col("temp").between(*TEMP_LIMITS)).groupBy("latitude", "longitude")
+    found = plausible.agg(F.min("temp").alias("lowest"), F.max("temp").alias("highest"), F.count(F.lit(1)).alias("n"))
+    return found.filter(F.col("n") >= min_readings).drop("n")
+
+
+def record_alerts(
+    spark: SparkSession, landing: str, poll_runs: DataFrame, history: DataFrame, out_path: str, checkpoint: str,
+    min_readings: int = 10,
+) -> DataFrame:
+    """Readings warmer or colder than anything stored for their place, as soon as they land.
+
+    The records are taken from ``history`` once, one row a place, before the stream starts.
+    A reading must beat them by more than rounding (``RECORD_MARGIN``) and be plausible
+    itself.  Alerts are appended to ``out_path`` in the micro-batch in which a response first
+    lands; repeated landings, repeated micro-batches and later corrections change nothing.
+    """
+    records = checkpoint_frame(temperature_records(history, min_readings))
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        readings = to_stored_units(parse_responses(batch), poll_runs).withColumnRenamed("temp", "temp_kelvin")
+        temp, lowest, highest = F.col("temp_kelvin"), F.col("lowest"), F.col("highest")
+        high, low = temp > highest + RECORD_MARGIN, temp < lowest - RECORD_MARGIN
+        beaten = readings.filter(temp.between(*TEMP_LIMITS)).join(
+            records.withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"}),
+            (F.col("latitude") == F.col("_latitude")) & (F.col("longitude") == F.col("_longitude")),
+        ).filter(high | low)
+        return beaten.select(
+            "fetch_id", "site_id", "requested_at", "latitude", "longitude", "dt", "city_name",
+            F.when(high, "high").otherwise("low").alias("record"),
+            "temp_kelvin",
+            F.when(high, highest).otherwise(lowest).alias("record_kelvin"),
+        )
+
+    append_new_fetches(spark, landing, out_path, checkpoint, alerts)
+    return spark.read.parquet(out_path)
+
+
 def latest_conditions(
     spark: SparkSession, landing: str, poll_runs: DataFrame, out_path: str, checkpoint: str
 ) -> DataFrame:
