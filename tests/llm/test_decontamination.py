@@ -55,6 +55,17 @@ def test_hits_match_search(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, t in texts if not search(t, items)[3]}
 
 
+def test_each_row_is_judged_by_its_own_text(spark):
+    """Made-up rows whose ids are missing or repeated."""
+    bench = spark.createDataFrame([(1, "alpha beta gamma"), (2, "delta epsilon")], "item_id long, text string")
+    rows = [(None, "alpha beta gamma", "a"), (None, "clean", "b"), (5, "Delta, epsilon!", "c"), (5, "clean", "d"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, document string")
+    for block_chars in (2_000_000, 1):
+        left = drop_contaminated(docs, bench, block_chars)
+        assert left.columns == docs.columns
+        assert {tuple(r) for r in left.collect()} == {rows[1], rows[3], rows[4]}
+
+
 def test_removed_spans_leave_no_hit(spark):
     texts, items = invented_tables()
     items = [x for x in items if len(words_of(x[1])) >= 13]

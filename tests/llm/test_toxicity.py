@@ -45,6 +45,8 @@ def test_neutral_mentions_do_not_raise_the_score(spark):
     assert null == empty
     left = toxicity.drop_toxic(docs.withColumn("score", F.lit("a")), model, 0.9)
     assert left.columns == ["doc_id", "text", "score"] and left.count() == 5
+    shared_id = docs.withColumn("doc_id", F.when(F.col("doc_id") > 1, 7))
+    assert sorted(r.text or "" for r in toxicity.drop_toxic(shared_id, model, 0.9).collect()) == sorted(x or "" for x in texts if x != texts[3])
 
 
 def test_few_or_no_labels(spark):

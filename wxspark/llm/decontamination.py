@@ -7,12 +7,13 @@ windows are looked up in it, and every hit is verified on the words themselves.
 
 A document is contaminated when at least one word in twenty lies in a hit.
 
-The benchmark reaches the driver and the executors in blocks of at most
-``block_chars`` characters, one scan of the documents each, so memory stays bounded
-however large the benchmark is; usual benchmarks fit in one block.
+The benchmark reaches the driver and the executors in blocks of about ``block_chars``
+characters.  Usual benchmarks fit in one.  With more, the documents and their hits so far
+are stored between blocks, so that one block is in memory at a time.
 
 Defined cases: null and empty texts have no words and no hits; a null ``item_id`` marks
 words but is not listed; items that share an id count once; an empty benchmark hits nothing.
+Every document is judged by its own text, so null and repeated ``doc_id`` make no difference.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from wxspark.llm.words import (
     text_buffer,
     window_hashes,
 )
+from wxspark.session import checkpoint_frame
 
 WINDOW_WORDS = 13
 #: A document is contaminated when hits cover at least one word in this many.
@@ -86,7 +89,7 @@ def _scanner(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
             probes[size] = np.zeros(1 << _PROBE_BITS, bool)
             probes[size][np.fromiter(by_hash, np.uint64) >> np.uint64(64 - _PROBE_BITS)] = True
         for batch in batches:
-            data, bounds = text_buffer(batch.column("text"))
+            data, bounds = text_buffer(pc.struct_field(batch.column("document"), "text"))
             counts, spans, items = [], batch.column("hit_spans").to_pylist(), batch.column("hit_items").to_pylist()
             for i, j in groups(bounds):
                 part = data[bounds[i] : bounds[j]]
@@ -126,27 +129,26 @@ def _merged(spans: list[dict]) -> list[dict]:
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        block.append(tuple(row))
-        size += len(row[1] or "")
         if size >= block_chars:
             yield block
             block, size = [], 0
+        block.append(tuple(row))
+        size += len(row[1] or "")
     yield block
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``doc_id``, ``text`` and what of ``benchmark`` each document holds.
-
-    Adds ``n_words``, ``hit_spans`` (merged runs of hit words: ``word``, ``words`` and the
-    UTF-8 bytes from ``byte`` to ``end``), ``hit_items`` (sorted distinct ids), ``n_hit``
-    and ``contaminated``.
-    """
+def _with_hits(docs: DataFrame, benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """Every row of ``docs`` as the struct ``document``, next to what of ``benchmark`` its text holds."""
     span = "array<struct<word: bigint, words: bigint, byte: bigint, end: bigint>>"
     found = docs.select(
-        "doc_id", "text", F.lit(0).cast("bigint").alias("n_words"),
+        F.struct("*").alias("document"), F.lit(0).cast("bigint").alias("n_words"),
         F.array().cast(span).alias("hit_spans"), F.array().cast("array<string>").alias("hit_items"),
     )
+    shared = None
     for block in _blocks(benchmark, block_chars):
+        if shared:
+            found = checkpoint_frame(found)
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast(benchmark_windows(block))
         found = found.mapInArrow(_scanner(shared), found.schema)
     covered = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, x: total + x["words"])
@@ -155,10 +157,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int =
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id``, ``text`` and what of ``benchmark`` each document holds.
+
+    Adds ``n_words``, ``hit_spans`` (merged runs of hit words: ``word``, ``words`` and the
+    UTF-8 bytes from ``byte`` to ``end``), ``hit_items`` (sorted distinct ids), ``n_hit``
+    and ``contaminated``.
+    """
+    found = _with_hits(docs.select("doc_id", "text"), benchmark, block_chars)
+    return found.select("document.*", "n_words", "hit_spans", "hit_items", "n_hit", "contaminated")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` without contaminated documents, all columns unchanged."""
-    found = find_contamination(docs, benchmark).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return _with_hits(docs, benchmark, block_chars).filter("not contaminated").select("document.*")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -199,23 +199,35 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def _scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Every batch with the scores of its texts."""
+        lookup = _Lookup(self.features) if len(self.features) else None
+        for batch in batches:
+            found = [np.zeros(0)]
+            for n, rows, hashes in _features(batch.column("text")):
+                rows, columns = lookup(rows, hashes) if lookup else (rows[:0], rows[:0])
+                found.append(np.bincount(rows, self.weights[columns] if lookup else None, n))
+            yield batch, 1 / (1 + np.exp(-(np.concatenate(found) + self.bias)))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every row of ``docs``."""
-        features, weights, bias = self.features, self.weights, self.bias
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lookup = _Lookup(features) if len(features) else None
-            for batch in batches:
-                found = [np.zeros(0)]
-                for n, rows, hashes in _features(batch.column("text")):
-                    rows, columns = lookup(rows, hashes) if lookup else (rows[:0], rows[:0])
-                    found.append(np.bincount(rows, weights[columns] if lookup else None, n))
-                score = 1 / (1 + np.exp(-(np.concatenate(found) + bias)))
+            for batch, score in self._scores(batches):
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
         id_type = docs.schema["doc_id"].dataType.simpleString()
         return docs.select("doc_id", "text").mapInArrow(scores, f"doc_id {id_type}, score double")
 
+    def keep_below(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows of ``docs`` whose text scores under ``threshold``, decided where they are read."""
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, score in self._scores(batches):
+                yield batch.filter(pa.array(score < threshold))
+
+        return docs.mapInArrow(keep, docs.schema)
+
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, n_features: int = N_FEATURES) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``."""
@@ -243,6 +255,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, n_
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without documents that score ``threshold`` or more, all columns unchanged."""
-    toxic = model.score(docs).filter(F.col("score") >= threshold).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without rows that score ``threshold`` or more, all columns unchanged.
+
+    Every row is judged by its own text, so null and repeated ids make no difference.
+    """
+    return model.keep_below(docs, threshold)
