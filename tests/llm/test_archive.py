@@ -6,6 +6,7 @@ import hashlib
 import random
 
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from wxspark.llm import archive
 from wxspark.llm.queries import archived_pages
@@ -48,10 +49,22 @@ def test_records_come_back_through_the_index(spark, monkeypatch):
     urls = spark.createDataFrame([(u,) for u in wanted], "url string")
     want = sorted(p for p, u, _ in pages if u in wanted)
     assert sorted(r.page_id for r in archive.look_up(directory, urls).collect()) == want
-    monkeypatch.setattr(archive, "MAX_BROADCAST_BLOCKS", 0)
+    monkeypatch.setattr(archive, "BATCH_BYTES", 100)
     assert sorted(r.page_id for r in archive.look_up(directory, urls).collect()) == want
 
 
+def test_many_captures_of_one_url_are_read_by_many_tasks(spark, monkeypatch):
+    """Made-up pages, most of them captures of one URL."""
+    monkeypatch.setattr(archive, "BLOCK_LINES", 10)
+    rows = [(i, "http://a.example/hot" if i % 10 else f"http://a.example/{i}", f"<p>{i}</p>") for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    directory = archive.write_archive(pages, scratch_path(spark, "archive"))
+    found = archive.look_up(directory, pages.select("url")).select("page_id", F.spark_partition_id().alias("task"))
+    rows = found.collect()
+    assert sorted(r.page_id for r in rows) == list(range(400))
+    assert len({r.task for r in rows}) >= 4
+
+
 def test_all_pages_are_found_by_their_urls(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(archive, "read_archive", None)
     pages = invented_pages()

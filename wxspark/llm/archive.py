@@ -6,9 +6,10 @@ contents are stored once: the one with the largest id is a ``response``, the oth
 
 The index has two levels.  Its lines, one per capture, are sorted by the URL with the host
 reversed (``com,example,blog)/path``), so captures of a site stand together, and are cut into
-compressed blocks of ``BLOCK_LINES``.  A sparse directory holds the first and last key and the place of
-every block.  A lookup searches the directory by halves, reads one block, and then reads
-only the wanted records' bytes.
+compressed blocks of ``BLOCK_LINES``.  Every index file ends with the sparse directory of its
+blocks: their first and last keys and places.  The table that :func:`write_archive` returns has
+one row per index file.  A lookup searches the files and then a file's directory by halves,
+reads the blocks that may list the URL, and then only the wanted records' bytes.
 
 Defined cases: null contents are empty; a null URL has an empty key; pages of one URL are kept
 apart by their id; an empty table gives an empty directory; other columns are ignored.
@@ -24,6 +25,8 @@ import uuid
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import groupby, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -35,11 +38,12 @@ from wxspark.llm.storage import locate, read_range
 from wxspark.session import checkpoint_frame
 
 BLOCK_LINES = 3000
-#: Directory entries a task may hold; more are joined by key instead.
-MAX_BROADCAST_BLOCKS = 200_000
+#: Compressed bytes of records that a task unpacks at a time; a larger record stands alone.
+BATCH_BYTES = 8 << 20
 
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
-_DIRECTORY = "first_key string, last_key string, file string, offset bigint, length bigint, n_lines bigint"
+_DIRECTORY = "first_key string, last_key string, file string, offset bigint, length bigint, n_blocks bigint, n_lines bigint"
+_WANTED = "file string, offset bigint, length bigint, url string"
 
 
 def url_key(url: str | None) -> str:
@@ -108,33 +112,37 @@ def _archive_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return write
 
 
+def _packed(rows: list) -> bytes:
+    return gzip.compress("\n".join(map(json.dumps, rows)).encode(), 6, mtime=0)
+
+
+def _unpacked(file: str, offset: int, length: int) -> list[list]:
+    return [json.loads(x) for x in gzip.decompress(read_range(file, offset, length)).decode().split("\n")]
+
+
 def _index_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Writes sorted captures as compressed blocks and gives their directory entries."""
+    """Writes a task's sorted captures as compressed blocks, then their directory, and says where that stands."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(folder)
         system.create_dir(root, recursive=True)
-        name, sink, offset, lines = f"{uuid.uuid4().hex}.cdx.gz", None, 0, []
-
-        def entry() -> pa.RecordBatch:
-            nonlocal sink, offset
-            sink = sink or system.open_output_stream(f"{root}/{name}", compression=None)
-            raw = gzip.compress("\n".join(map(json.dumps, lines)).encode(), 6, mtime=0)
+        name = f"{uuid.uuid4().hex}.cdx.gz"
+        lines = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        block = list(islice(lines, BLOCK_LINES))
+        if not block:
+            return
+        blocks, offset, n_lines = [], 0, 0
+        with system.open_output_stream(f"{root}/{name}", compression=None) as sink:
+            while block:
+                raw = _packed(block)
+                sink.write(raw)
+                blocks.append((block[0][0], block[-1][0], offset, len(raw)))
+                offset, n_lines = offset + len(raw), n_lines + len(block)
+                block = list(islice(lines, BLOCK_LINES))
+            raw = _packed(blocks)
             sink.write(raw)
-            offset += len(raw)
-            row = (lines[0][0], lines[-1][0], f"{folder}/{name}", offset - len(raw), len(raw), len(lines))
-            lines.clear()
-            return pa.RecordBatch.from_pylist([dict(zip(("first_key", "last_key", "file", "offset", "length", "n_lines"), row))])
-
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                lines.append(row)
-                if len(lines) == BLOCK_LINES:
-                    yield entry()
-        if lines:
-            yield entry()
-        if sink:
-            sink.close()
+        row = (blocks[0][0], blocks[-1][1], f"{folder}/{name}", offset, len(raw), len(blocks), n_lines)
+        yield pa.RecordBatch.from_pylist([dict(zip([x.split()[0] for x in _DIRECTORY.split(", ")], row))])
 
     return write
 
@@ -158,65 +166,107 @@ def write_archive(pages: DataFrame, folder: str, min_payload_bytes: int = 0) ->
     return checkpoint_frame(index.mapInArrow(_index_writer(f"{folder}/index"), _DIRECTORY))
 
 
-def _block_lines(file: str, offset: int, length: int) -> list[list]:
-    return [json.loads(x) for x in gzip.decompress(read_range(file, offset, length)).decode().split("\n")]
-
-
 def _records(lines: list[list]) -> Iterator[pa.RecordBatch]:
-    """The records that index lines point at, each file opened once."""
+    """The records that index lines point at, some ``BATCH_BYTES`` at a time; each file is opened once."""
     by_file = defaultdict(list)
     for _, _, file, offset, length in lines:
         by_file[file].append((offset, length))
+    types = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+    names = [x.split()[0] for x in RECORDS.split(", ")]
+    batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
     for file, places in by_file.items():
         system, name = locate(file)
         with system.open_input_file(name) as source:
-            rows = [parse_record(source.read_at(length, offset)) for offset, length in sorted(places)]
-        types = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-        names = [x.split()[0] for x in RECORDS.split(", ")]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            rows, size = [], 0
+            for offset, length in sorted(places):
+                if rows and size + length > BATCH_BYTES:
+                    yield batch(rows)
+                    rows, size = [], 0
+                rows.append(parse_record(source.read_at(length, offset)))
+                size += length
+            yield batch(rows)
+
+
+def _read_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of the wanted URLs of index blocks, or of whole blocks where the URL is null.
+
+    Rows come sorted by block, so each block is unpacked once.
+    """
+    place, lines = None, []
+    for batch in batches:
+        for own, rows in groupby(zip(*(c.to_pylist() for c in batch.columns)), key=lambda row: row[:3]):
+            if own != place:
+                place, lines = own, _unpacked(*own)
+            urls = [row[3] for row in rows]
+            if None in urls:
+                yield from _records(lines)
+                continue
+            keys, names = set(map(url_key, urls)), pa.array(urls, pa.string())
+            for records in _records([x for x in lines if x[0] in keys]):
+                yield records.filter(pc.is_in(records.column("url"), names))
+
+
+def _read_blocks(wanted: DataFrame, n_blocks: int) -> DataFrame:
+    """Read ``wanted`` index blocks in many tasks, however few bytes the list of them has."""
+    n_tasks = max(1, min(n_blocks, int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    placed = wanted.repartition(n_tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    return placed.mapInArrow(_read_wanted, RECORDS)
 
 
 def read_archive(directory: DataFrame) -> DataFrame:
     """Every record of an archive, read back through its index."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield from _records(_block_lines(row["file"], row["offset"], row["length"]))
+                found = _unpacked(row["file"], row["offset"], row["length"])
+                yield pa.RecordBatch.from_pylist(
+                    [{"file": row["file"], "offset": x[2], "length": x[3], "url": None} for x in found],
+                    pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string())]),
+                )
+
+    n_blocks = directory.agg(F.coalesce(F.sum("n_blocks"), F.lit(0))).first()[0]
+    return _read_blocks(directory.mapInArrow(blocks, _WANTED), n_blocks)
+
 
-    return directory.repartition("first_key", "offset").mapInArrow(read, RECORDS)
+def _overlapping(entries: list, last_keys: list[str], key: str) -> Iterator:
+    """The entries, sorted and starting with their first key, whose range of keys holds ``key``."""
+    at = bisect_left(last_keys, key)
+    while at < len(entries) and entries[at][0] <= key:
+        yield entries[at]
+        at += 1
 
 
 def look_up(directory: DataFrame, urls: DataFrame) -> DataFrame:
     """The records of the distinct ``urls`` (column ``url``), by binary search of the directory.
 
-    URLs are grouped by the index blocks that may list them, so each block is read once.
+    Tasks hold the list of index files, one entry for each task that wrote the index, and one
+    file's directory at a time: URLs are range-partitioned and sorted by key, so they meet the
+    files in order.  The blocks found are then spread over tasks, so a URL with very many
+    captures is read by many.
     """
-    wanted = urls.select("url").distinct()
-    if directory.count() > MAX_BROADCAST_BLOCKS:
-        return read_archive(directory).join(wanted, "url", "left_semi")
-    blocks = sorted(tuple(r) for r in directory.collect())
-    shared = directory.sparkSession.sparkContext.broadcast(blocks)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_keys = [b[1] for b in shared.value]
-        for batch in batches:
-            found = []
-            for url in batch.column("url").to_pylist():
-                key = url_key(url)
-                at = bisect_left(last_keys, key)
-                while at < len(last_keys) and shared.value[at][0] <= key:
-                    found.append((at, url))
-                    at += 1
-            numbers, names = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(names, pa.string())], ["block", "url"])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = sorted(tuple(r) for r in directory.collect())
+    shared = directory.sparkSession.sparkContext.broadcast(files)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, names in zip(batch.column("block").to_pylist(), batch.column("urls")):
-                keys = set(map(url_key, names.as_py()))
-                for records in _records([x for x in _block_lines(*shared.value[block][2:5]) if x[0] in keys]):
-                    yield records.filter(pc.is_in(records.column("url"), names.values))
+            keys = [url_key(x) for x in batch.column("url").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), batch.column("url")], ["key", "url"])
 
-    by_block = wanted.filter("url is not null").mapInArrow(find, "block bigint, url string").groupBy("block")
-    return by_block.agg(F.collect_list("url").alias("urls")).mapInArrow(read, RECORDS)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_keys, opened = [x[1] for x in shared.value], lru_cache(maxsize=2)(_unpacked)
+        block_keys = lru_cache(maxsize=2)(lambda *place: [x[1] for x in opened(*place)])
+        for batch in batches:
+            found = [
+                (place[0], block[2], block[3], url)
+                for key, url in zip(batch.column("key").to_pylist(), batch.column("url").to_pylist())
+                for _, _, *place, _, _ in _overlapping(shared.value, last_keys, key)
+                for block in _overlapping(opened(*place), block_keys(*place), key)
+            ]
+            columns = zip(*found) if found else [()] * 4
+            types = (pa.string(), pa.int64(), pa.int64(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["file", "offset", "length", "url"])
+
+    wanted = urls.select("url").filter("url is not null").distinct().mapInArrow(keyed, "key string, url string")
+    in_order = wanted.repartitionByRange("key", "url").sortWithinPartitions("key")
+    return _read_blocks(in_order.mapInArrow(search, _WANTED), sum(x[5] for x in files))
