@@ -1,8 +1,10 @@
 """Database sinks on an embedded database inside the test JVM (no server)."""
 
 import tempfile
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from wxspark.plans import catalog
@@ -65,3 +67,28 @@ def test_database_guards_the_history_key(spark):
     jdbc.write_history(spark, hist, conn, "weather_data")
     with pytest.raises(jdbc.DatabaseError):
         jdbc._in_transaction(spark, conn, "step", ["INSERT INTO weather_data SELECT * FROM weather_data"])
+
+
+def test_whole_tables_are_read_in_even_ranges(spark):
+    """History rows with made-up times: most in one week, some before 1970, some far in the future."""
+    conn = _conn()
+    hist = spark.read.parquet(f"{data_dir('sf0.001')}/weather_data.parquet")
+    times = [*range(1_700_000_000, 1_700_600_000, 600), -10**9, -1, 0, 1, 10**15]
+    columns = [F.col("id").alias("dt"), *[F.lit(None).cast(hist.schema[c].dataType).alias(c) for c in hist.columns if c != "dt"]]
+    rows = spark.createDataFrame([(x,) for x in times], "id long").select(*columns)
+    jdbc.replace_table(spark, jdbc.encode_history(rows), conn, "weather_data")
+    back = jdbc.read_history(spark, conn, "weather_data", rows_per_task=100)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(r.dt for r in back.collect()) == sorted(times)
+    assert len(sizes) >= 10 and max(sizes) <= 120
+
+
+def test_tables_are_read_by_date(spark):
+    conn = _conn()
+    days = [(None, 0)] + [(date(2024, 1, 1) + timedelta(days=i % 40), i) for i in range(1, 400)]
+    jdbc.replace_table(spark, spark.createDataFrame(days, "day date, n int"), conn, "t_days")
+    back = jdbc.read_table(spark, conn, "t_days", by="day", rows_per_task=50)
+    assert back.rdd.getNumPartitions() >= 7
+    assert sorted((r.n, r.day) for r in back.collect()) == sorted((n, day) for day, n in days)
+    jdbc.replace_table(spark, spark.createDataFrame([], "day date, n int"), conn, "t_days")
+    assert jdbc.read_table(spark, conn, "t_days", by="day").count() == 0

@@ -43,3 +43,10 @@ def test_decoding_compiles(spark):
         assert len(catalog.parse_responses(spark, data_dir("sf0.001")).collect()) > 0
     finally:
         spark.conf.set("spark.sql.codegen.fallback", before)
+
+
+def test_reports_on_responses_decode_them_once(spark):
+    for report in (catalog.name_changes, catalog.upsert_change_log, catalog.unresponsive_sites):
+        plan = _plan(report(spark, data_dir("sf0.001")))
+        scans = [line for line in plan.splitlines() if line.startswith("Location:") and "raw_responses" in line]
+        assert len(scans) == 1, report.__name__

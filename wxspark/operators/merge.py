@@ -143,6 +143,12 @@ def merge_history(stored: DataFrame, incoming: DataFrame, keep_seq: bool = False
     return merged.select(*cols)
 
 
+def _beside_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored and incoming rows in one table, so that one aggregation, reading each once, compares them."""
+    old = stored.select(*HISTORY_COLUMNS, F.lit(None).cast("bigint").alias("fetch_id"), merge_order(0).alias("seq"))
+    return old.unionByName(incoming.select(*HISTORY_COLUMNS, "fetch_id", "seq"))
+
+
 def change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What a merge does to each key that has incoming rows.
 
@@ -151,35 +157,25 @@ def change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     order (NULL for inserts).  Values compare exactly with NULL equal to NULL
     and NaN equal to NaN.
     """
-    resolved = resolve_key_conflicts(incoming)
-    merged = merge_history(stored.select(*HISTORY_COLUMNS), incoming)
-    touched = resolved.select(*HISTORY_KEY, "n_rows", "last_fetch_id")
-    old = stored.select(*HISTORY_COLUMNS).select(
-        *HISTORY_KEY, F.struct(*[c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]).alias("old")
-    )
-    new = merged.select(
-        *HISTORY_KEY, F.struct(*[c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]).alias("new")
-    )
-    j = touched.join(new, HISTORY_KEY).join(old, HISTORY_KEY, "left")
-    compared = sorted(c for c in HISTORY_COLUMNS if c not in HISTORY_KEY)
+    is_stored = F.col("seq.rank") == 0
+    keys = _beside_stored(stored, incoming).groupBy(*HISTORY_KEY).agg(
+        F.max_by(F.struct("city_name", *UPDATED_COLUMNS), F.when(is_stored, F.col("seq"))).alias("old"),
+        F.min_by("city_name", "seq").alias("city_name"),
+        F.max_by(F.struct(*UPDATED_COLUMNS), "seq").alias("new"),
+        F.count_if(~is_stored).alias("n_incoming"),
+        F.max("seq").alias("last"),
+    ).filter("n_incoming > 0")
+    compared = {"city_name": F.col("city_name"), **{c: F.col("new").getField(c) for c in UPDATED_COLUMNS}}
     diffs = F.filter(
-        F.array(*[
-            F.when(~F.col("old").getField(c).eqNullSafe(F.col("new").getField(c)), F.lit(c))
-            for c in compared
-        ]),
+        F.array(*[F.when(~F.col("old").getField(c).eqNullSafe(compared[c]), F.lit(c)) for c in sorted(compared)]),
         lambda x: x.isNotNull(),
     )
-    return j.select(
+    return keys.select(
         *HISTORY_KEY,
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.size(diffs) > 0, "update")
-        .otherwise("unchanged")
-        .alias("change"),
-        F.col("n_rows").alias("n_incoming"),
-        "last_fetch_id",
-        F.when(F.col("old").isNull(), F.lit(None).cast("array<string>")).otherwise(diffs).alias(
-            "changed_columns"
-        ),
+        F.when(F.col("old").isNull(), "insert").when(F.size(diffs) > 0, "update").otherwise("unchanged").alias("change"),
+        "n_incoming",
+        F.col("last.fetch_id").alias("last_fetch_id"),
+        F.when(F.col("old").isNotNull(), diffs).alias("changed_columns"),
     )
 
 
@@ -189,19 +185,12 @@ def name_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ``n_names`` counts distinct non-NULL names among the stored row and all
     incoming rows of the key (a distinct count per key, with no per-key lists).
     """
-    stored = stored.select(*HISTORY_COLUMNS)
-    merged = merge_history(stored, incoming)
-    last = incoming.groupBy(*HISTORY_KEY).agg(F.max_by("city_name", "seq").alias("last_name"))
-    touched = last.select(*HISTORY_KEY)
-    names = (
-        incoming.select(*HISTORY_KEY, "city_name")
-        .unionByName(stored.select(*HISTORY_KEY, "city_name").join(touched, HISTORY_KEY, "left_semi"))
-        .groupBy(*HISTORY_KEY)
-        .agg(F.count_distinct("city_name").alias("n_names"))
-    )
-    j = last.join(merged.select(*HISTORY_KEY, F.col("city_name").alias("kept_name")), HISTORY_KEY)
-    return (
-        j.filter(~F.col("kept_name").eqNullSafe(F.col("last_name")))
-        .join(names, HISTORY_KEY)
-        .select(*HISTORY_KEY, "kept_name", "last_name", "n_names")
+    names = _beside_stored(stored, incoming).groupBy(*HISTORY_KEY, "city_name").agg(
+        F.min("seq").alias("first"), F.max("seq").alias("last")
     )
+    return names.groupBy(*HISTORY_KEY).agg(
+        F.min_by("city_name", "first").alias("kept_name"),
+        F.max_by("city_name", "last").alias("last_name"),
+        F.count("city_name").alias("n_names"),
+        F.max("last").alias("last"),
+    ).filter((F.col("last.rank") > 0) & ~F.col("kept_name").eqNullSafe(F.col("last_name"))).drop("last")

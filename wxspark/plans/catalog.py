@@ -601,7 +601,7 @@ def publish_summary_database(spark: SparkSession, folder: str, table: str = "dai
 
     conn = _database(spark, "publish")
     jdbc.replace_table(spark, _summary(spark, folder), conn, table)
-    back = jdbc.read_table(spark, conn, table)
+    back = jdbc.read_table(spark, conn, table, by="day")
     return back.select(*[F.col(c).alias(c.lower()) for c in back.columns])
 
 
