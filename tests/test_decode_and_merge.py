@@ -42,6 +42,14 @@ def test_every_fetch_lands_in_exactly_one_output(spark, sf):
                 assert bf.__dict__ and (got[name] == detail[name]), (fid, name, got[name], detail[name])
 
 
+def test_bodies_are_read_once_and_travel_for_rejects_only(spark):
+    folder = data_dir("odd")
+    decoded = parse.decode_responses(read_table(spark, folder, "raw_responses"))
+    assert decoded.filter("(body is not null) <> (outcome = 'rejected')").isEmpty()
+    plan = catalog.quarantine_responses(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_messages_carry_no_key(spark):
     folder = data_dir("sf0.01")
     keys = set()
