@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 from tokenizers import Tokenizer
 
 from wxspark.llm.queries import default_tokenizer, training_order
-from wxspark.llm.token_shards import permute, read_sequences, write_shards
+from wxspark.llm.token_shards import _cutter, permute, read_sequences, write_shards
 from wxspark.session import scratch_path
 from wxspark.sources.tables import read_table
 
@@ -39,6 +39,30 @@ def test_shards_hold_every_token_once(spark, tmp_path, item_bytes):
     assert next(read_sequences(folder, 77, 1, 64, 50, item_bytes)).tolist() == sequences[77]
 
 
+def test_short_documents_travel_compressed_together(spark, tmp_path):
+    lists = [[(i * j) % 60 + 300 for j in range(50)] for i in range(4000)]
+    spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    n = 4000 * 51
+    shared = spark.sparkContext.broadcast(({0: (0, n)}, -(-n // 2048), 2048, 0, 65_535, 2))
+    parts = docs.mapInArrow(_cutter(shared), "slot long, position long, tokens binary, doc_id array<long>, doc_token array<long>, n_tokens array<long>")
+    found = parts.agg(F.count("*").alias("n"), F.sum(F.octet_length("tokens")).alias("size"), F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("tokens")).first()
+    assert found.n <= -(-n // 2048) + 4 and found.tokens == n
+    assert found.size < n  # half of what the ids take in shards
+
+
+def test_bytes_and_lists_of_ids_give_the_same_shards(spark, tmp_path):
+    lists = [None, [], [50_000] * 500, *([i, 300, 65_534] * (i % 40) for i in range(300))]
+    stored = [None if x is None else b"".join(i.to_bytes(2, "little") for i in x) for x in lists]
+    found = []
+    for name, values, kind in (("lists", lists, "array<int>"), ("bytes", stored, "binary")):
+        spark.createDataFrame(list(enumerate(values)), f"doc_id long, ids {kind}").coalesce(1).write.parquet(str(tmp_path / name))
+        folder = scratch_path(spark, "shards")
+        pieces = write_shards(spark.read.parquet(str(tmp_path / name)), folder, 65_535, sequence_tokens=64, shard_sequences=50, item_bytes=2).collect()
+        found.append((pieces, [x.tolist() for x in read_sequences(folder, 0, 100, 64, 50, 2)]))
+    assert found[0] == found[1]
+
+
 def test_ids_that_do_not_fit_are_refused(spark, tmp_path):
     for i, ids in enumerate(([1, 65_536], [1, None], [-1])):
         spark.createDataFrame([(1, ids)], "doc_id long, ids array<int>").write.parquet(str(tmp_path / str(i)))

@@ -118,7 +118,15 @@ class ChunkEncoder:
             yield np.concatenate(ids) if ids else np.zeros(0, np.int32)
 
 
-def _encoder(shared, keep: tuple[str, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packed(ids: np.ndarray, offsets: np.ndarray, item_bytes: int) -> pa.Array:
+    """Each text's ids as the bytes of little-endian numbers."""
+    if len(ids) and ids.max() >= 256**item_bytes:
+        raise ValueError(f"token ids must be numbers that fit into {item_bytes} bytes")
+    data = pa.py_buffer(ids.astype(f"<u{item_bytes}").tobytes())
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64) * item_bytes), data]).cast(pa.binary())
+
+
+def _encoder(shared, keep: tuple[str, ...] = (), item_bytes: int | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(*shared.value)
         for batch in batches:
@@ -126,18 +134,24 @@ def _encoder(shared, keep: tuple[str, ...] = ()) -> Callable[[Iterator[pa.Record
             for i, j in groups(bounds):
                 ids = list(encoder.encode_group(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]))
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+                if item_bytes:
+                    lists = _packed(np.concatenate(ids), offsets, item_bytes)
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 kept = [batch.column(c).slice(i, j - i) for c in ("doc_id", *keep)]
                 yield pa.RecordBatch.from_arrays([*kept, lists], ["doc_id", *keep, "ids"])
 
     return encode_batches
 
 
-def encode(docs: DataFrame, tokenizer_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, the columns to ``keep`` and ``ids`` (``array<int>``) of every row of ``docs`` (``doc_id``, ``text``)."""
+def encode(docs: DataFrame, tokenizer_file: str, keep: tuple[str, ...] = (), item_bytes: int | None = None) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``ids`` (``array<int>``) of every row of ``docs`` (``doc_id``, ``text``).
+
+    With ``item_bytes``, ``ids`` is ``binary``: little-endian numbers of so many bytes, which are smaller to store.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *keep))
-    return docs.select("doc_id", *keep, "text").mapInArrow(_encoder(shared, keep), f"{schema}, ids array<int>")
+    return docs.select("doc_id", *keep, "text").mapInArrow(_encoder(shared, keep, item_bytes), f"{schema}, ids {'binary' if item_bytes else 'array<int>'}")
 
 
 def _decoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

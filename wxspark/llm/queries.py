@@ -109,8 +109,9 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document's token ids stands in the token shards."""
     ordinary, special = bpe.load_vocabulary(default_tokenizer())
     ids = scratch_path(spark, "token-ids")
-    bpe.encode(read_table(spark, folder, "documents"), default_tokenizer()).write.parquet(ids, compression="zstd")
     item_bytes = 2 if max(*ordinary.values(), *special.values()) < 2**16 else 4
+    encoded = bpe.encode(read_table(spark, folder, "documents"), default_tokenizer(), item_bytes=item_bytes)
+    encoded.write.option("parquet.compression.codec.zstd.level", 6).parquet(ids, compression="zstd")
     return token_shards.write_shards(spark.read.parquet(ids), scratch_path(spark, "shards"), special[END_OF_TEXT], item_bytes=item_bytes)
 
 

@@ -1,7 +1,7 @@
 """Token sequences in training order, in files that are read front to back.
 
-Documents are lists of token ids, as :func:`wxspark.llm.bpe.encode` gives them.  They are laid
-end to end as one stream, each followed by an end token, and the stream is cut into sequences of ``sequence_tokens``.  A keyed Feistel permutation gives
+Documents are lists of token ids, or their bytes, as :func:`wxspark.llm.bpe.encode` gives them.
+They are laid end to end as one stream, each followed by an end token, and the stream is cut into sequences of ``sequence_tokens``.  A keyed Feistel permutation gives
 every sequence its slot in the training order: it is a bijection on the next power of
 four, and values beyond the last sequence walk on through it until they fall inside.  Any
 task can therefore compute any slot, and no sort decides the order.
@@ -24,9 +24,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from wxspark.llm.storage import locate, read_range
 from wxspark.llm.words import mix
@@ -61,44 +63,56 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [total]})
 
 
-def _packed(lists: pa.Array, item_bytes: int) -> tuple[memoryview, np.ndarray]:
-    """The ids of all lists end to end as fixed-width numbers, and where each list begins."""
-    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+def _packed(lists: pa.Array, end_token: int, item_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists end to end as fixed-width numbers, each list with its end token, and the lists' lengths."""
+    if pa.types.is_binary(lists.type):
+        sizes = pc.fill_null(pc.binary_length(lists), 0).to_numpy().astype(np.int64)
+        if (sizes % item_bytes).any():
+            raise ValueError(f"token ids must take {item_bytes} bytes each")
+        ids = np.frombuffer(b"".join(x.as_buffer() for x in lists.drop_null()), f"<u{item_bytes}")
+        return np.insert(ids, np.cumsum(sizes // item_bytes), end_token), sizes // item_bytes + 1
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ids = lists.flatten()
     if ids.null_count or len(ids) and not 0 <= pc.min(ids).as_py() <= pc.max(ids).as_py() < 256**item_bytes:
         raise ValueError(f"token ids must be numbers that fit into {item_bytes} bytes")
-    return memoryview(ids.to_numpy().astype(f"<u{item_bytes}").tobytes()), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return np.insert(ids.to_numpy().astype(f"<u{item_bytes}"), np.cumsum(sizes), end_token), sizes + 1
 
 
 def _cutter(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pieces of documents by the sequence they fall into."""
+    """The stream cut at sequence ends, compressed, with the documents that each part holds.
+
+    Documents that share a sequence travel as one part: short texts hardly compress alone.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, n_sequences, length, key, end_token, item_bytes = shared.value
-        end_item = end_token.to_bytes(item_bytes, "little")
+        pack = zstandard.ZstdCompressor().compress
         part = TaskContext.get().partitionId()
         at, end = starts[part]
         for batch in batches:
-            raw, bounds = _packed(batch.column("ids"), item_bytes)
-            sizes = np.diff(bounds) + 1
+            if not len(batch):
+                continue
+            stream, sizes = _packed(batch.column("ids"), end_token, item_bytes)
             first = at + np.concatenate([[0], np.cumsum(sizes)])
-            at = int(first[-1])
             n_pieces = (first[1:] - 1) // length - first[:-1] // length + 1
             doc = np.repeat(np.arange(len(batch)), n_pieces)
             number = np.arange(len(doc)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
             sequence = first[doc] // length + number
             low = np.maximum(sequence * length, first[doc])
             high = np.minimum((sequence + 1) * length, first[doc + 1])
-            last = high == first[doc + 1]
-            from_byte, to_byte = ((bounds[doc] + at_token - first[doc]) * item_bytes for at_token in (low, high - last))
-            tokens = [bytes(raw[i:j]) + end_item * e for i, j, e in zip(from_byte.tolist(), to_byte.tolist(), last.tolist())]
+            own, begins = np.unique(sequence, return_index=True)
+            offsets = pa.array(np.append(begins, len(doc)), pa.int32())
+            cuts = np.append(low[begins], first[-1]) - at
+            tokens = [pack(stream[i:j].tobytes()) for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+            lists = (batch.column("doc_id").take(pa.array(doc)), pa.array(low - first[doc]), pa.array(high - low))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(doc)), pa.array(low - first[doc]), pa.array(permute(sequence, n_sequences, key)),
-                    pa.array(low - sequence * length), pa.array(tokens, pa.binary()),
+                    pa.array(permute(own, n_sequences, key)), pa.array(low[begins] - own * length), pa.array(tokens, pa.binary()),
+                    *(pa.ListArray.from_arrays(offsets, values) for values in lists),
                 ],
-                ["doc_id", "doc_token", "slot", "position", "tokens"],
+                ["slot", "position", "tokens", "doc_id", "doc_token", "n_tokens"],
             )
+            at = int(first[-1])
         if at != end:
             raise RuntimeError("the documents changed between two reads; write them to a table first")
 
@@ -110,12 +124,12 @@ def shard_path(folder: str, shard: int) -> str:
 
 
 def _writer(folder: str, length: int, shard_sequences: int, end_item: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Writes sorted pieces to their shards and passes on where each went."""
+    """Writes sorted parts to their shards and passes on where each document's pieces went."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(folder)
         system.create_dir(root, recursive=True)
-        item_bytes = len(end_item)
+        item_bytes, unpack = len(end_item), zstandard.ZstdDecompressor().decompress
         shard, sink, written, name = -1, None, 0, ""
 
         def close() -> None:
@@ -127,19 +141,27 @@ def _writer(folder: str, length: int, shard_sequences: int, end_item: bytes) ->
         for batch in batches:
             slots = batch.column("slot").to_numpy()
             offsets = (slots % shard_sequences * length + batch.column("position").to_numpy()) * item_bytes
-            for own, offset, tokens in zip((slots // shard_sequences).tolist(), offsets.tolist(), batch.column("tokens")):
+            for own, offset, packed in zip((slots // shard_sequences).tolist(), offsets.tolist(), batch.column("tokens")):
                 if own != shard:
                     close()
                     shard, written = own, 0
                     name = f"{shard_path(root, shard)}.{uuid.uuid4().hex}"
                     sink = system.open_output_stream(name, compression=None)
+                tokens = unpack(packed.as_buffer())
                 sink.write(end_item * ((offset - written) // item_bytes))
-                sink.write(tokens.as_buffer())
-                written = offset + len(tokens.as_buffer())
-            n_tokens = pa.array([len(x.as_buffer()) // item_bytes for x in batch.column("tokens")], pa.int64())
-            columns = [batch.column(c) for c in ("doc_id", "doc_token", "slot", "position")]
+                sink.write(tokens)
+                written = offset + len(tokens)
+            n_pieces = pc.list_value_length(batch.column("doc_id")).to_numpy()
+            doc_id, doc_token, n_tokens = (batch.column(c).flatten() for c in ("doc_id", "doc_token", "n_tokens"))
+            before = np.cumsum(n_tokens.to_numpy()) - n_tokens.to_numpy()
+            before -= np.repeat(before[np.cumsum(n_pieces) - n_pieces], n_pieces)
+            slots = np.repeat(slots, n_pieces)
+            columns = (
+                slots, np.repeat(batch.column("position").to_numpy(), n_pieces) + before, n_tokens,
+                slots // shard_sequences, np.repeat(offsets, n_pieces) + before * item_bytes,
+            )
             yield pa.RecordBatch.from_arrays(
-                [*columns, n_tokens, pa.array(slots // shard_sequences), pa.array(offsets)],
+                [doc_id, doc_token, *map(pa.array, columns)],
                 ["doc_id", "doc_token", "slot", "position", "n_tokens", "shard", "shard_offset"],
             )
         close()
@@ -153,6 +175,8 @@ def write_shards(
 ) -> DataFrame:
     """Write the token ids of ``docs`` (``doc_id``, ``ids``) as shards under ``folder``.
 
+    ``ids`` are numbers, or ``binary`` with ``item_bytes`` for each.
+
     Returns where every piece of a document went: ``doc_id``, ``doc_token`` (its first
     token's place in the document), ``slot``, ``position`` in the sequence, ``n_tokens``, ``shard`` and
     ``shard_offset`` in bytes.  Shards are written when the result is computed.  ``docs`` must be a stored
@@ -160,7 +184,11 @@ def write_shards(
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "ids")
-    n_ids = docs.select(F.greatest(F.size("ids"), F.lit(0)).alias("n"))
+    if docs.schema["ids"].dataType == BinaryType():
+        size = F.coalesce(F.octet_length("ids") / item_bytes, F.lit(0)).cast("int")
+    else:
+        size = F.greatest(F.size("ids"), F.lit(0))
+    n_ids = docs.select(size.alias("n"))
     sizes = sorted(map(tuple, n_ids.mapInArrow(_sizes, "part bigint, n bigint").collect()))
     starts, total = {}, 0
     for part, n in sizes:
@@ -169,12 +197,13 @@ def write_shards(
     n_sequences = max(1, -(-total // sequence_tokens))
     shared = spark.sparkContext.broadcast((starts, n_sequences, sequence_tokens, key, end_token, item_bytes))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    place = f"doc_id {id_type}, doc_token bigint, slot bigint, position bigint"
-    pieces = docs.mapInArrow(_cutter(shared), f"{place}, tokens binary")
+    held = f"doc_id array<{id_type}>, doc_token array<bigint>, n_tokens array<bigint>"
+    parts = docs.mapInArrow(_cutter(shared), f"slot bigint, position bigint, tokens binary, {held}")
     n_shards = -(-n_sequences // shard_sequences)
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
-    ordered = pieces.repartitionById(n_shards, shard).sortWithinPartitions("slot", "position")
+    ordered = parts.repartitionById(n_shards, shard).sortWithinPartitions("slot", "position")
     write = _writer(folder, sequence_tokens, shard_sequences, end_token.to_bytes(item_bytes, "little"))
+    place = f"doc_id {id_type}, doc_token bigint, slot bigint, position bigint"
     return ordered.mapInArrow(write, f"{place}, n_tokens bigint, shard bigint, shard_offset bigint")
 
 
