@@ -1,15 +1,18 @@
 """Perplexities against a dictionary-based model, and how they rank good and bad text."""
 
 import math
+import random
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tokenizers import Tokenizer
 
-from wxspark.llm import id_filter
+from wxspark.llm import id_filter, language_model
 from wxspark.llm.language_model import discounts, score
 from wxspark.llm.queries import default_tokenizer, held_out, text_quality
+from wxspark.session import shared_dir
 from wxspark.sources.tables import read_table
 
 TOKENIZER = Tokenizer.from_file(default_tokenizer())
@@ -84,3 +87,29 @@ def test_without_documents_or_trust(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert [r.kept for r in score(docs, none, default_tokenizer()).collect()] == [True]
     assert score(docs.limit(0), none, default_tokenizer()).count() == 0
+
+
+def made_up_texts(spark, folder, n):
+    """Texts of random words, made up for the test."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(2000)]
+    rows = [(i, " ".join(rng.choices(words, k=300)), "en") for i in range(n)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(folder)
+    return spark.read.parquet(folder), sum(len(text) for _, text, _ in rows)
+
+
+def test_stored_tables_are_smaller_than_the_texts(spark, tmp_path):
+    docs, n_bytes = made_up_texts(spark, str(tmp_path / "d"), 3000)
+    stored = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    before = stored()
+    scored = score(docs, docs.filter("doc_id % 2 = 0"), default_tokenizer())
+    assert stored() - before < n_bytes and scored.count() == 3000
+
+
+def test_shards_do_not_change_perplexities(spark, tmp_path, monkeypatch):
+    docs, _ = made_up_texts(spark, str(tmp_path / "d"), 60)
+    trusted = docs.filter("doc_id % 3 = 0")
+    one = {r.doc_id: r.perplexity for r in score(docs, trusted, default_tokenizer()).collect()}
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 20_000)
+    many = {r.doc_id: r.perplexity for r in score(docs, trusted, default_tokenizer()).collect()}
+    assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], rel_tol=1e-9) for i in one)
